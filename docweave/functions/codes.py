@@ -79,7 +79,7 @@ def concat_code_lists(*cols: Column) -> Column:
 DUCK_TOKENS = "list_filter(list_transform(string_split({c}, ','), lambda t: trim(t)), lambda t: t <> '')"
 DUCK_BAD = ("coalesce(len(list_filter(" + DUCK_TOKENS +
             ", lambda t: NOT regexp_full_match(t, '-?[0-9]+'))) > 0, false)")
-DUCK_INTS = "list_transform(" + DUCK_TOKENS + ", lambda t: CAST(t AS BIGINT))"
+DUCK_INTS = "list_transform(" + DUCK_TOKENS + ", lambda t: TRY_CAST(t AS BIGINT))"
 # Range text of a sorted distinct BIGINT list named {s}.
 DUCK_RANGES = (
     "array_to_string(list_transform("

@@ -46,3 +46,15 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
+
+
+def nest_fragments(df: DataFrame, keys: list[str], order: list[str], fragment: str, out: str) -> DataFrame:
+    """Concatenate each group's rendered ``fragment`` values in ``order``.
+
+    The (order, fragment) pairs aggregate partially before the shuffle; the
+    group's list is sorted once, so the result ignores input order and
+    partitioning.
+    """
+    pairs = F.collect_list(F.struct(*[F.col(c) for c in order], F.col(fragment).alias("__frag")))
+    return df.groupBy(*keys).agg(
+        F.array_join(F.transform(F.array_sort(pairs), lambda p: p["__frag"]), "").alias(out))
