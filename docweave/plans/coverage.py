@@ -41,6 +41,12 @@ FROM location_products
 """
 
 
+def profiles_with_bad_lists(t) -> DataFrame:
+    """ProfileIDs of authorization rows holding an unreadable code list."""
+    bad = F.greatest(*[codes.code_list_is_bad(F.col(c)) for c in CODE_LIST_COLUMNS])
+    return t.auths.filter(bad).select("ProfileID").distinct()
+
+
 def bad_code_list_rows(t) -> DataFrame:
     """Every distinct unreadable token of every code-list column, with the
     authorization it sits on."""
@@ -213,9 +219,12 @@ def coverage_section_of(t) -> DataFrame:
         xml.text("ExclusiveTradeAreas", F.col("ExclusiveTradeAreas")),
         xml.text("NonExclusiveTradeAreas", F.col("NonExclusiveTradeAreas"))))
     rows = rows.select("ProfileID", "LocationID", F.coalesce("AuthCodeID", F.lit(-1)).alias("code"),
-                       auth_xml.alias("frag"), "bad_code_list")
+                       auth_xml.alias("frag"), "bad_code_list",
+                       F.coalesce(F.col("ProductAuthorizationName").isin(*BALSTON_CATEGORIES), F.lit(False))
+                       .alias("balston"))
     per_location = nest_fragments(rows, ["ProfileID", "LocationID"], ["code", "frag"], "frag", "auths")
-    bad = rows.groupBy("ProfileID").agg(F.bool_or("bad_code_list").alias("bad_code_list"))
+    flags = rows.groupBy("ProfileID").agg(F.bool_or("bad_code_list").alias("bad_code_list"),
+                                          F.bool_or("balston").alias("BalstonSelected"))
     loc = common.shown_locations(t)
     address = xml.element("DistributorLocation", xml.seq(
         *[xml.text(tag, F.col(src), empty_if_null=True) for tag, src in LOCATION_FIELDS]))
@@ -224,8 +233,7 @@ def coverage_section_of(t) -> DataFrame:
                    "SummaryofAuthorizationsandCoverage",
                    xml.seq(address, xml.element("ProductAuthorizations", F.col("auths")))).alias("frag")))
     per_profile = nest_fragments(located, ["ProfileID"], ["LocationID"], "frag", "locations")
-    flag = balston_flags(t)
-    return (per_profile.join(flag, "ProfileID", "left").join(bad, "ProfileID", "left").select(
+    return (per_profile.join(flags, "ProfileID", "left").select(
         "ProfileID",
         xml.element("table_SummaryofAuthorizationsandCoverages", xml.seq(
             xml.text("BalstonSelected", F.col("BalstonSelected")), F.col("locations"))).alias("xml"),

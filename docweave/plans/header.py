@@ -451,7 +451,7 @@ def contract_header_of(t) -> DataFrame:
     dates = renewal_dates_of(t)
     latest = common.latest_requests(t).select("ProfileID", "AgreementRequestSummary")
     areas = all_trade_areas_of(t)
-    p = t.profiles
+    p = t.profiles.select("ProfileID", "DistParentNumber", "DistOwnerInfo1", "DistOwnerInfo2", "DistOwnerInfo3")
     has_parent = F.col("DistParentNumber").isNotNull()
     on_hq = F.col("hq_rows").isNotNull()
     owners = fields.join_names([F.col("DistOwnerInfo1"), F.col("DistOwnerInfo2"), F.col("DistOwnerInfo3")])

@@ -184,27 +184,47 @@ def code_divisions(t) -> DataFrame:
             .distinct())
 
 
-def representative_rows(t, family: str) -> DataFrame:
-    """The representative location's authorization rows of each cohort of
-    ``family`` (rows carrying the cohort's ProfileID), with the cohort's
-    customer number."""
-    c = (cohorts_of(t).filter(F.col("family") == family)
-         .select("ProfileID", F.col("representative").alias("LocationID"), "representative",
-                 "CustomerNumber", "cohort_rank"))
-    fa = family_authorizations(t).filter(F.col("family") == family)
-    return fa.join(c, ["ProfileID", "LocationID"], "inner")
+def detail_rows(t) -> DataFrame:
+    """Detail rows of every family at once, one row per distinct printed detail.
+
+    The representative's authorization rows (those carrying the cohort's
+    ProfileID) are joined with the distinct divisions of their code, and the
+    family's field rules are applied by a ``family`` switch, so the three
+    sections share one cohort plan and one pass over the authorizations:
+
+    * General: division not null and not Engine Mobile Aftermarket;
+      classification is the second path segment; nulls print as '-'.
+    * Stanadyne: division, category, pricing and access cleaned of tier
+      prefixes and 'No'; nulls print as '-'.
+    * Baldwin: values as stored; the group rebate flag becomes text.
+    """
+    c = cohorts_of(t).select("ProfileID", "family", F.col("representative").alias("LocationID"),
+                             "representative", "CustomerNumber", "cohort_rank")
+    rows = (family_authorizations(t).join(c, ["ProfileID", "LocationID", "family"], "inner")
+            .join(code_divisions(t), "AuthCodeID", "inner"))
+    fam, div = F.col("family"), F.col("ProdDivPrint")
+    general, stan, bald = fam == "General", fam == "Stanadyne", fam == "Baldwin"
+    rows = rows.filter(~general | (div.isNotNull() & (F.lower(F.rtrim(div)) != EXCLUDED_DIVISION)))
+    cat = F.col("Category")
+    return rows.select(
+        "ProfileID", "family", "representative", "CustomerNumber", "cohort_rank", "AuthCodeID",
+        F.when(general, fields.dash_if_null(div)).when(stan, fields.clean_term(div)).otherwise(div)
+        .alias("Division"),
+        F.when(general, fields.dash_if_null(cat)).when(stan, fields.clean_term(cat)).otherwise(cat)
+        .alias("ProductAuthorizations"),
+        F.when(general, fields.dash_if_null(fields.path_segment(F.col("Classfication")))).alias("Classification"),
+        F.when(general, fields.dash_if_null(F.col("DiscountLevel")))
+        .when(stan, fields.clean_term(F.col("Pricing"))).otherwise(F.col("Pricing")).alias("Pricing"),
+        F.when(stan, fields.clean_term(F.col("PromotionalAccess"))).when(bald, F.col("PromotionalAccess"))
+        .alias("PromotionalAccess"),
+        F.when(bald, fields.flag_label(F.col("GroupRebate"))).alias("GroupRebate"),
+        F.when(bald, F.col("MonthlyRebate")).alias("MonthlyRebate")).distinct()
 
 
 def general_details_of(t) -> DataFrame:
-    rows = representative_rows(t, "General").join(code_divisions(t), "AuthCodeID", "inner")
-    div = F.col("ProdDivPrint")
-    rows = rows.filter(div.isNotNull() & (F.lower(F.rtrim(div)) != EXCLUDED_DIVISION))
-    return rows.select(
-        "ProfileID", "representative", "CustomerNumber", "AuthCodeID", "cohort_rank",
-        fields.dash_if_null(div).alias("Division"),
-        fields.dash_if_null(F.col("Category")).alias("ProductAuthorizations"),
-        fields.dash_if_null(fields.path_segment(F.col("Classfication"))).alias("Classification"),
-        fields.dash_if_null(F.col("DiscountLevel")).alias("Pricing")).distinct()
+    return detail_rows(t).filter(F.col("family") == "General").select(
+        "ProfileID", "representative", "CustomerNumber", "AuthCodeID", "cohort_rank", "Division",
+        "ProductAuthorizations", "Classification", "Pricing")
 
 
 def general_addendum(spark: SparkSession, source: str) -> DataFrame:
@@ -256,15 +276,9 @@ JOIN product_codes p ON p.ProdAuthID = k.AuthCodeID
 
 
 def tiered_details_of(t) -> DataFrame:
-    rows = representative_rows(t, "Stanadyne").join(code_divisions(t), "AuthCodeID", "inner")
-    raw = rows.select("ProfileID", "representative", "CustomerNumber", "AuthCodeID", "cohort_rank",
-                      "ProdDivPrint", "Category", "Pricing", "PromotionalAccess").distinct()
-    return raw.select(
-        "ProfileID", "representative", "CustomerNumber", "AuthCodeID", "cohort_rank",
-        fields.clean_term(F.col("ProdDivPrint")).alias("Division"),
-        fields.clean_term(F.col("Category")).alias("ProductAuthorizations"),
-        fields.clean_term(F.col("Pricing")).alias("Pricing"),
-        fields.clean_term(F.col("PromotionalAccess")).alias("PromotionalAccess")).distinct()
+    return detail_rows(t).filter(F.col("family") == "Stanadyne").select(
+        "ProfileID", "representative", "CustomerNumber", "AuthCodeID", "cohort_rank", "Division",
+        "ProductAuthorizations", "Pricing", "PromotionalAccess")
 
 
 def tiered_pricing_section(spark: SparkSession, source: str) -> DataFrame:
@@ -285,16 +299,18 @@ FROM rep WHERE family = 'Stanadyne'
 """
 
 
+def with_display_flags(d: DataFrame) -> DataFrame:
+    """Baldwin column-display flags, judged on the printed values (so the
+    group-rebate flag is always true, its text never being null)."""
+    return d.select("*", F.col("Pricing").isNotNull().alias("Show_Pricing_Column"),
+                    F.col("PromotionalAccess").isNotNull().alias("Show_PromotionalAccess_Column"),
+                    F.col("GroupRebate").isNotNull().alias("Show_GroupRebate_Column"))
+
+
 def rebate_details_of(t) -> DataFrame:
-    rows = representative_rows(t, "Baldwin").join(code_divisions(t), "AuthCodeID", "inner")
-    return rows.select(
-        "ProfileID", "representative", "CustomerNumber", "AuthCodeID", "cohort_rank",
-        F.col("ProdDivPrint").alias("Division"), F.col("Category").alias("ProductAuthorizations"),
-        "Pricing", "PromotionalAccess", fields.flag_label(F.col("GroupRebate")).alias("GroupRebate"),
-        "MonthlyRebate").distinct().select(
-        "*", F.col("Pricing").isNotNull().alias("Show_Pricing_Column"),
-        F.col("PromotionalAccess").isNotNull().alias("Show_PromotionalAccess_Column"),
-        F.col("GroupRebate").isNotNull().alias("Show_GroupRebate_Column"))
+    return with_display_flags(detail_rows(t).filter(F.col("family") == "Baldwin").select(
+        "ProfileID", "representative", "CustomerNumber", "AuthCodeID", "cohort_rank", "Division",
+        "ProductAuthorizations", "Pricing", "PromotionalAccess", "GroupRebate", "MonthlyRebate"))
 
 
 def rebate_section(spark: SparkSession, source: str) -> DataFrame:
