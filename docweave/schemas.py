@@ -6,7 +6,7 @@ columns.  Postal codes and distributor numbers stay strings (they carry
 letters and leading zeros).
 """
 
-from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, StructField,
+from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
 
