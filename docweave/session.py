@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,14 +44,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Streaming checkpoints, queue snapshots and other written tables live
     under it, so every executor can reach them and they survive executor
-    loss.  The setting must be present; jobs never fall back to a
-    machine-local folder.
+    loss.  On a cluster the setting must be present; jobs never fall back
+    to a machine-local folder there.  Only a local-mode session (one machine,
+    as in tests) without the setting gets a fresh temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="docweave-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
     return root.rstrip("/")
 
 
