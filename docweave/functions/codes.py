@@ -13,6 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TOKEN_PATTERN = r"^-?[0-9]+$"
+# A whole list is readable when every comma-separated token, blanks around it
+# allowed, is empty or an optional '-' and digits.
+GOOD_LIST_PATTERN = r"^ *(-?[0-9]+)? *(, *(-?[0-9]+)? *)*$"
+# Digit runs this long may not fit a 64-bit integer; such lists are checked
+# token by token.
+LONG_NUMBER = r"[0-9]{19}"
 
 
 def code_tokens(col: Column) -> Column:
@@ -25,17 +31,28 @@ def is_bad_token(token: Column) -> Column:
 
 
 def code_list_is_bad(col: Column) -> Column:
-    """True when some token is not an integer; false for a null or empty list."""
-    return F.coalesce(F.exists(code_tokens(col), is_bad_token), F.lit(False))
+    """True when some token is not an integer; false for a null or empty list.
+
+    One regular expression over the whole list decides the usual case inside
+    generated code; only lists holding a 19-digit run are checked per token
+    for 64-bit overflow.
+    """
+    per_token = F.exists(code_tokens(col), is_bad_token)
+    return F.coalesce(F.when(~col.rlike(GOOD_LIST_PATTERN), F.lit(True))
+                      .when(col.rlike(LONG_NUMBER), per_token)
+                      .otherwise(F.lit(False)), F.lit(False))
 
 
 def parse_code_list(col: Column) -> Column:
     """Integers of a code list in order of appearance, repeats kept.
 
-    Null for a null list and for a bad list; ``[]`` for an empty one.
+    Null for a null list and for a bad list; ``[]`` for an empty one.  A
+    readable list has no blanks inside a token, so dropping every blank,
+    splitting at commas and removing the empty tokens leaves exactly its
+    integers -- all built-in expressions, no per-element lambdas.
     """
-    tokens = code_tokens(col)
-    return F.when(~code_list_is_bad(col), F.transform(tokens, lambda t: t.try_cast("bigint")))
+    ints = F.array_remove(F.split(F.regexp_replace(col, " ", ""), ","), "").cast("array<bigint>")
+    return F.when(~code_list_is_bad(col), ints)
 
 
 def bad_tokens(col: Column) -> Column:

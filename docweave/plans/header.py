@@ -321,18 +321,18 @@ FROM (SELECT InstanceID, max(CreatedOn) AS CreatedOn FROM request_history GROUP
 
 def pooled_trade_areas(t) -> DataFrame:
     """Per profile: distinct integers of its three trade-area lists over all
-    its authorizations, and whether any of those lists is bad.
+    its authorizations, and whether any of those lists is bad.  The three
+    lists of a row are pooled by joining them with ',' (null lists add
+    nothing; the joined list is bad exactly when one of them is).
 
     Lists are exploded and reduced with ``collect_set``, which combines on the
     map side, so a profile with millions of authorizations ships at most one
     set per partition.
     """
-    cols = ["TradeAreaCodes", "TAEXCTradeAreaCodes", "TANonEXCTradeAreaCodes"]
-    empty = F.array().cast("array<bigint>")
-    rows = t.auths.select(
-        "ProfileID",
-        F.concat(*[F.coalesce(codes.parse_code_list(F.col(c)), empty) for c in cols]).alias("ints"),
-        F.greatest(*[codes.code_list_is_bad(F.col(c)) for c in cols]).alias("bad"))
+    pooled = codes.concat_code_lists(F.col("TradeAreaCodes"), F.col("TAEXCTradeAreaCodes"),
+                                     F.col("TANonEXCTradeAreaCodes"))
+    rows = t.auths.select("ProfileID", codes.parse_code_list(pooled).alias("ints"),
+                          codes.code_list_is_bad(pooled).alias("bad"))
     return (rows.select("ProfileID", "bad", F.explode_outer("ints").alias("code"))
             .groupBy("ProfileID").agg(F.collect_set("code").alias("codes"), F.bool_or("bad").alias("bad")))
 
