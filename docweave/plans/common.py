@@ -27,22 +27,24 @@ def codes_by_id(t: AgreementTables) -> DataFrame:
             .withColumn("family", fields.family_of(F.col("Category"))))
 
 
-def profile_authorizations(t: AgreementTables) -> DataFrame:
+def profile_authorizations(t: AgreementTables, require_location: bool = True) -> DataFrame:
     """Authorization rows of profiles that have at least one location, with
     their code's attributes (null for unknown codes).
 
     Authorizations are matched to a profile by ProfileID, once each however
     many locations the profile has; duplicates count as stored.
     """
-    with_location = t.locations.select("ProfileID").distinct()
-    return (t.auths.join(with_location, "ProfileID", "left_semi")
-            .join(codes_by_id(t), "AuthCodeID", "left"))
+    auths = t.auths
+    if require_location:
+        auths = auths.join(t.locations.select("ProfileID").distinct(), "ProfileID", "left_semi")
+    return auths.join(codes_by_id(t), "AuthCodeID", "left")
 
 
-def profile_code_rollup(t: AgreementTables) -> DataFrame:
+def profile_code_rollup(t: AgreementTables, require_location: bool = True) -> DataFrame:
     """One aggregate per profile feeding subtype, platform, technology and
-    the simplicity counts, so the four header parts share one shuffle."""
-    a = profile_authorizations(t)
+    the simplicity counts, so the four header parts share one shuffle.
+    ``require_location=False`` leaves the location condition to the caller."""
+    a = profile_authorizations(t, require_location)
     plat = F.lower(F.rtrim(F.col("AuthPlatform")))
     return a.groupBy("ProfileID").agg(
         F.sum(F.when(F.col("AuthSimple") == 0, 1)).cast("bigint").alias("total_0"),

@@ -333,8 +333,12 @@ def pooled_trade_areas(t) -> DataFrame:
                                      F.col("TANonEXCTradeAreaCodes"))
     rows = t.auths.select("ProfileID", codes.parse_code_list(pooled).alias("ints"),
                           codes.code_list_is_bad(pooled).alias("bad"))
-    return (rows.select("ProfileID", "bad", F.explode_outer("ints").alias("code"))
-            .groupBy("ProfileID").agg(F.collect_set("code").alias("codes"), F.bool_or("bad").alias("bad")))
+    # Distinct (profile, integer) pairs first, with the rows' bad flags: a
+    # code-generated hash aggregate combines them map-side; the lists are
+    # collected after the shuffle.
+    pairs = (rows.select("ProfileID", "bad", F.explode_outer("ints").alias("code"))
+             .groupBy("ProfileID", "code").agg(F.bool_or("bad").alias("bad")))
+    return pairs.groupBy("ProfileID").agg(F.collect_list("code").alias("codes"), F.bool_or("bad").alias("bad"))
 
 
 def all_trade_areas_of(t) -> DataFrame:
@@ -435,67 +439,103 @@ FROM c WHERE hq_rows <> 1 OR territory_rows > 1
 
 # ------------------------------------------------------------ whole header
 
+def location_facts(t) -> DataFrame:
+    """One row per profile with a location: count, platform visibility,
+    headquarters count and the headquarters with the lowest LocationID.
+    One shuffle of the locations serves every header part that reads them."""
+    loc = t.locations
+    hq = F.col("IsHeadQuarterLocation") == 1
+    address = F.struct("LocationID", "ShipStreet1", "ShipStreet2", "ShipCity", "ShipStateName", "ShipPostalCode",
+                       "ShipCountry")
+    return loc.groupBy("ProfileID").agg(
+        F.count(F.lit(1)).alias("locations"),
+        F.bool_or(~F.col("HideLocFromContract").eqNullSafe(1)).alias("platform_visible"),
+        F.count(F.when(hq, 1)).alias("hq_rows"),
+        F.min(F.when(hq, address)).alias("hq"))
+
+
+def authorization_facts(t) -> DataFrame:
+    """Per profile over all its authorization rows: the code rollup
+    (simplicity counts, platforms, teams) joined with the pooled trade-area
+    integers and their bad flag.  Two lean aggregations -- one over rows,
+    one over exploded integers -- each combined map-side."""
+    roll = common.profile_code_rollup(t, require_location=False)
+    return roll.join(pooled_trade_areas(t), "ProfileID", "full")
+
+
+def territory_by_zip(t) -> DataFrame:
+    """Per postal code of the territory master: its rows and region label.
+    Derived from a bounded master table, so it is broadcast with it."""
+    terr = t.small("territories")
+    return F.broadcast(terr.groupBy("ZipCode").agg(
+        F.count(F.lit(1)).alias("territory_rows"),
+        F.min(fields.labelled_regions(F.col("INDRegion"), F.col("EMRegion"))).alias("ParentDistributorSalesRegion")))
+
+
 def contract_header_of(t) -> DataFrame:
-    """One row per profile: ProfileID, the 25 header fields (strings, null
+    """One row per profile: ``ProfileKey``, the 25 header fields (text, null
     where a part is missing) and ``problem`` naming why the header is not
-    exactly one row (null when it is)."""
-    roll = common.profile_code_rollup(t)
-    hq = headquarters_address_of(t)
-    hq_one = (hq.groupBy("ProfileID").agg(F.count(F.lit(1)).alias("hq_rows"),
-                                          F.min_by(F.struct(*[c for c in hq.columns if c != "ProfileID"]),
-                                                   F.col("LocationID")).alias("hq")))
-    terr = (territory_regions_of(t).groupBy("ProfileID").agg(
-        F.count(F.lit(1)).alias("territory_rows"),
-        F.min("ParentDistributorSalesRegion").alias("ParentDistributorSalesRegion")))
-    groups = group_names_of(t)
-    dates = renewal_dates_of(t)
-    latest = common.latest_requests(t).select("ProfileID", "AgreementRequestSummary")
-    areas = all_trade_areas_of(t)
-    p = t.profiles.select("ProfileID", "DistParentNumber", "DistOwnerInfo1", "DistOwnerInfo2", "DistOwnerInfo3")
+    exactly one row (null when it is).
+
+    Built from three per-profile aggregates -- locations, authorizations,
+    latest request -- joined on ProfileID with the broadcast master tables,
+    so the plan shuffles each large table once.
+    """
+    g = t.small("group_master").select(F.col("GroupId").alias("GroupID"), F.col("FullName").alias("GroupName"),
+                                       F.col("GroupName").alias("GroupNameAbbreviated"))
+    latest = common.latest_requests(t).select("ProfileID", "RequestType", "AgreementRequestSummary")
+    p = t.profiles
+    j = (p.join(g, "GroupID", "left").join(location_facts(t), "ProfileID", "left")
+         .join(authorization_facts(t), "ProfileID", "left").join(latest, "ProfileID", "left"))
+    j = j.join(territory_by_zip(t), F.col("hq.ShipPostalCode") == F.col("ZipCode"), "left")
+    j = codes.with_ranges(j, "codes", "__ranges")
     has_parent = F.col("DistParentNumber").isNotNull()
-    on_hq = F.col("hq_rows").isNotNull()
+    hq_rows = F.coalesce(F.col("hq_rows"), F.lit(0))
+    on_hq = hq_rows > 0
+    with_locations = F.col("locations").isNotNull()
     owners = fields.join_names([F.col("DistOwnerInfo1"), F.col("DistOwnerInfo2"), F.col("DistOwnerInfo3")])
-    j = (p.join(groups, "ProfileID", "left").join(hq_one, "ProfileID", "left")
-         .join(terr, "ProfileID", "left").join(roll, "ProfileID", "left")
-         .join(_platform_visible(t), "ProfileID", "left").join(dates, "ProfileID", "left")
-         .join(latest, "ProfileID", "left").join(areas, "ProfileID", "left"))
+    show_dates = (F.col("RequestType").isNotNull() & ~F.col("RequestType").contains("Agreement Renewal") & on_hq)
+    bad = F.coalesce(F.col("bad"), F.lit(False))
+
+    def from_hq(value):
+        return F.when(on_hq, value)
 
-    def hqf(name):
-        return F.when(on_hq, F.col(f"hq.{name}"))
+    def date_text(c):
+        return F.when(show_dates, F.coalesce(fields.us_date(F.col(c)), F.lit(""))).otherwise(F.lit(""))
 
     cols = {
         "GroupName": F.col("GroupName"),
         "ProfileID": F.col("ProfileID").cast("string"),
         "GroupNameAbbreviated": F.col("GroupNameAbbreviated"),
-        "ParentDistributorName": hqf("ParentDistributorName"),
-        "ParentDistributorNumber": hqf("ParentDistributorNumber"),
-        "ParentDistributorStreetAddress": hqf("StreetAddress"),
-        "ParentDistributorStreetAddress2": hqf("StreetAddress2"),
-        "ParentDistributorCity": hqf("City"),
-        "ParentDistributorState": hqf("State"),
-        "DistributorShareholders": F.when(on_hq, owners),
-        "ParentDistributorZipCode": hqf("ZipCode"),
-        "ParentDistributorCountry": hqf("Country"),
-        "ParentDistributorGeographicRegion": hqf("ParentDistributorGeographicRegion"),
+        "ParentDistributorName": from_hq(F.col("DistParentName")),
+        "ParentDistributorNumber": from_hq(F.col("DistParentNumber")),
+        "ParentDistributorStreetAddress": from_hq(F.col("hq.ShipStreet1")),
+        "ParentDistributorStreetAddress2": from_hq(F.col("hq.ShipStreet2")),
+        "ParentDistributorCity": from_hq(F.col("hq.ShipCity")),
+        "ParentDistributorState": from_hq(F.col("hq.ShipStateName")),
+        "DistributorShareholders": from_hq(owners),
+        "ParentDistributorZipCode": from_hq(F.col("hq.ShipPostalCode")),
+        "ParentDistributorCountry": from_hq(F.col("hq.ShipCountry")),
+        "ParentDistributorGeographicRegion": from_hq(F.col("GlobalRegion")),
         "ParentDistributorSalesRegion": F.col("ParentDistributorSalesRegion"),
-        "ContractType": hqf("ContractType"),
-        "ContractSubType": subtype_column(F.col("any_main"), has_parent),
-        "EffectiveDate": F.col("EffectiveDate"),
-        "ContractTerm": hqf("ContractTerm"),
-        "ExpiryDate": F.col("ExpiryDate"),
+        "ContractType": from_hq(F.lit(CONTRACT_TYPE)),
+        "ContractSubType": subtype_column(F.when(with_locations, F.col("any_main")), has_parent),
+        "EffectiveDate": date_text("EffectiveDate"),
+        "ContractTerm": from_hq(F.lit(CONTRACT_TERM)),
+        "ExpiryDate": date_text("AgreementExpDate"),
         "Platform": platform_column(F.col("has_engine_mobile"), F.col("has_industrial"), has_parent,
                                     F.col("platform_visible")),
-        "Technology": technology_column(F.col("teams"), has_parent),
-        "ReportingType": hqf("ReportingType"),
-        "CustomerType": hqf("CustomerType"),
-        "AllTradeAreas": F.col("AllTradeAreas"),
+        "Technology": technology_column(F.when(with_locations, F.col("teams")), has_parent),
+        "ReportingType": from_hq(F.col("ReportingType")),
+        "CustomerType": from_hq(F.lit(CUSTOMER_TYPE)),
+        "AllTradeAreas": F.when(~bad, F.coalesce(F.col("__ranges"), F.lit(""))),
         "AgreementRequestSummary": F.col("AgreementRequestSummary"),
     }
-    problem = (F.when(F.coalesce(F.col("hq_rows"), F.lit(0)) > 1, F.lit("several_headquarters"))
+    problem = (F.when(hq_rows > 1, F.lit("several_headquarters"))
                 .when(F.coalesce(F.col("territory_rows"), F.lit(0)) > 1, F.lit("duplicate_territory"))
-                .when(F.col("bad_code_list"), F.lit("bad_code_list")))
-    return j.select(F.col("ProfileID").alias("__key"), *[c.alias(n) for n, c in cols.items()],
-                    problem.alias("problem")).withColumnRenamed("__key", "ProfileKey")
+                .when(bad, F.lit("bad_code_list")))
+    return j.select(F.col("ProfileID").alias("ProfileKey"), *[c.alias(n) for n, c in cols.items()],
+                    problem.alias("problem"))
 
 
 def contract_header(spark: SparkSession, source: str) -> DataFrame:
