@@ -208,9 +208,12 @@ LOCATION_FIELDS = [("Number", "ShipDistNumber"), ("Name", "ShipName"), ("StreetA
                    ("ZipCode", "ShipPostalCode"), ("Country", "ShipCountry")]
 
 
-def coverage_section_of(t) -> DataFrame:
-    """Per profile with a shown location: ``xml`` of the coverage section and
-    ``bad_code_list`` when one of its lists could not be read."""
+def coverage_fragments(t) -> DataFrame:
+    """One rendered ``ProductAuthorization`` fragment per coverage row."""
+    return t.derived("coverage_fragments", lambda: _coverage_fragments(t))
+
+
+def _coverage_fragments(t) -> DataFrame:
     rows = coverage_rows(t)
     auth_xml = xml.element("ProductAuthorization", xml.seq(
         xml.text("ProductAuthorizationName", F.col("ProductAuthorizationName"), empty_if_null=True),
@@ -218,20 +221,40 @@ def coverage_section_of(t) -> DataFrame:
         xml.text("GeneralTradeAreas", F.col("GeneralTradeAreas"), empty_if_null=True),
         xml.text("ExclusiveTradeAreas", F.col("ExclusiveTradeAreas")),
         xml.text("NonExclusiveTradeAreas", F.col("NonExclusiveTradeAreas"))))
-    rows = rows.select("ProfileID", "LocationID", F.coalesce("AuthCodeID", F.lit(-1)).alias("code"),
+    return rows.select("ProfileID", "LocationID", F.coalesce("AuthCodeID", F.lit(-1)).alias("code"),
                        auth_xml.alias("frag"), "bad_code_list",
                        F.coalesce(F.col("ProductAuthorizationName").isin(*BALSTON_CATEGORIES), F.lit(False))
                        .alias("balston"))
+
+
+def coverage_location_parts(t) -> tuple[DataFrame, DataFrame]:
+    """Rendered ``SummaryofAuthorizationsandCoverage`` fragment per shown
+    location, and per profile its ``bad_code_list`` and Balston flags.
+
+    A location's group holds only its own authorizations, so it is small;
+    the per-profile step is left to ``render_coverage``.
+    """
+    rows = coverage_fragments(t)
     per_location = nest_fragments(rows, ["ProfileID", "LocationID"], ["code", "frag"], "frag", "auths")
     flags = rows.groupBy("ProfileID").agg(F.bool_or("bad_code_list").alias("bad_code_list"),
                                           F.bool_or("balston").alias("BalstonSelected"))
     loc = common.shown_locations(t)
     address = xml.element("DistributorLocation", xml.seq(
         *[xml.text(tag, F.col(src), empty_if_null=True) for tag, src in LOCATION_FIELDS]))
-    located = (per_location.join(loc.drop("ProfileID"), "LocationID", "inner")
-               .select("ProfileID", "LocationID", xml.element(
-                   "SummaryofAuthorizationsandCoverage",
-                   xml.seq(address, xml.element("ProductAuthorizations", F.col("auths")))).alias("frag")))
+    located = t.derived("coverage_locations", lambda: (
+        per_location.join(loc.drop("ProfileID"), "LocationID", "inner")
+        .select("ProfileID", "LocationID", xml.element(
+            "SummaryofAuthorizationsandCoverage",
+            xml.seq(address, xml.element("ProductAuthorizations", F.col("auths")))).alias("frag"))))
+    return located, flags
+
+
+def render_coverage(located: DataFrame, flags: DataFrame, exclude: DataFrame | None = None) -> DataFrame:
+    """Per profile: the coverage section from its location fragments.
+    Profiles in ``exclude`` (a small frame of ProfileIDs) are left out
+    before their fragments are collected."""
+    if exclude is not None:
+        located = located.join(F.broadcast(exclude.select("ProfileID")), "ProfileID", "left_anti")
     per_profile = nest_fragments(located, ["ProfileID"], ["LocationID"], "frag", "locations")
     return (per_profile.join(flags, "ProfileID", "left").select(
         "ProfileID",
@@ -240,6 +263,12 @@ def coverage_section_of(t) -> DataFrame:
         F.coalesce("bad_code_list", F.lit(False)).alias("bad_code_list")))
 
 
+def coverage_section_of(t) -> DataFrame:
+    """Per profile with a shown location: ``xml`` of the coverage section and
+    ``bad_code_list`` when one of its lists could not be read."""
+    return render_coverage(*coverage_location_parts(t))
+
+
 def coverage_section_xml(spark: SparkSession, source: str) -> DataFrame:
     """The coverage section as XML per profile: shown locations with nested
     product authorizations, the Balston flag and blank placeholders."""

@@ -87,6 +87,10 @@ LOCATION_SIGNATURES_SQL = f"WITH {_SIGNATURES_SQL} SELECT ProfileID, LocationID,
 def cohorts_of(t) -> DataFrame:
     """One row per (ProfileID, family, signature): representative, members,
     member_ids, CustomerNumber, cohort_rank and the signature's codes."""
+    return t.derived("cohorts", lambda: _cohorts(t))
+
+
+def _cohorts(t) -> DataFrame:
     sig = signatures_of(t)
     members = F.array_sort(F.collect_list(F.struct("LocationID", "ShipDistNumber")))
     c = (sig.groupBy("ProfileID", "family", "signature")
@@ -198,6 +202,10 @@ def detail_rows(t) -> DataFrame:
       prefixes and 'No'; nulls print as '-'.
     * Baldwin: values as stored; the group rebate flag becomes text.
     """
+    return t.derived("details", lambda: _detail_rows(t))
+
+
+def _detail_rows(t) -> DataFrame:
     c = cohorts_of(t).select("ProfileID", "family", F.col("representative").alias("LocationID"),
                              "representative", "CustomerNumber", "cohort_rank")
     rows = (family_authorizations(t).join(c, ["ProfileID", "LocationID", "family"], "inner")
