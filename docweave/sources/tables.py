@@ -8,8 +8,6 @@ their row count has been checked against a bound.
 
 from __future__ import annotations
 
-import copy
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,40 +68,14 @@ class AgreementTables:
         self._frames: dict[str, DataFrame] = {}
         self._small_ok: dict[str, bool] = {}
         self._derived: dict[str, DataFrame] = {}
-        self.materialize = False
-        self._run_dir: str | None = None
 
     def derived(self, name: str, build) -> DataFrame:
-        """A derived frame shared by several parts of one plan.
-
-        Built once per table set.  In a materializing view (see
-        ``materializing``) it is also written once as a Parquet table in a
-        fresh folder under ``spark.checkpoint.dir`` and read back, so every
-        consumer reads the same result instead of recomputing its joins, the
-        lineage is cut there, and a lost executor costs a re-read rather
-        than a recomputation.
-        """
+        """A derived frame shared by several parts of one plan, built once
+        per table set so every consumer holds the same plan."""
         if name not in self._derived:
-            df = build()
-            if self.materialize:
-                if self._run_dir is None:
-                    from docweave.session import new_work_dir
-                    self._run_dir = new_work_dir(self.spark, "derived")
-                path = f"{self._run_dir}/{name}"
-                df.write.mode("errorifexists").parquet(path)
-                df = self.spark.read.parquet(path)
-            self._derived[name] = df
+            self._derived[name] = build()
         return self._derived[name]
 
-    def materializing(self) -> "AgreementTables":
-        """A view of the same tables whose shared derived frames are
-        materialized once (for plans that read them many times)."""
-        view = copy.copy(self)
-        view._derived = {}
-        view.materialize = True
-        view._run_dir = None
-        return view
-
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             self._frames[name] = self._reader(name)
