@@ -91,26 +91,23 @@ SELECT * FROM k WHERE file_name IS NULL OR file_name NOT IN (SELECT file_name FR
 def run_report_of(work: DataFrame, documents: DataFrame) -> DataFrame:
     """Exactly one row: pending, built and missing keys, and success.
 
-    Also carries ``missing_files``, the sorted expected names of missing
-    keys, so the report can be delivered as it stands.
+    Only counts travel to the single result row; the names of missing
+    documents stay a distributed table (``missing_documents_of``) that a
+    run writes beside its report.
     """
     names = documents.select("file_name").distinct().withColumn("built", F.lit(True))
     k = work.select("ProfileID", "BusinessGroup", "file_name").join(names, "file_name", "left")
     built = F.coalesce(F.col("built"), F.lit(False))
-    agg = k.agg(F.count(F.lit(1)).alias("pending_keys"),
-                F.count(F.when(built, 1)).alias("built_keys"),
-                F.array_sort(F.collect_list(F.when(~built, F.coalesce(
-                    F.col("file_name"), F.concat(F.lit("<no group>_"), F.col("ProfileID").cast("string"))))))
-                .alias("missing_files"))
+    agg = k.agg(F.count(F.lit(1)).alias("pending_keys"), F.count(F.when(built, 1)).alias("built_keys"))
     return agg.select("pending_keys", "built_keys",
                       (F.col("pending_keys") - F.col("built_keys")).alias("missing_keys"),
-                      (F.col("pending_keys") == F.col("built_keys")).alias("success"), "missing_files")
+                      (F.col("pending_keys") == F.col("built_keys")).alias("success"))
 
 
 def run_report(spark: SparkSession, source: str) -> DataFrame:
     """One-row summary of a run against the document store."""
     t = tables(spark, source)
-    return run_report_of(pending_work_of(t.queue), t.archive).drop("missing_files")
+    return run_report_of(pending_work_of(t.queue), t.archive)
 
 
 RUN_REPORT_SQL = f"""

@@ -71,7 +71,7 @@ def test_queue_run_reports_and_writes_tables(spark):
     report = runs.run_queue(tables(spark, source), run_dir, "run-test").first()
     assert report.pending_keys == report.built_keys + report.missing_keys
     assert report.success == (report.missing_keys == 0)
-    assert len(report.missing_files) == report.missing_keys
+    assert spark.read.parquet(report.missing_files).count() == report.missing_keys
     snap = spark.read.parquet(f"{run_dir}/queue")
     assert snap.count() == tables(spark, source).queue.count()
 
