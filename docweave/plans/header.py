@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.functions import codes, fields
-from docweave.operators.relational import count_where
 from docweave.plans import common
+from docweave.schemas import CODE_LIST_COLUMNS
 from docweave.sources.tables import tables
 
 # Fixed contract values printed on every agreement.
@@ -331,14 +331,17 @@ def pooled_trade_areas(t) -> DataFrame:
     """
     pooled = codes.concat_code_lists(F.col("TradeAreaCodes"), F.col("TAEXCTradeAreaCodes"),
                                      F.col("TANonEXCTradeAreaCodes"))
+    every_list = codes.concat_code_lists(*[F.col(c) for c in CODE_LIST_COLUMNS])
     rows = t.auths.select("ProfileID", codes.parse_code_list(pooled).alias("ints"),
-                          codes.code_list_is_bad(pooled).alias("bad"))
+                          codes.code_list_is_bad(pooled).alias("bad"),
+                          codes.code_list_is_bad(every_list).alias("bad_any"))
     # Distinct (profile, integer) pairs first, with the rows' bad flags: a
     # code-generated hash aggregate combines them map-side; the lists are
     # collected after the shuffle.
-    pairs = (rows.select("ProfileID", "bad", F.explode_outer("ints").alias("code"))
-             .groupBy("ProfileID", "code").agg(F.bool_or("bad").alias("bad")))
-    return pairs.groupBy("ProfileID").agg(F.collect_list("code").alias("codes"), F.bool_or("bad").alias("bad"))
+    pairs = (rows.select("ProfileID", "bad", "bad_any", F.explode_outer("ints").alias("code"))
+             .groupBy("ProfileID", "code").agg(F.bool_or("bad").alias("bad"), F.bool_or("bad_any").alias("bad_any")))
+    return pairs.groupBy("ProfileID").agg(F.collect_list("code").alias("codes"), F.bool_or("bad").alias("bad"),
+                                          F.bool_or("bad_any").alias("bad_any"))
 
 
 def all_trade_areas_of(t) -> DataFrame:
@@ -474,8 +477,9 @@ def territory_by_zip(t) -> DataFrame:
 
 def contract_header_of(t) -> DataFrame:
     """One row per profile: ``ProfileKey``, the 25 header fields (text, null
-    where a part is missing) and ``problem`` naming why the header is not
-    exactly one row (null when it is).
+    where a part is missing), ``problem`` naming why the header is not
+    exactly one row (null when it is), and ``bad_code_list`` when any code
+    list of the profile's authorizations cannot be read.
 
     Built from three per-profile aggregates -- locations, authorizations,
     latest request -- joined on ProfileID with the broadcast master tables,
@@ -535,7 +539,8 @@ def contract_header_of(t) -> DataFrame:
                 .when(F.coalesce(F.col("territory_rows"), F.lit(0)) > 1, F.lit("duplicate_territory"))
                 .when(bad, F.lit("bad_code_list")))
     return j.select(F.col("ProfileID").alias("ProfileKey"), *[c.alias(n) for n, c in cols.items()],
-                    problem.alias("problem"))
+                    problem.alias("problem"),
+                    F.coalesce(F.col("bad_any"), F.lit(False)).alias("bad_code_list"))
 
 
 def contract_header(spark: SparkSession, source: str) -> DataFrame:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 from docweave import schemas
 from docweave.plans.delivery import apply_receipts, latest_receipts
@@ -43,7 +44,7 @@ def read_latest_snapshot(spark: SparkSession, snapshots: str, queue: DataFrame)
     """The queue snapshot of the highest batch id (the queue unchanged when
     no batch has run)."""
     schema = StructType([StructField("QueueID", LongType()), StructField("ProfileID", LongType()),
-                         StructField("Status", schemas.S), StructField("changed", schemas.BooleanType())])
+                         StructField("Status", StringType()), StructField("changed", BooleanType())])
     all_snaps = store.read_batches(spark, snapshots, schema)
     last = all_snaps.agg(F.max(store.BATCH_COLUMN).alias("__last"))
     snap = all_snaps.join(last, F.col(store.BATCH_COLUMN) == F.col("__last")).drop(store.BATCH_COLUMN, "__last")

@@ -27,6 +27,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="docweave-tests-")
     session = (SparkSession.builder.master("local[*]").appName("docweave-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "6g")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")

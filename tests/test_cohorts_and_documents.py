@@ -82,7 +82,6 @@ def test_document_layout(spark):
 
 def test_rejects_carry_reasons(spark):
     t = _tables(spark)
-    base = AgreementTables(spark, "memory", reader=t.table)
     bad_auth = authorization(100, 1, 31)
     frames = {name: t.table(name) for name in ("agreement_profiles", "group_master", "auth_codes", "product_codes",
                                                "territories", "request_history", "work_queue",
@@ -99,7 +98,6 @@ def test_rejects_carry_reasons(spark):
     got = {(r.ProfileID, r.reason) for r in rejects.collect()}
     assert got == {(100, "several_headquarters"), (100, "bad_code_list"), (100, "family_code_without_products"),
                    (999, "unknown_profile")}
-    assert base is not None
 
 
 def test_documents_ignore_row_order_and_partitioning(spark):

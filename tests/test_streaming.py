@@ -3,7 +3,6 @@ replayed batches."""
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import tempfile
 
@@ -81,4 +80,3 @@ def test_queue_stream_builds_pending_keys(spark):
     pending = workflow.pending_work_of(tables(spark, source).queue).filter("BusinessGroup = 'PFG'")
     expected = {r.file_name for r in pending.collect()}
     assert names and names <= expected
-    assert dt.datetime is not None
