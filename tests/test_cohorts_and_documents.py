@@ -167,3 +167,20 @@ def test_size_bounds_are_upper_bounds(spark):
                  .groupBy("ProfileID").agg(F.sum("n").alias("n")).collect())
         for r in sizes:
             assert r.n <= bounds[r.ProfileID], (folder, r.ProfileID)
+
+
+def test_cohorts_partition_signed_locations(spark):
+    for folder in ("sf0.01", "odd"):
+        source = data_dir(folder)
+        sig = {(r.ProfileID, r.family, r.LocationID): r.signature
+               for r in products.location_signatures(spark, source).collect()}
+        seen = {}
+        for c in products.cohorts(spark, source).collect():
+            assert c.members == len(c.member_ids) and c.representative == min(c.member_ids)
+            assert c.member_ids == sorted(c.member_ids)
+            for loc in c.member_ids:
+                key = (c.ProfileID, c.family, loc)
+                assert key not in seen, key
+                assert sig[key] == c.signature
+                seen[key] = c.signature
+        assert set(seen) == set(sig)
