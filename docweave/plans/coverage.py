@@ -271,5 +271,9 @@ def coverage_section_of(t) -> DataFrame:
 
 def coverage_section_xml(spark: SparkSession, source: str) -> DataFrame:
     """The coverage section as XML per profile: shown locations with nested
-    product authorizations, the Balston flag and blank placeholders."""
-    return coverage_section_of(tables(spark, source))
+    product authorizations, the Balston flag and blank placeholders.  ``ok``
+    is false, and ``xml`` null, when the text holds characters XML cannot
+    carry."""
+    out = coverage_section_of(tables(spark, source))
+    ok = xml.xml_safe(F.col("xml"))
+    return out.select("ProfileID", F.when(ok, F.col("xml")).alias("xml"), "bad_code_list", ok.alias("ok"))

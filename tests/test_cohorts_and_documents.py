@@ -184,3 +184,39 @@ def test_cohorts_partition_signed_locations(spark):
                 assert sig[key] == c.signature
                 seen[key] = c.signature
         assert set(seen) == set(sig)
+
+
+def test_coverage_xml_parses_back_to_the_flat_summary(spark):
+    from docweave.plans import coverage
+    source = data_dir("odd")
+    flat = {}
+    for r in coverage.coverage_summary(spark, source).collect():
+        if r.bad_code_list:
+            continue
+        fields = (r.ProductAuthorizationName or "", r.TradeAreas or "", r.GeneralTradeAreas or "",
+                  r.ExclusiveTradeAreas, r.NonExclusiveTradeAreas)
+        flat.setdefault((r.ProfileID, r.Number or ""), []).append(fields)
+    rendered = {}
+    for r in coverage.coverage_section_xml(spark, source).collect():
+        if r.bad_code_list or not r.ok:
+            flat = {k: v for k, v in flat.items() if k[0] != r.ProfileID}
+            continue
+        root = ET.fromstring(r.xml)
+        for loc in root.findall("SummaryofAuthorizationsandCoverage"):
+            number = loc.findtext("DistributorLocation/Number") or ""
+            for a in loc.findall("ProductAuthorizations/ProductAuthorization"):
+                rendered.setdefault((r.ProfileID, number), []).append((
+                    a.findtext("ProductAuthorizationName") or "", a.findtext("TradeAreas") or "",
+                    a.findtext("GeneralTradeAreas") or "", a.findtext("ExclusiveTradeAreas"),
+                    a.findtext("NonExclusiveTradeAreas")))
+    assert {k: sorted(v, key=str) for k, v in rendered.items() if k in flat} == \
+        {k: sorted(v, key=str) for k, v in flat.items() if k in rendered}
+    assert set(flat) <= set(rendered)
+
+
+def test_product_sections_xml_is_well_formed_or_flagged(spark):
+    for r in sections.product_sections_xml(spark, data_dir("odd")).collect():
+        if r.ok:
+            ET.fromstring("<s>" + r.xml + "</s>")
+        else:
+            assert r.xml is None
