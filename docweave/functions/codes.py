@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TOKEN_PATTERN = r"^-?[0-9]+$"
-# A whole list is readable when every comma-separated token, blanks around it
-# allowed, is empty or an optional '-' and digits.
-GOOD_LIST_PATTERN = r"^ *(-?[0-9]+)? *(, *(-?[0-9]+)? *)*$"
+TOKEN_PATTERN = r"\A-?[0-9]+\z"
+# What makes a list unreadable: a character no integer has, a '-' that starts
+# none or follows a digit, or a blank between digits.  No group repeats, so the
+# match needs no stack however long the list is.
+BAD_LIST_PATTERN = r"[^0-9, -]|-(?![0-9])|[0-9] *-|[0-9] +[0-9]"
 # Digit runs this long may not fit a 64-bit integer; such lists are checked
 # token by token.
 LONG_NUMBER = r"[0-9]{19}"
@@ -38,7 +39,7 @@ def code_list_is_bad(col: Column) -> Column:
     for 64-bit overflow.
     """
     per_token = F.exists(code_tokens(col), is_bad_token)
-    return F.coalesce(F.when(~col.rlike(GOOD_LIST_PATTERN), F.lit(True))
+    return F.coalesce(F.when(col.rlike(BAD_LIST_PATTERN), F.lit(True))
                       .when(col.rlike(LONG_NUMBER), per_token)
                       .otherwise(F.lit(False)), F.lit(False))
 

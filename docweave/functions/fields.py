@@ -18,11 +18,6 @@ def status_is(col: Column, word: str) -> Column:
     return F.lower(F.rtrim(col)) == F.lit(word.lower())
 
 
-def is_flag(col: Column, value: int) -> Column:
-    """``col = value`` where null is false (never unknown)."""
-    return F.coalesce(col == value, F.lit(False))
-
-
 def join_names(cols: list[Column], sep: str = "; ", drop: list[str] = OWNER_PLACEHOLDERS) -> Column:
     """Join the values that are not null, empty or a placeholder; '' if none remain."""
     kept = F.filter(F.array(*cols), lambda v: v.isNotNull() & (v != F.lit("")) & ~v.isin(*drop))
@@ -67,14 +62,19 @@ def flag_label(col: Column, yes: str = GROUP_REBATE_YES, no: str = DASH) -> Colu
 
 def us_date(col: Column) -> Column:
     """Date or timestamp as ``MM/dd/yyyy``."""
-    return F.date_format(col, "MM/dd/yyyy")
+    return F.date_format(col.cast("date"), "MM/dd/yyyy")
 
 
 def iso_timestamp(col: Column) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss`` plus ``.ffffff`` only when microseconds are non-zero."""
-    return F.when(F.date_format(col, "SSSSSS") == F.lit("000000"),
-                  F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss")) \
-            .otherwise(F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
+    """``yyyy-MM-ddTHH:mm:ss`` plus ``.ffffff`` only when microseconds are non-zero.
+
+    Taken from the text of the value: a formatter would apply the session's
+    time zone and move times that its clock changes skip.
+    """
+    shown = col.cast("string")
+    whole = F.translate(F.substring_index(shown, ".", 1), " ", "T")
+    return F.when(~shown.contains("."), whole).otherwise(
+        F.concat(whole, F.lit("."), F.rpad(F.substring_index(shown, ".", -1), 6, "0")))
 
 
 def document_name(group: Column, key: Column) -> Column:
@@ -82,7 +82,9 @@ def document_name(group: Column, key: Column) -> Column:
     return F.concat(group, F.lit("_"), key.cast("string"), F.lit(".xml"))
 
 
-_NAME_PATTERN = r"(?s)^(.+)_([0-9]+)\.xml$"
+_NAME_PATTERN = r"(?s)\A(.+)_([0-9]+)\.xml\z"
+# A name gives its key also where the group before it is missing.
+_KEY_PATTERN = r"_([0-9]+)\.xml\z"
 
 
 def name_group(file_name: Column) -> Column:
@@ -96,6 +98,11 @@ def name_key(file_name: Column) -> Column:
                   F.regexp_extract(file_name, _NAME_PATTERN, 2).try_cast("bigint"))
 
 
+def built_key(file_name: Column) -> Column:
+    """Profile key of a document name of any group, a nameless one included."""
+    return F.when(file_name.rlike(_KEY_PATTERN), F.regexp_extract(file_name, _KEY_PATTERN, 1).try_cast("bigint"))
+
+
 def family_of(category: Column) -> Column:
     """Product family section of a code category: Stanadyne, Baldwin or General.
 

@@ -21,26 +21,6 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column], payload:
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"__best.{c}").alias(c) for c in payload])
 
 
-def count_if(cond: Column) -> Column:
-    """Rows meeting ``cond``, null (not 0) when none do."""
-    return F.sum(F.when(cond, F.lit(1)))
-
-
-def count_where(cond: Column) -> Column:
-    """Rows meeting ``cond``, 0 when none do."""
-    return F.count(F.when(cond, F.lit(1)))
-
-
-def ordered_join(values: Column, order: Column, sep: str) -> Column:
-    """Aggregate: non-null ``values`` joined by ``sep`` in ``order`` order.
-
-    Collected as (order, value) pairs, which aggregate partially, and sorted
-    once per group.
-    """
-    pairs = F.array_sort(F.collect_list(F.struct(order.alias("o"), values.alias("v"))))
-    return F.array_join(F.transform(pairs, lambda p: p["v"]), sep)
-
-
 def union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for frame in frames[1:]:

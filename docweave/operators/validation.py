@@ -15,9 +15,6 @@ from xml.parsers import expat
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-RESULT_SCHEMA = "DocumentID bigint, ok boolean, error string"
-
-
 class _Refused(Exception):
     pass
 
@@ -47,16 +44,16 @@ def check_xml(text: str | None) -> str | None:
     return None
 
 
-def _check_batches(batches):
-    for batch in batches:
-        ids = batch.column("DocumentID")
-        docs = batch.column("xml").to_pylist()
-        errors = [check_xml(d) for d in docs]
-        yield pa.RecordBatch.from_arrays(
-            [ids, pa.array([e is None for e in errors], pa.bool_()), pa.array(errors, pa.string())],
-            names=["DocumentID", "ok", "error"])
+def check_documents(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The columns ``keep`` of ``docs`` (``DocumentID`` unless given), with ``ok`` and ``error`` for its ``xml``."""
+    keep = keep or ["DocumentID"]
 
+    def run(batches):
+        for batch in batches:
+            errors = [check_xml(d) for d in batch.column("xml").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.array([e is None for e in errors], pa.bool_()), pa.array(errors, pa.string())],
+                names=[*keep, "ok", "error"])
 
-def check_documents(docs: DataFrame) -> DataFrame:
-    """``docs(DocumentID, xml)`` -> ``(DocumentID, ok, error)``, one row each."""
-    return docs.select("DocumentID", "xml").mapInArrow(_check_batches, RESULT_SCHEMA)
+    kinds = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep]
+    return docs.select(*keep, "xml").mapInArrow(run, ", ".join([*kinds, "ok boolean", "error string"]))

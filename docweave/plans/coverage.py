@@ -41,12 +41,6 @@ FROM location_products
 """
 
 
-def profiles_with_bad_lists(t) -> DataFrame:
-    """ProfileIDs of authorization rows holding an unreadable code list."""
-    bad = F.greatest(*[codes.code_list_is_bad(F.col(c)) for c in CODE_LIST_COLUMNS])
-    return t.auths.filter(bad).select("ProfileID").distinct()
-
-
 def bad_code_list_rows(t) -> DataFrame:
     """Every distinct unreadable token of every code-list column, with the
     authorization it sits on."""
@@ -98,7 +92,7 @@ def coverage_rows(t) -> DataFrame:
     """One row per authorization at a shown location, plus one placeholder
     row per shown location without any (see ``coverage_summary``)."""
     shown = common.shown_locations(t).select("ProfileID", "LocationID", "ShipDistNumber", "ShipName")
-    auths = (t.auths.drop("ProfileID")
+    auths = (t.location_auths.drop("ProfileID")
              .join(common.codes_by_id(t).select("AuthCodeID", "Category"), "AuthCodeID", "left"))
     j = shown.join(auths, "LocationID", "left")
     trade = F.col("TradeAreaCodes")
@@ -156,7 +150,7 @@ FROM k
 
 def balston_flags(t) -> DataFrame:
     shown = common.shown_locations(t).select("ProfileID", "LocationID")
-    flagged = (t.auths.select("LocationID", "AuthCodeID")
+    flagged = (t.location_auths.select("LocationID", "AuthCodeID")
                .join(common.codes_by_id(t).select("AuthCodeID", "Category"), "AuthCodeID", "inner")
                .select("LocationID", F.col("Category").isin(*BALSTON_CATEGORIES).alias("hit")))
     return (shown.join(flagged, "LocationID", "left").groupBy("ProfileID")
@@ -249,12 +243,8 @@ def coverage_location_parts(t) -> tuple[DataFrame, DataFrame]:
     return located, flags
 
 
-def render_coverage(located: DataFrame, flags: DataFrame, exclude: DataFrame | None = None) -> DataFrame:
-    """Per profile: the coverage section from its location fragments.
-    Profiles in ``exclude`` (a small frame of ProfileIDs) are left out
-    before their fragments are collected."""
-    if exclude is not None:
-        located = located.join(F.broadcast(exclude.select("ProfileID")), "ProfileID", "left_anti")
+def render_coverage(located: DataFrame, flags: DataFrame) -> DataFrame:
+    """Per profile: the coverage section from its location fragments."""
     per_profile = nest_fragments(located, ["ProfileID"], ["LocationID"], "frag", "locations")
     return (per_profile.join(flags, "ProfileID", "left").select(
         "ProfileID",

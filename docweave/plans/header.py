@@ -228,8 +228,7 @@ FROM agreement_profiles p LEFT JOIN agg a ON p.ProfileID = a.ProfileID
 
 
 def technology_column(teams, has_parent):
-    joined = F.array_join(F.array_sort(F.coalesce(teams, F.array().cast("array<string>"))), "; ")
-    return F.when(has_parent & (joined != F.lit("")), joined)
+    return F.when(has_parent & (F.size(teams) > 0), F.array_join(F.array_sort(teams), "; "))
 
 
 def technology_teams(spark: SparkSession, source: str) -> DataFrame:
@@ -467,12 +466,10 @@ def authorization_facts(t) -> DataFrame:
 
 
 def territory_by_zip(t) -> DataFrame:
-    """Per postal code of the territory master: its rows and region label.
-    Derived from a bounded master table, so it is broadcast with it."""
-    terr = t.small("territories")
-    return F.broadcast(terr.groupBy("ZipCode").agg(
+    """Per postal code of the territory master: its rows and region label."""
+    return t.territories.groupBy("ZipCode").agg(
         F.count(F.lit(1)).alias("territory_rows"),
-        F.min(fields.labelled_regions(F.col("INDRegion"), F.col("EMRegion"))).alias("ParentDistributorSalesRegion")))
+        F.min(fields.labelled_regions(F.col("INDRegion"), F.col("EMRegion"))).alias("ParentDistributorSalesRegion"))
 
 
 def contract_header_of(t) -> DataFrame:

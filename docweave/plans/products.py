@@ -50,7 +50,7 @@ FAMILY_ROUTING_SQL = f"SELECT AuthCodeId, Category, {_FAMILY_SQL.format(c='Categ
 def family_authorizations(t) -> DataFrame:
     """Authorization rows with a known code of some family."""
     c = common.codes_by_id(t).filter(F.col("family").isNotNull()).select("AuthCodeID", "Category", "family")
-    return t.auths.join(c, "AuthCodeID", "inner")
+    return t.location_auths.join(c, "AuthCodeID", "inner")
 
 
 def signatures_of(t) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.functions import fields
+from docweave.session import new_work_dir
 from docweave.sources.tables import tables
 
 NEW = "new"
@@ -104,10 +105,13 @@ def run_report_of(work: DataFrame, documents: DataFrame) -> DataFrame:
                       (F.col("pending_keys") == F.col("built_keys")).alias("success"))
 
 
-def run_report(spark: SparkSession, source: str) -> DataFrame:
-    """One-row summary of a run against the document store."""
+def run_report(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
+    """One-row summary of a run against the document store.  The names of
+    missing documents are written beside it as the table ``missing``."""
     t = tables(spark, source)
-    return run_report_of(pending_work_of(t.queue), t.archive)
+    folder, work = folder or new_work_dir(spark, "run-report"), pending_work_of(t.queue)
+    write_snapshot(missing_documents_of(work, t.archive), f"{folder}/missing")
+    return run_report_of(work, t.archive)
 
 
 RUN_REPORT_SQL = f"""
@@ -122,7 +126,7 @@ SELECT pending_keys, built_keys, pending_keys - built_keys AS missing_keys, pend
 
 def built_profiles(documents: DataFrame) -> DataFrame:
     """Profile keys that have a written document (any group), from file names."""
-    return (documents.select(fields.name_key(F.col("file_name")).alias("ProfileID"))
+    return (documents.select(fields.built_key(F.col("file_name")).alias("ProfileID"))
             .filter(F.col("ProfileID").isNotNull()).distinct())
 
 
@@ -136,16 +140,17 @@ def mark_built_status_of(queue: DataFrame, documents: DataFrame) -> DataFrame:
                     change.alias("changed"))
 
 
-def mark_built_status(spark: SparkSession, source: str) -> DataFrame:
+def mark_built_status(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
     """New queue snapshot: pending entries of profiles with a written
-    document become 'XML Format Completed'."""
+    document become 'XML Format Completed'.  Written as the table ``queue``."""
     t = tables(spark, source)
-    return mark_built_status_of(t.queue, t.archive)
+    folder = folder or new_work_dir(spark, "built-status")
+    return spark.read.parquet(write_snapshot(mark_built_status_of(t.queue, t.archive), f"{folder}/queue"))
 
 
 MARK_BUILT_STATUS_SQL = """
-WITH built AS (SELECT DISTINCT TRY_CAST(regexp_extract(file_name, '^(.+)_([0-9]+)\\.xml$', 2, 's') AS BIGINT) AS ProfileID
-               FROM document_archive WHERE regexp_matches(file_name, '^(.+)_([0-9]+)\\.xml$', 's'))
+WITH built AS (SELECT DISTINCT TRY_CAST(regexp_extract(file_name, '_([0-9]+)\\.xml\\z', 1) AS BIGINT) AS ProfileID
+               FROM document_archive WHERE regexp_matches(file_name, '_([0-9]+)\\.xml\\z'))
 SELECT QueueID, ProfileID, BusinessGroup,
   CASE WHEN ProfileID IN (SELECT ProfileID FROM built) AND lower(rtrim(Status)) = 'new'
        THEN 'XML Format Completed' ELSE Status END AS Status,

@@ -93,6 +93,12 @@ class AgreementTables:
             self._small_ok[name] = bound > 0 and df.limit(bound + 1).count() <= bound
         return F.broadcast(df) if self._small_ok[name] else df
 
+    def fresh(self) -> AgreementTables:
+        """The same tables with their files listed anew."""
+        return AgreementTables(self.spark, self.source, self._reader)
+
+    # Authorizations as the sections read them: by location, whatever profile they name.
+    location_auths = property(lambda self: self.auths)
     profiles = property(lambda self: self.table("agreement_profiles"))
     groups = property(lambda self: self.table("group_master"))
     locations = property(lambda self: self.table("profile_locations"))
@@ -106,16 +112,9 @@ class AgreementTables:
     archive = property(lambda self: self.table("document_archive"))
 
 
-_CACHE: dict[tuple[int, str], AgreementTables] = {}
-
-
 def tables(spark: SparkSession, source: str) -> AgreementTables:
-    """Shared ``AgreementTables`` for a session and source folder."""
-    key = (id(spark), source)
-    found = _CACHE.get(key)
-    if found is None or found.spark is not spark:
-        found = _CACHE[key] = AgreementTables(spark, source)
-    return found
+    """The source tables of a folder, as its files are now."""
+    return AgreementTables(spark, source)
 
 
 SOURCE_TABLES = ["agreement_profiles", "group_master", "profile_locations", "location_products",

@@ -3,7 +3,8 @@ a stream.
 
 State lives in the streaming aggregation (``max`` of an ordered struct per
 profile, kept in the checkpointed state store); each micro-batch emits the
-profiles it changed and appends them to the batch-keyed delta table.
+profiles it changed and merges them into the state that the batch before it
+wrote.
 Because the merge is a max, a late row with an older CreatedOn can never
 replace a newer one, replayed copies change nothing, and a restart from the
 checkpoint continues with the same result.
@@ -27,6 +28,7 @@ def order():
     return [F.col("CreatedOn").isNotNull(), F.col("CreatedOn"), F.col("InstanceID")]
 
 PAYLOAD = ["InstanceID", "CreatedOn", "RequestType", "AgreementReqSummary"]
+LATEST = ["InstanceID", "CreatedOn", "RequestType", "AgreementRequestSummary"]
 
 LATEST_SCHEMA = StructType([
     StructField("ProfileID", LongType()), StructField("InstanceID", LongType()),
@@ -42,9 +44,10 @@ def latest_updates(history_stream: DataFrame) -> DataFrame:
 
 def start_latest_requests(history_stream: DataFrame, checkpoint: str, state: str,
                           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start the stream; changed profiles of batch N go to ``state/batch_id=N``."""
+    """Start the stream; the latest requests after batch N are in ``state/batch_id=N``."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(batch, state, batch_id)
+        before = store.newest_batch(batch.sparkSession, state, LATEST_SCHEMA, before=batch_id)
+        store.write_batch(latest_per_key(before.unionByName(batch), ["ProfileID"], order(), LATEST), state, batch_id)
 
     writer = (latest_updates(history_stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
@@ -53,10 +56,8 @@ def start_latest_requests(history_stream: DataFrame, checkpoint: str, state: str
 
 
 def read_latest_requests(spark: SparkSession, state: str) -> DataFrame:
-    """Current latest request per profile from the delta table."""
-    deltas = store.read_batches(spark, state, LATEST_SCHEMA)
-    return latest_per_key(deltas, ["ProfileID"], order(),
-                          ["InstanceID", "CreatedOn", "RequestType", "AgreementRequestSummary"])
+    """Current latest request per profile: the state after the last batch."""
+    return store.newest_batch(spark, state, LATEST_SCHEMA)
 
 
 def history_stream_latest(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:

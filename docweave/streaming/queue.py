@@ -34,14 +34,12 @@ def start_queue_documents(queue_stream: DataFrame, t: AgreementTables, state: st
     def sink(batch: DataFrame, batch_id: int) -> None:
         new_keys = (workflow.pending_rows(batch).filter(F.col("BusinessGroup").isin(*workflow.BUILDERS))
                     .select("ProfileID", "BusinessGroup"))
-        carried = store.read_batches(spark, f"{state}/pending", KEYS)
-        last = carried.agg(F.max(store.BATCH_COLUMN).alias("__last"))
-        carried = (carried.join(last, F.col(store.BATCH_COLUMN) == F.col("__last"))
-                   .filter(F.col(store.BATCH_COLUMN) < batch_id).select("ProfileID", "BusinessGroup"))
+        # A replayed batch starts from what was pending before it, as the first time.
+        carried = store.newest_batch(spark, f"{state}/pending", KEYS, before=batch_id)
         keys = new_keys.unionByName(carried).distinct()
         store.write_batch(keys, f"{state}/keys", batch_id)
         keys = spark.read.parquet(store.batch_path(f"{state}/keys", batch_id))
-        cand = documents.document_candidates(documents.KeyedTables(t, keys=keys), keys)
+        cand = documents.document_candidates(documents.KeyedTables(t.fresh(), keys=keys), keys)
         store.write_batch(cand, f"{state}/candidates", batch_id)
         cand = spark.read.parquet(store.batch_path(f"{state}/candidates", batch_id))
         store.write_batch(cand.filter(F.size("reasons") == 0).drop("reasons"), f"{state}/documents", batch_id)

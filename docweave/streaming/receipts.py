@@ -2,9 +2,9 @@
 
 The streaming aggregation keeps each profile's latest receipt (greatest
 ReceivedAt, then ReceiptID) in the state store.  Every micro-batch appends
-the changed profiles to a batch-keyed delta table and writes a complete new
-queue snapshot for its batch id, computed from the queue and the merged
-deltas -- never over the snapshot being read.
+the changed profiles to the state of the batch before, writes that as its own
+state, and from it a complete new queue snapshot -- never over the one being
+read.
 """
 
 from __future__ import annotations
@@ -30,8 +30,9 @@ def start_receipt_status(receipt_stream: DataFrame, queue: DataFrame, checkpoint
     spark = receipt_stream.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(batch, state, batch_id)
-        latest = latest_receipts(store.read_batches(spark, state, RECEIPT_STATE).drop(store.BATCH_COLUMN))
+        before = store.newest_batch(spark, state, RECEIPT_STATE, before=batch_id)
+        store.write_batch(latest_receipts(before.unionByName(batch)), state, batch_id)
+        latest = spark.read.parquet(store.batch_path(state, batch_id))
         store.write_batch(apply_receipts(queue, latest), snapshots, batch_id)
 
     writer = (latest_receipts(receipt_stream).writeStream.outputMode("update")

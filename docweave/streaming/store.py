@@ -9,7 +9,10 @@ result does not depend on how rows were split into batches.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docweave.session import new_work_dir
@@ -38,6 +41,17 @@ def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFram
         raise
 
 
+def newest_batch(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The rows of the latest batch, of those before ``before`` if given.
+
+    Batches are told by their files, so one that wrote no rows counts too.
+    """
+    rows = read_batches(spark, root, schema)
+    ids = {int(x) for file in rows.inputFiles() for x in re.findall(rf"{BATCH_COLUMN}=(\d+)", file)}
+    last = max((i for i in ids if before is None or i < before), default=None)
+    return rows.filter(F.lit(False) if last is None else F.col(BATCH_COLUMN) == last).drop(BATCH_COLUMN)
+
+
 def stream_dirs(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, str]:
     """(checkpoint folder, state folder) of a stream under ``work_dir`` or a
     fresh folder under the shared checkpoint root."""
@@ -47,9 +61,10 @@ def stream_dirs(spark: SparkSession, name: str, work_dir: str | None) -> tuple[s
 
 def read_table_stream(spark: SparkSession, folder: str, table: str, schema: StructType,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table: ``<folder>/<table>.parquet``
-    itself, or files named ``<table>*.parquet`` dropped into ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream the Parquet files of one table: ``<folder>/<table>.parquet``, a
+    file or a folder of part files, and others named ``<table>*.parquet`` that
+    are added to ``folder``."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")

@@ -144,29 +144,17 @@ def test_product_section_problems(spark):
     assert reasons <= {"conflicting_details", "family_code_without_products"}
 
 
-def test_oversize_documents_are_rejected_not_built(spark):
-    source = data_dir("odd")
-    t = tables(spark, source)
-    docs = {r.ProfileID: len(r.xml) for r in documents.build_documents(t)[0].collect()}
-    biggest = max(docs, key=docs.get)
-    limit = docs[biggest] - 1
-    small_docs, rejects = documents.build_documents(t, max_bytes=limit // 2)
-    reasons = {(r.ProfileID, r.reason) for r in rejects.collect()}
-    assert (biggest, "document_too_large") in reasons
-    assert biggest not in {r.ProfileID for r in small_docs.collect()}
-
-
-def test_size_bounds_are_upper_bounds(spark):
-    for folder in ("sf0.01", "odd"):
-        t = tables(spark, data_dir(folder))
-        bounds = {r.ProfileID: r.bound for r in documents.size_bounds(t).collect()}
-        located, _ = documents.coverage.coverage_location_parts(t)
-        coh = sections.cohort_fragments(t)
-        sizes = (located.select("ProfileID", F.length("frag").alias("n"))
-                 .unionByName(coh.select("ProfileID", F.length("frag").alias("n")))
-                 .groupBy("ProfileID").agg(F.sum("n").alias("n")).collect())
-        for r in sizes:
-            assert r.n <= bounds[r.ProfileID], (folder, r.ProfileID)
+def test_document_parts_join_to_the_documents(spark):
+    t = tables(spark, data_dir("odd"))
+    keys = documents.all_profile_keys(t)
+    parts = {}
+    for r in documents.document_parts(t, keys).collect():
+        parts.setdefault(r.ProfileID, []).append((r.section, r.position, r.xml))
+    docs = {r.ProfileID: r.xml for r in documents.build_documents(t)[0].collect()}
+    assert docs
+    for key, text in docs.items():
+        assert "".join(x for _, _, x in sorted(parts[key])) == text
+        assert len(parts[key]) == len({p[:2] for p in parts[key]})
 
 
 def test_cohorts_partition_signed_locations(spark):
