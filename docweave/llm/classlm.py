@@ -38,8 +38,9 @@ ENDINGS = 256
 UNITS = 1 + FREQUENT_WORDS + ENDINGS
 CLASSES = 48
 MOST_SWEEPS = 12
-# Added to every count of a class transition.
-SMOOTHING = 0.1
+# How many transitions from each class are assumed beforehand, dealt out by how
+# frequent the classes are: rare classes then fall back on that.
+PRIOR = 50.0
 # The end of a text, which no word can equal.
 END = b"\n"
 REMEMBERED_WORDS = 400_000
@@ -217,7 +218,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     of = exchange_classes(bigrams)
     member = np.eye(CLASSES)[of]
     between = member.T @ bigrams @ member
-    follow = np.log10((between + SMOOTHING) / (between.sum(axis=1, keepdims=True) + SMOOTHING * CLASSES))
+    share = (between.sum(axis=0) + 1) / (between.sum() + CLASSES)
+    follow = np.log10((between + PRIOR * share) / (between.sum(axis=1, keepdims=True) + PRIOR))
     within = np.log10(between.sum(axis=0) + words_of_unit @ member + 1)
     base = float(np.log10(all_tokens + all_words + 1))
 

@@ -51,14 +51,16 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
         F.collect_set("line").alias("repeated"))
 
 
-def without_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
-    """``docs`` with repeated runs cut from ``text``, ``n_deleted`` lines each."""
-    repeated = repeated_lines(docs, run_lines).withColumnRenamed("doc_id", "_doc")
+def without_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, deleted: str | None = None) -> DataFrame:
+    """``docs`` with repeated runs cut from ``text``; ``deleted`` names a column for the number of lines cut."""
+    repeated = repeated_lines(docs, run_lines).withColumnRenamed("doc_id", "doc")
     # Split before the join: its output is then a column, not computed again for every line.
-    split = docs.withColumn("_lines", F.split("text", "\n")).drop("text")
-    joined = split.join(repeated, split["doc_id"] == repeated["_doc"], "left")
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "repeated")
-    text = F.when(F.col("repeated").isNull(), F.array_join("_lines", "\n")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.col("_lines")[i]), "\n"))
-    return joined.withColumn("text", text).withColumn(
-        "n_deleted", F.when(F.col("repeated").isNull(), 0).otherwise(F.size("repeated"))).select(*docs.columns, "n_deleted")
+    others = [c for c in docs.columns if c != "text"]
+    split = docs.select(F.struct(*others).alias("row"), F.split("text", "\n").alias("lines"))
+    joined = split.join(repeated, F.col("row.doc_id") == F.col("doc"), "left")
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "repeated")
+    text = F.when(F.col("repeated").isNull(), F.array_join("lines", "\n")).otherwise(
+        F.array_join(F.transform(kept, lambda i: F.col("lines")[i]), "\n"))
+    count = F.when(F.col("repeated").isNull(), 0).otherwise(F.size("repeated"))
+    return joined.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns],
+                         *([count.alias(deleted)] if deleted else []))

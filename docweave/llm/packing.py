@@ -4,7 +4,8 @@ Only the number of pieces of each length matters for packing, so the plan is
 made on that histogram, whatever the size of the corpus: for the longest
 length left, the gap it leaves is looked up among single lengths, pairs and
 triples that fill it exactly, as often as the counts allow.  What has no exact
-complement is placed best-fit.  Each piece then finds its sequence by its
+complement is completed best-fit: with the longest piece that fits, then with
+an exact complement of the rest where there is one.  Each piece then finds its sequence by its
 number among the pieces of its length.
 
 Null texts are empty documents of one end token.  Only documents longer than a
@@ -53,40 +54,37 @@ def complement(gap: int, left: np.ndarray, parts: int) -> tuple[int, ...] | None
     return None
 
 
+def filling(length: int, left: np.ndarray, capacity: int) -> tuple[int, ...]:
+    """A piece of ``length`` and those that share its sequence: an exact
+    complement, or else the longest piece that fits and what completes both."""
+    lengths, gap = [], capacity
+    best: int | None = length
+    while best is not None:
+        lengths.append(best)
+        left[best] -= 1
+        gap -= best
+        exact = complement(gap, left, 3)
+        if exact is not None:
+            break
+        fits = np.flatnonzero(left[:gap + 1] > 0)
+        best = int(fits[-1]) if len(fits) else None
+    np.add.at(left, lengths, 1)
+    return *lengths, *(exact or ())
+
+
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """Which lengths share a sequence, and how many sequences are filled so."""
     left = np.zeros(capacity + 1, np.int64)
     left[list(counts)] = list(counts.values())
-    plan, residual = [], {}
+    plan = []
     for length in range(capacity, 0, -1):
         while left[length]:
-            left[length] -= 1
-            rest = complement(capacity - length, left, 3)
-            left[length] += 1
-            if rest is None:
-                residual[length], left[length] = int(left[length]), 0
-                break
-            lengths = (length, *rest)
+            lengths = filling(length, left, capacity)
             times = min(int(left[x]) // lengths.count(x) for x in lengths)
             for x in lengths:
                 left[x] -= times
             plan.append((lengths, times))
-    open_by_gap: dict[int, list[tuple[tuple[int, ...], int]]] = defaultdict(list)
-    for length, count in residual.items():
-        while count:
-            gap = min((g for g, found in open_by_gap.items() if found and g >= length), default=None)
-            if gap is None:
-                each = min(capacity // length, count)
-                lengths, times = (length,) * each, count // each
-                count -= each * times
-            else:
-                lengths, free = open_by_gap[gap].pop()
-                times = min(free, count)
-                if free > times:
-                    open_by_gap[gap].append((lengths, free - times))
-                lengths, count = (*lengths, length), count - times
-            open_by_gap[capacity - sum(lengths)].append((lengths, times))
-    return plan + [x for found in open_by_gap.values() for x in found]
+    return plan
 
 
 def slots(plan: list[tuple[tuple[int, ...], int]]) -> pd.DataFrame:

@@ -47,7 +47,7 @@ def preference_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def repeated_line_runs(spark: SparkSession, source: str) -> DataFrame:
     """Every document without the runs of lines that an earlier place has."""
-    return lines.without_repeated_lines(read_documents(spark, source))
+    return lines.without_repeated_lines(read_documents(spark, source), deleted="n_deleted")
 
 
 def class_model_scores(spark: SparkSession, source: str) -> DataFrame:

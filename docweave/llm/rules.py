@@ -49,13 +49,16 @@ def transformed() -> list[Column]:
             F.log((F.col("word_chars") + 1) / (F.col("n_words") + 1)).alias("word_length")]
 
 
-@F.pandas_udf("precision array<double>, logdet double")
-def inverted(flat: pd.Series) -> pd.DataFrame:
-    """Inverse and log-determinant of covariance matrices given as flat arrays."""
+def inverted(flat: Column) -> Column:
+    """Inverse and log-determinant of a covariance matrix given as a flat array."""
     size = len(VECTOR)
-    matrices = np.stack(flat.to_numpy()).reshape(-1, size, size) + np.eye(size) * FLOOR ** 2
-    return pd.DataFrame({"precision": list(np.linalg.inv(matrices).reshape(-1, size * size)),
-                         "logdet": np.linalg.slogdet(matrices)[1]})
+
+    def invert(rows: pd.Series) -> pd.DataFrame:
+        matrices = np.stack(rows.to_numpy()).reshape(-1, size, size) + np.eye(size) * FLOOR ** 2
+        return pd.DataFrame({"precision": list(np.linalg.inv(matrices).reshape(-1, size * size)),
+                             "logdet": np.linalg.slogdet(matrices)[1]})
+
+    return F.pandas_udf(invert, "precision array<double>, logdet double")(flat)
 
 
 def with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -69,7 +72,7 @@ def estimates_of(rows: DataFrame, factor: Column) -> DataFrame:
     """Centre and inverse covariance of every group, the covariance times ``factor``."""
     cells = [F.covar_pop(a, b) * factor for a in VECTOR for b in VECTOR]
     found = rows.groupBy("pool").agg(F.array(*[F.avg(v) for v in VECTOR]).alias("centre"), F.array(*cells).alias("c"))
-    return found.select("pool", "centre", inverted("c").alias("i")).select("pool", "centre", "i.*")
+    return found.select("pool", "centre", inverted(F.col("c")).alias("i")).select("pool", "centre", "i.*")
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:

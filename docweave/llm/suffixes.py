@@ -17,7 +17,8 @@ its strings of ``ANCHOR_BYTES`` bytes.  Equal windows have equal anchors, so
    anchor; with the bytes before it they decide every window.
 3. the repeated stretches of each document are cut out.
 
-Null texts are empty.  Texts shorter than a passage stay as they are.
+Null texts are empty.  Texts shorter than a passage stay as they are, and so do
+documents without a ``doc_id``, which have no place in the order.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docweave.llm import merge
 from docweave.llm.common import saved
@@ -85,8 +87,9 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return place, strings[place], around
 
 
-def compressed(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``body`` (the compressed text: less to shuffle) and the columns ``keep``."""
+def compressed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_bytes``, ``body`` (the compressed text: less to shuffle) and ``others`` if ``docs`` has it."""
+    keep = [c for c in docs.columns if c == "others"]
 
     def run(batches):
         for batch in batches:
@@ -96,9 +99,9 @@ def compressed(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
                  pa.array([pa.compress(t, "zstd", asbytes=True) for t in texts], pa.binary()), *batch.columns[2:]],
                 names=["doc_id", "n_bytes", "body", *keep])
 
-    kinds = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep]
+    schema = T.StructType().add("doc_id", "long").add("n_bytes", "long").add("body", "binary")
     return docs.select("doc_id", "text", *keep).mapInArrow(
-        run, ", ".join(["doc_id long, n_bytes long, body binary", *kinds]))
+        run, T.StructType([*schema.fields, *[docs.schema[c] for c in keep]]))
 
 
 def expand(size: int, body: bytes) -> bytes:
@@ -137,7 +140,7 @@ def all_anchors(docs: DataFrame) -> DataFrame:
                  pa.array(stop.astype(np.int32)), pa.array(place.astype(np.int32)), pa.array(done)],
                 names=["string", "around", "doc_id", "start", "stop", "place", "done"])
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
         run, "string long, around long, doc_id long, start int, stop int, place int, done boolean")
 
 
@@ -256,16 +259,16 @@ def merged_repeats(runs: DataFrame) -> DataFrame:
     return runs.groupBy("bucket").applyInArrow(resolve, "doc_id long, start int, stop int")
 
 
-def repeated_stretches(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``doc_id``, ``n_bytes``, compressed ``body``, the columns ``keep`` and ``stretches``
-    (start and stop, overlapping, null if none) of every document."""
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """What ``compressed`` gives of every document, and ``stretches``: start and stop
+    of what to cut, overlapping, null if there is nothing."""
     found = saved(compared_anchors(docs), "anchors")
     places = found.where("open")
     buckets = max(1, math.ceil(places.count() / BUCKET_SUFFIXES))
     merged = merged_repeats(sorted_runs(compressed(docs), places, buckets))
     stretches = saved(found.where("not open").select("doc_id", "start", "stop").union(merged), "stretches")
     joined = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("stretches"))
-    return compressed(docs, keep).join(joined, "doc_id", "left")
+    return compressed(docs).join(joined, "doc_id", "left")
 
 
 def removed_mask(size: int, stretches: list[dict] | None) -> np.ndarray:
@@ -307,16 +310,18 @@ def whole_characters(text: np.ndarray, gone: np.ndarray) -> str:
 
 def cut_texts(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; a text that is one whole repeat becomes empty."""
-    keep = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
+    others = [F.col(c) for c in docs.columns if c not in ("doc_id", "text")]
+    held = docs.select("doc_id", "text", F.struct(*others or [F.lit(0).alias("none")]).alias("others"))
 
     def run(batches):
         for batch in batches:
             texts = []
             for size, body, stretches in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
                 texts.append(whole_characters(np.frombuffer(expand(size, body), np.uint8), removed_mask(size, stretches)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), *batch.columns[4:]],
-                                             names=["doc_id", "text", *keep])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), batch.column(4)],
+                                             names=["doc_id", "text", "others"])
 
-    kinds = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep]
-    return repeated_stretches(docs, keep).select("doc_id", "n_bytes", "body", "stretches", *keep).mapInArrow(
-        run, ", ".join(["doc_id long, text string", *kinds])).select(*docs.columns)
+    schema = T.StructType().add("doc_id", "long").add("text", "string")
+    cut = repeated_stretches(held).select("doc_id", "n_bytes", "body", "stretches", "others").mapInArrow(
+        run, T.StructType([*schema.fields, held.schema["others"]]))
+    return cut.select(*[F.col(c) if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in docs.columns])
