@@ -1,9 +1,11 @@
-"""Helpers the corpus operators share: written intermediates and row numbers."""
+"""Helpers the corpus operators share: written intermediates, row numbers and compressed texts."""
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docweave.session import new_work_dir
 
@@ -43,3 +45,25 @@ def numbered(df: DataFrame, order: list[str], name: str) -> DataFrame:
         "_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
     position = F.col("_start") + F.col("_at").bitwiseAND((1 << ROW_BITS) - 1)
     return rows.join(F.broadcast(starts), "_part").withColumn(name, position).drop("_part", "_start", "_at")
+
+
+def compressed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_bytes``, ``body`` (the compressed text: less to shuffle) and ``others`` if ``docs`` has it."""
+    keep = [c for c in docs.columns if c == "others"]
+
+    def run(batches):
+        for batch in batches:
+            texts = [x.as_buffer() if x.is_valid else pa.py_buffer(b"") for x in batch.column(1).cast(pa.binary())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([t.size for t in texts], pa.int64()),
+                 pa.array([pa.compress(t, "zstd", asbytes=True) for t in texts], pa.binary()), *batch.columns[2:]],
+                names=["doc_id", "n_bytes", "body", *keep])
+
+    schema = T.StructType().add("doc_id", "long").add("n_bytes", "long").add("body", "binary")
+    return docs.select("doc_id", "text", *keep).mapInArrow(
+        run, T.StructType([*schema.fields, *[docs.schema[c] for c in keep]]))
+
+
+def expand(size: int, body: bytes) -> bytes:
+    """The bytes of a compressed text."""
+    return pa.decompress(body, size, "zstd", asbytes=True) if size else b""

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docweave.llm.common import saved
+from docweave.llm.common import compressed, expand, saved
 
 # Cells in each of a sketch's three parts, and texts sketched together.
 PART_CELLS = 8
@@ -166,7 +166,7 @@ def version_fingerprints(docs: DataFrame) -> DataFrame:
     """Compare every text with an edited version of itself and with the next document.
 
     Documents are range-partitioned by key and each task walks its sorted
-    share.  The last document of a share has its successor in the next one, so
+    share; texts travel compressed.  The last document of a share has its successor in the next one, so
     the two texts at each border are set aside and joined afterwards.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -181,7 +181,8 @@ def version_fingerprints(docs: DataFrame) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            texts, ids = batch.column(1).fill_null("").to_pylist(), batch.column(0)
+            ids = batch.column(0)
+            texts = [expand(n, body).decode("utf-8", "replace") for n, body in zip(*(c.to_pylist() for c in batch.columns[1:]))]
             if last is None:
                 yield border(ids.slice(0, 1), "first", texts[0])
             else:
@@ -194,7 +195,8 @@ def version_fingerprints(docs: DataFrame) -> DataFrame:
         if last is not None:
             yield border(last[0], "last", last[1])
 
-    spread = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    bodies = compressed(docs.select("doc_id", "text"))
+    spread = bodies.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     walked = saved(spread.mapInArrow(walk, FINGERPRINTS.format(kind) + ", part int, edge string, edge_text string"),
                    "fingerprints")
     first = walked.where("edge = 'first'").select("part", F.col("edge_text").alias("next_text"))

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docweave.llm import merge
-from docweave.llm.common import saved
+from docweave.llm.common import compressed, expand, saved
 
 PASSAGE_BYTES = 100
 ANCHOR_BYTES = 32
@@ -87,27 +87,6 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return place, strings[place], around
 
 
-def compressed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``body`` (the compressed text: less to shuffle) and ``others`` if ``docs`` has it."""
-    keep = [c for c in docs.columns if c == "others"]
-
-    def run(batches):
-        for batch in batches:
-            texts = [x.as_buffer() if x.is_valid else pa.py_buffer(b"") for x in batch.column(1).cast(pa.binary())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([t.size for t in texts], pa.int64()),
-                 pa.array([pa.compress(t, "zstd", asbytes=True) for t in texts], pa.binary()), *batch.columns[2:]],
-                names=["doc_id", "n_bytes", "body", *keep])
-
-    schema = T.StructType().add("doc_id", "long").add("n_bytes", "long").add("body", "binary")
-    return docs.select("doc_id", "text", *keep).mapInArrow(
-        run, T.StructType([*schema.fields, *[docs.schema[c] for c in keep]]))
-
-
-def expand(size: int, body: bytes) -> bytes:
-    return pa.decompress(body, size, "zstd", asbytes=True) if size else b""
-
-
 def all_anchors(docs: DataFrame) -> DataFrame:
     """Anchors of every text: ``string``, ``around``, ``doc_id``, the stretch ``start`` to
     ``stop`` around each and its ``place``.
