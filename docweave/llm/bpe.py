@@ -30,9 +30,11 @@ from pyspark.sql import functions as F
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 # Bytes of text cut and looked up at once; longer documents are taken alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 # Distinct fragments a task remembers, and the longest one worth remembering.
 MEMORY_ENTRIES = 400_000
+# The same where other Python workers take the ids on beside this one.
+SHARED_ENTRIES = 120_000
 MEMORY_LENGTH = 48
 WHITE = b" \t\n\r\x0b\x0c"
 # The word splitting of the byte-level vocabularies.
@@ -72,28 +74,41 @@ def certain_cuts(tokens: list[bytes]) -> np.ndarray:
     return ~inside & (white[None, :] | (after[:, None] & before[None, :]))
 
 
+@functools.lru_cache(maxsize=1)
+def token_texts(vocabulary: str) -> dict[int, bytes]:
+    """The bytes that each id stands for; all that decoding needs."""
+    spec, letters = json.loads(vocabulary), byte_letters()
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    plain = {i: bytes(letters[c] for c in t) for t, i in spec["model"]["vocab"].items() if t not in special}
+    return plain | {i: t.encode() for t, i in special.items()}
+
+
+def decode(ids: list[int], tokens: dict[int, bytes]) -> str:
+    """The text of ``ids``; special tokens are kept, broken characters become U+FFFD."""
+    return b"".join(map(tokens.__getitem__, ids)).decode("utf-8", "replace")
+
+
 class FragmentCoder:
-    """Encodes and decodes with a byte-level vocabulary, fragment by fragment."""
+    """Encodes with a byte-level vocabulary, fragment by fragment."""
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, entries: int = MEMORY_ENTRIES):
         from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        spec, letters = json.loads(vocabulary), byte_letters()
+        spec, tokens = json.loads(vocabulary), token_texts(vocabulary)
         self.special = {t["content"].encode(): t["id"] for t in spec["added_tokens"]}
-        plain = {i: bytes(letters[c] for c in t) for t, i in spec["model"]["vocab"].items()
-                 if t.encode() not in self.special}
+        plain = {i: t for i, t in tokens.items() if t not in self.special}
         self.cuts = certain_cuts(list(plain.values()))
-        self.token_bytes = plain | {i: t for t, i in self.special.items()}
         self.known: dict[bytes, bytes] = {}
+        self.entries = entries
         # Where ids rise in the order of the merges, they serve as merge ranks.
         merged = [spec["model"]["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)]
                   for m in spec["model"]["merges"]]
         self.ranked = merged == sorted(merged) and Encoding(
             "ranks", pat_str=WORD_PATTERN, mergeable_ranks={t: i for i, t in plain.items()}, special_tokens={})
-        self.lengths = np.zeros(max(self.token_bytes) + 1, np.int64)
-        self.lengths[list(self.token_bytes)] = [len(t) for t in self.token_bytes.values()]
+        self.lengths = np.zeros(max(tokens) + 1, np.int64)
+        self.lengths[list(tokens)] = [len(t) for t in tokens.values()]
 
     def learn(self, fragments: list[bytes]) -> dict[bytes, bytes]:
         """Encode fragments: the ids of each as little-endian 32-bit numbers.
@@ -113,7 +128,7 @@ class FragmentCoder:
         for fragment, encoded in zip(rest, self.tokenizer.encode_batch([f.decode() for f in rest],
                                                                        add_special_tokens=False)):
             out[fragment] = np.array(encoded.ids, "<u4").tobytes()
-        if len(self.known) + len(out) > MEMORY_ENTRIES:
+        if len(self.known) + len(out) > self.entries:
             self.known.clear()
         self.known.update((f, ids) for f, ids in out.items() if len(f) <= MEMORY_LENGTH)
         return out
@@ -147,15 +162,11 @@ class FragmentCoder:
         np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) // 4, out=counts[1:])
         return ids, counts[np.searchsorted(at, offsets)]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``; special tokens are kept, broken characters become U+FFFD."""
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
-
 
 @functools.lru_cache(maxsize=1)
-def shared_coder(vocabulary: str) -> FragmentCoder:
+def shared_coder(vocabulary: str, entries: int = MEMORY_ENTRIES) -> FragmentCoder:
     """One coder per worker process, so later tasks start with a filled memory."""
-    return FragmentCoder(vocabulary)
+    return FragmentCoder(vocabulary, entries)
 
 
 def text_slices(column: pa.Array) -> Iterator[tuple[int, int, bytes, np.ndarray]]:
@@ -178,7 +189,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
     """``key`` and ``ids`` (array of int): the token ids of every whole text."""
 
     def run(batches):
-        coder = shared_coder(vocabulary)
+        coder = shared_coder(vocabulary, SHARED_ENTRIES)
         for batch in batches:
             for first, last, data, offsets in text_slices(batch.column(1)):
                 ids, ends = coder.encode(data, offsets)
@@ -195,11 +206,11 @@ def decode_ids(encoded: DataFrame, vocabulary: str, key: str = "doc_id") -> Data
     """``key``, ``ids`` and ``text``: the text that every array of ids stands for."""
 
     def run(batches):
-        coder = shared_coder(vocabulary)
+        tokens = token_texts(vocabulary)
         for batch in batches:
             ends = batch.column(1).offsets.to_pylist()
             ids = batch.column(1).values
-            texts = [coder.decode(ids.slice(a, b - a).to_numpy().tolist()) for a, b in zip(ends, ends[1:])]
+            texts = [decode(ids.slice(a, b - a).to_numpy().tolist(), tokens) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[key, "ids", "text"])
 
     kind = encoded.schema[key].dataType.simpleString()
