@@ -18,7 +18,7 @@ representative's terms are printed once for the whole cohort.  The plan:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docweave.functions import fields
@@ -188,6 +188,11 @@ def code_divisions(t) -> DataFrame:
             .distinct())
 
 
+def prints_in_addendum(division: Column) -> Column:
+    """Whether Addendum II lists products of a division."""
+    return division.isNotNull() & (F.lower(F.rtrim(division)) != EXCLUDED_DIVISION)
+
+
 def detail_rows(t) -> DataFrame:
     """Detail rows of every family at once, one row per distinct printed detail.
 
@@ -211,22 +216,28 @@ def _detail_rows(t) -> DataFrame:
     rows = (family_authorizations(t).join(c, ["ProfileID", "LocationID", "family"], "inner")
             .join(code_divisions(t), "AuthCodeID", "inner"))
     fam, div = F.col("family"), F.col("ProdDivPrint")
-    general, stan, bald = fam == "General", fam == "Stanadyne", fam == "Baldwin"
-    rows = rows.filter(~general | (div.isNotNull() & (F.lower(F.rtrim(div)) != EXCLUDED_DIVISION)))
+    general, stan = fam == "General", fam == "Stanadyne"
+    rows = rows.filter(~general | prints_in_addendum(div))
     cat = F.col("Category")
     return rows.select(
         "ProfileID", "family", "representative", "CustomerNumber", "cohort_rank", "AuthCodeID",
         F.when(general, fields.dash_if_null(div)).when(stan, fields.clean_term(div)).otherwise(div)
         .alias("Division"),
         F.when(general, fields.dash_if_null(cat)).when(stan, fields.clean_term(cat)).otherwise(cat)
-        .alias("ProductAuthorizations"),
+        .alias("ProductAuthorizations"), *printed_terms()).distinct()
+
+
+def printed_terms() -> list[Column]:
+    """The terms of an authorization row as the section of its ``family`` prints them."""
+    general, stan, bald = (F.col("family") == f for f in FAMILIES)
+    return [
         F.when(general, fields.dash_if_null(fields.path_segment(F.col("Classfication")))).alias("Classification"),
         F.when(general, fields.dash_if_null(F.col("DiscountLevel")))
         .when(stan, fields.clean_term(F.col("Pricing"))).otherwise(F.col("Pricing")).alias("Pricing"),
         F.when(stan, fields.clean_term(F.col("PromotionalAccess"))).when(bald, F.col("PromotionalAccess"))
         .alias("PromotionalAccess"),
         F.when(bald, fields.flag_label(F.col("GroupRebate"))).alias("GroupRebate"),
-        F.when(bald, F.col("MonthlyRebate")).alias("MonthlyRebate")).distinct()
+        F.when(bald, F.col("MonthlyRebate")).alias("MonthlyRebate")]
 
 
 def general_details_of(t) -> DataFrame:
@@ -335,3 +346,61 @@ FROM (SELECT DISTINCT ProfileID, representative, CustomerNumber, AuthCodeID, Pro
         CASE WHEN GroupRebate = 1 THEN 'Yes - See Group Program Detail' ELSE '-' END AS GroupRebate, MonthlyRebate
       FROM rep WHERE family = 'Baldwin')
 """
+
+
+def cohort_term_mismatches_of(t) -> DataFrame:
+    """Members of a cohort whose terms for a code differ from the representative's.
+
+    Divisions and category belong to the code, so two locations print the same
+    details exactly when their sets of printed terms are equal; codes that print
+    nothing are left out first.  Each location is compared with its representative
+    only, never with the other members.
+    """
+    signatures = signatures_of(t)
+    cohort = ["ProfileID", "family", "signature"]
+    heads = signatures.groupBy(*cohort).agg(F.min("LocationID").alias("representative"),
+                                            F.count("*").alias("members")).where("members > 1").drop("members")
+    members = signatures.select(*cohort, "LocationID").join(heads, cohort).drop("signature")
+    printed = code_divisions(t).groupBy("AuthCodeID").agg(
+        F.coalesce(F.bool_or(prints_in_addendum(F.col("ProdDivPrint"))), F.lit(False)).alias("in_addendum"))
+    rows = (family_authorizations(t).withColumnRenamed("ProfileID", "holder").join(printed, "AuthCodeID")
+            .where((F.col("family") != "General") | F.col("in_addendum")))
+    # Only rows that name the location's own profile are printed.
+    own = F.when(F.col("holder") == F.col("ProfileID"), F.struct(*printed_terms()))
+    terms = (members.join(rows, ["LocationID", "family"])
+             .groupBy("ProfileID", "family", "representative", "LocationID", "AuthCodeID")
+             .agg(F.array_sort(F.collect_set(own)).alias("terms")))
+    first = terms.where("LocationID = representative").select(
+        "representative", "family", "AuthCodeID", F.col("terms").alias("expected"))
+    return (terms.where("LocationID <> representative").join(first, ["representative", "family", "AuthCodeID"])
+            .where("terms <> expected")
+            .select("ProfileID", "family", "representative", "LocationID", "AuthCodeID"))
+
+
+def cohort_term_mismatches(spark: SparkSession, source: str) -> DataFrame:
+    """Locations whose document states wrong terms, as it prints their representative's."""
+    return cohort_term_mismatches_of(tables(spark, source))
+
+
+COHORT_TERM_MISMATCHES_SQL = f"""
+WITH {_COHORTS_SQL},
+member AS (SELECT s.ProfileID, s.family, c.representative, s.LocationID
+           FROM sig s JOIN coh c ON s.ProfileID = c.ProfileID AND s.family = c.family AND s.signature = c.signature),
+held AS (SELECT DISTINCT m.*, lp.AuthCodeID FROM member m JOIN location_products lp ON lp.LocationID = m.LocationID
+         JOIN fam f ON f.AuthCodeId = lp.AuthCodeID AND f.family = m.family),
+detail AS (SELECT DISTINCT m.LocationID, m.family, lp.AuthCodeID, CASE m.family
+             WHEN 'General' THEN CAST([ProdDivPrint, coalesce({_SEGMENT_SQL}, '-'), coalesce(DiscountLevel, '-')] AS VARCHAR[])
+             WHEN 'Stanadyne' THEN [{_clean_sql('ProdDivPrint')}, {_clean_sql('Pricing')}, {_clean_sql('PromotionalAccess')}]
+             ELSE [ProdDivPrint, Pricing, PromotionalAccess, CAST(coalesce(GroupRebate = 1, false) AS VARCHAR), MonthlyRebate]
+             END AS printed
+           FROM member m JOIN location_products lp ON lp.LocationID = m.LocationID AND lp.ProfileID = m.ProfileID
+           JOIN fam f ON f.AuthCodeId = lp.AuthCodeID AND f.family = m.family
+           JOIN product_codes p ON p.ProdAuthID = lp.AuthCodeID
+           WHERE m.family <> 'General' OR (ProdDivPrint IS NOT NULL AND lower(rtrim(ProdDivPrint)) <> '{EXCLUDED_DIVISION}')),
+printed AS (SELECT LocationID, family, AuthCodeID, list(printed ORDER BY CAST(printed AS VARCHAR)) AS details
+            FROM detail GROUP BY LocationID, family, AuthCodeID)
+SELECT h.ProfileID, h.family, h.representative, h.LocationID, h.AuthCodeID FROM held h
+LEFT JOIN printed a ON a.LocationID = h.LocationID AND a.family = h.family AND a.AuthCodeID = h.AuthCodeID
+LEFT JOIN printed b ON b.LocationID = h.representative AND b.family = h.family AND b.AuthCodeID = h.AuthCodeID
+WHERE h.LocationID <> h.representative AND CAST(a.details AS VARCHAR) IS DISTINCT FROM CAST(b.details AS VARCHAR)
+"""

@@ -27,7 +27,8 @@ CASES = [
     (archive, "archive_latest_documents"), (archive, "scan_document_names"),
     (archive, "document_version_changes"), (archive, "export_document_files"),
     (quality, "duplicate_authorizations"), (quality, "source_quality_report"), (quality, "unknown_code_usage"),
-    (quality, "territory_conflicts"), (quality, "coverage_by_code"),
+    (quality, "territory_conflicts"), (quality, "coverage_by_code"), (quality, "exclusive_area_conflicts"),
+    (products, "cohort_term_mismatches"),
     (records, "profile_records_roundtrip"),
 ]
 
