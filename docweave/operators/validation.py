@@ -15,12 +15,16 @@ from xml.parsers import expat
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+
 class _Refused(Exception):
     pass
 
 
-def check_xml(text: str | None) -> str | None:
-    """None when ``text`` is a well-formed, safe XML document, else the reason."""
+def check_xml(text: str | None, **handlers) -> str | None:
+    """None when ``text`` is a well-formed, safe XML document, else the reason.
+
+    ``handlers`` are called while it is parsed, under the parser's names for them.
+    """
     if text is None:
         return "no document"
     parser = expat.ParserCreate(encoding="utf-8")
@@ -33,6 +37,8 @@ def check_xml(text: str | None) -> str | None:
 
     parser.StartDoctypeDeclHandler = refuse_doctype
     parser.EntityDeclHandler = refuse_entity
+    for name, handler in handlers.items():
+        setattr(parser, name, handler)
     try:
         parser.Parse(text.encode("utf-8", "surrogatepass"), True)
     except _Refused as exc:
