@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from conftest import data_dir
 from docweave import schemas
+from docweave.sources.documents import load_document_folder
 from docweave.sources import tables as sources
 
 
@@ -28,3 +29,23 @@ def test_load_agreement_sources_counts_every_table(spark):
     rows = {r.table: r.rows for r in sources.load_agreement_sources(spark, data_dir("sf0.001")).collect()}
     assert set(rows) == set(sources.SOURCE_TABLES)
     assert all(n >= 0 for n in rows.values()) and rows["agreement_profiles"] > 0
+
+
+def test_folder_loads_every_file_as_it_is(spark, tmp_path):
+    # Made-up documents, one of them deliberately broken.
+    texts = {"PFG_1.xml": "<?xml version='1.0'?>\r\n<a>\u00e9</a> \n", "_x_2.xml": "<a>\u0001", ".hidden": "", "A b%20_.xml": "<a/>",
+             "PFG_9.xml.gz": "<not-compressed/>"}
+    folder = tmp_path / "files"
+    folder.mkdir()
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode("utf-8"))
+    (folder / ("." + "0" * 32 + ".draft")).write_text("half a docu")
+    (folder / "inner").mkdir()
+    current = spark.createDataFrame([("PFG_1.xml", "PFG", 1, "old", 3), ("PFG_7.xml", "PFG", 7, "kept", 4)],
+                                    "file_name string, BusinessGroup string, ProfileID bigint, xml string, bytes bigint")
+    loaded = load_document_folder(spark, str(folder), str(tmp_path / "table"), current)
+    got = {r.file_name: (r.BusinessGroup, r.ProfileID, r.xml, r.bytes) for r in loaded.collect()}
+    keys = {"PFG_1.xml": ("PFG", 1), "_x_2.xml": ("_x", 2)}
+    assert got == {n: (*keys.get(n, (None, None)), t, len(t.encode("utf-8"))) for n, t in texts.items()}
+    table = {r.file_name: r.xml for r in spark.read.parquet(str(tmp_path / "table")).collect()}
+    assert table == {**texts, "PFG_7.xml": "kept"}
