@@ -14,7 +14,8 @@ its strings of ``ANCHOR_BYTES`` bytes.  Equal windows have equal anchors, so
    Their suffixes are sorted where they are, exchanged as front-coded runs and
    merged by loser trees that never compare a known prefix again.  The order
    and the lengths of shared prefixes tell how far two places agree after the
-   anchor; with the bytes before it they decide every window.
+   anchor; with the bytes before it they decide every window.  Of a string that
+   is at more places than one task should merge, the windows are grouped by hash.
 3. the repeated stretches of each document are cut out.
 
 Null texts are empty.  Texts shorter than a passage stay as they are, and so do
@@ -28,6 +29,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,7 +44,7 @@ REACH = PASSAGE_BYTES - ANCHOR_BYTES
 # Bytes of text hashed at once; longer texts are hashed in overlapping parts.
 SLICE_BYTES = 1 << 20
 POSITION_BITS = 21
-# Suffixes that are merged together.
+# Suffixes that are merged together, and the most places of one string among them.
 BUCKET_SUFFIXES = 100_000
 MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -168,6 +170,12 @@ def compared_anchors(docs: DataFrame) -> DataFrame:
         run, "string long, doc_id long, start int, stop int, place int, open boolean")
 
 
+def with_places(bodies: DataFrame, places: DataFrame) -> DataFrame:
+    """Each document that has any of ``places``, with the list of them as ``found``."""
+    grouped = places.groupBy("doc_id").agg(F.collect_list(F.struct("string", "start", "stop", "place")).alias("found"))
+    return bodies.join(grouped, "doc_id").select("doc_id", "n_bytes", "body", "found")
+
+
 def sorted_runs(bodies: DataFrame, places: DataFrame, buckets: int) -> DataFrame:
     """Suffixes at open anchors as front-coded sorted runs, one for each batch and bucket."""
 
@@ -188,8 +196,7 @@ def sorted_runs(bodies: DataFrame, places: DataFrame, buckets: int) -> DataFrame
                          (before, pa.binary()), (doc, pa.int64()), (place, pa.int32())))],
                     names=["bucket", "run", "before", "doc_id", "place"])
 
-    grouped = places.groupBy("doc_id").agg(F.collect_list(F.struct("string", "start", "stop", "place")).alias("found"))
-    return bodies.join(grouped, "doc_id").select("doc_id", "n_bytes", "body", "found").mapInArrow(
+    return with_places(bodies, places).mapInArrow(
         run, "bucket int, run binary, before array<binary>, doc_id array<long>, place array<int>")
 
 
@@ -238,13 +245,43 @@ def merged_repeats(runs: DataFrame) -> DataFrame:
     return runs.groupBy("bucket").applyInArrow(resolve, "doc_id long, start int, stop int")
 
 
+def frequent_repeats(bodies: DataFrame, places: DataFrame) -> DataFrame:
+    """Repeated stretches around anchors whose string is too frequent for one task to merge.
+
+    Every window that holds such an anchor is sent on by its hash, and its
+    first place is found by a grouping that starts before the shuffle.
+    """
+
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for doc, size, body, found in zip(*(c.to_pylist() for c in batch.columns)):
+                text = expand(size, body)
+                starts = {i for x in found for i in range(x["start"], x["stop"] - PASSAGE_BYTES + 1)}
+                rows += [(xxhash.xxh3_64_intdigest(text[i:i + PASSAGE_BYTES]), doc, i) for i in starts]
+            if rows:
+                window, doc, start = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.array(window, np.uint64).view(np.int64)), pa.array(doc, pa.int64()),
+                     pa.array(start, pa.int32())], names=["window", "doc_id", "start"])
+
+    windows = saved(with_places(bodies, places).mapInArrow(run, "window long, doc_id long, start int"), "windows")
+    place = F.struct("doc_id", "start")
+    first = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return windows.join(first, "window").where(place > F.col("first")).select(
+        "doc_id", "start", (F.col("start") + PASSAGE_BYTES).alias("stop"))
+
+
 def repeated_stretches(docs: DataFrame) -> DataFrame:
     """What ``compressed`` gives of every document, and ``stretches``: start and stop
     of what to cut, overlapping, null if there is nothing."""
     found = saved(compared_anchors(docs), "anchors")
     places = found.where("open")
     buckets = max(1, math.ceil(places.count() / BUCKET_SUFFIXES))
-    merged = merged_repeats(sorted_runs(compressed(docs), places, buckets))
+    frequent = saved(places.groupBy("string").count().where(F.col("count") > BUCKET_SUFFIXES), "frequent")
+    merged = merged_repeats(sorted_runs(compressed(docs), places.join(frequent, "string", "left_anti"), buckets))
+    if not frequent.isEmpty():
+        merged = merged.union(frequent_repeats(compressed(docs), places.join(frequent, "string", "left_semi")))
     stretches = saved(found.where("not open").select("doc_id", "start", "stop").union(merged), "stretches")
     joined = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("stretches"))
     return compressed(docs).join(joined, "doc_id", "left")

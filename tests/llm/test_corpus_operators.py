@@ -60,6 +60,10 @@ def test_coding_equals_the_library_and_goes_back(spark):
     for i, text in enumerate(found):
         assert decoded[3 * i].ids == library.encode(text or "", add_special_tokens=False).ids
         assert decoded[3 * i].text == (text or "")
+    digests = by_id(bpe.round_trip_digests(documents(spark, found), vocabulary))
+    for i, row in decoded.items():
+        sums = [hashlib.sha256(x.encode()).hexdigest() for x in (",".join(map(str, row.ids)), row.text)]
+        assert [digests[i].n_tokens, digests[i].ids_sha256, digests[i].decoded_sha256] == [len(row.ids), *sums]
 
 
 def test_rules_count_and_judge(spark):
@@ -173,9 +177,10 @@ def passages_by_hand(found, size):
     return out
 
 
-@pytest.mark.parametrize("slice_bytes", [1 << 20, 700])
-def test_repeated_passages_go_to_the_byte(spark, monkeypatch, slice_bytes):
+@pytest.mark.parametrize("slice_bytes, together", [(1 << 20, 100_000), (700, 100_000), (1 << 20, 2)])
+def test_repeated_passages_go_to_the_byte(spark, monkeypatch, slice_bytes, together):
     monkeypatch.setattr(suffixes, "SLICE_BYTES", slice_bytes)
+    monkeypatch.setattr(suffixes, "BUCKET_SUFFIXES", together)
     found = [t if not t or len(t) < 50_000 else t[:9000] for t in texts()]
     got = by_id(suffixes.without_repeats(documents(spark, found)))
     assert [bytes(got[3 * i].kept) for i in range(len(found))] == passages_by_hand(found, 100)
