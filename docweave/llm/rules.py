@@ -38,6 +38,8 @@ FLOOR = 0.1
 CUT = 35.9
 MEDIAN_DISTANCE = 4.351
 MOST_STEPS = 10
+# Parts that the rows of every group are dealt into for joins.
+PARTS = 32
 VECTOR = ["symbols", "capitals", "marks", "repeats", "word_length"]
 
 
@@ -61,11 +63,16 @@ def inverted(flat: Column) -> Column:
     return F.pandas_udf(invert, "precision array<double>, logdet double")(flat)
 
 
+def join_group(rows: DataFrame, groups: DataFrame, key: str = "pool", how: str = "inner") -> DataFrame:
+    """Join a table of one row per group, repeated for each part, so that no task gets a whole large group."""
+    return rows.join(groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), [key, "part"], how)
+
+
 def with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     """Add ``distance``: the squared Mahalanobis distance to the row's group."""
     off = [F.col(v) - F.col("centre")[i] for i, v in enumerate(VECTOR)]
     terms = [F.col("precision")[i * len(VECTOR) + j] * a * b for i, a in enumerate(off) for j, b in enumerate(off)]
-    return rows.join(estimates, "pool").withColumn("distance", sum(terms[1:], terms[0]))
+    return join_group(rows, estimates).withColumn("distance", sum(terms[1:], terms[0]))
 
 
 def estimates_of(rows: DataFrame, factor: Column) -> DataFrame:
@@ -85,7 +92,7 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     for step in range(MOST_STEPS):
         placed = with_distance(rows, estimates)
         middle = placed.groupBy("pool").agg(F.percentile_approx("distance", 0.5).alias("middle"))
-        near = placed.join(middle, "pool").where("distance <= middle")
+        near = join_group(placed, middle).where("distance <= middle")
         after = saved(estimates_of(near, F.lit(1.0)), "spread")
         fall = estimates.select("pool", F.col("logdet").alias("before")).join(after, "pool").agg(
             F.max(F.col("before") - F.col("logdet"))).first()[0]
@@ -103,12 +110,13 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     """The counts of every document, ``base_failed``, its ``distance`` and whether it is ``kept``."""
     failed = ((F.col("n_words") < LEAST_WORDS)
               | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
+    part = F.pmod(F.xxhash64("doc_id", "n_chars", "word_chars"), F.lit(PARTS)).cast("int")
     counted = saved(text_statistics(docs, ["doc_id", "lang", "source"])
-                    .withColumn("base_failed", failed).select("*", *transformed()), "statistics")
+                    .withColumn("base_failed", failed).withColumn("part", part).select("*", *transformed()), "statistics")
     group = F.to_json(F.struct("lang", "source"))
     large = (counted.where("not base_failed").groupBy("lang", "source").count().where(F.col("count") >= LEAST_GROUP)
              .select(group.alias("group"), F.lit(True).alias("large")))
-    rows = (counted.withColumn("group", group).join(large, "group", "left")
+    rows = (join_group(counted.withColumn("group", group), large, "group", "left")
             .withColumn("pool", F.when(F.col("large"), F.col("group")).otherwise("")).drop("group", "large"))
     judged = rows.where("not base_failed")
     estimates = robust_estimates(judged).select("pool", "centre", "precision")
