@@ -8,8 +8,9 @@ digest gives it away, and taking that digest out of its other cells frees more.
 When peeling stops short, both texts are sketched again with twice the cells.
 
 The likeness of two texts is the share of their paragraphs that did not differ.
-A paragraph is a line, or a sentence where a line has several.  A paragraph
-that returns within a text counts as often as it occurs.  Null texts are empty;
+A paragraph is a line, or a sentence where a line has several; longer ones are
+cut every ``PIECE_CHARS`` characters, so that a text of one line has parts to
+compare too.  A paragraph that returns within a text counts as often as it occurs.  Null texts are empty;
 two empty texts are alike.
 """
 
@@ -30,6 +31,7 @@ from docweave.llm.common import compressed, expand, saved
 
 # Cells in each of a sketch's three parts, and texts sketched together.
 PART_CELLS = 8
+PIECE_CHARS = 40
 CHUNK_ROWS = 512
 CHUNK_CHARS = 4_000_000
 FINGERPRINTS = ("doc_id {0}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
@@ -41,9 +43,10 @@ def paragraph_digests(text: str) -> list[int]:
     seen: dict[str, int] = defaultdict(int)
     found = []
     for part in text.replace(". ", ".\n").split("\n"):
-        if part:
-            found.append(xxhash.xxh3_64_intdigest(part, seen[part]))
-            seen[part] += 1
+        for at in range(0, len(part), PIECE_CHARS):
+            piece = part[at:at + PIECE_CHARS]
+            found.append(xxhash.xxh3_64_intdigest(piece, seen[piece]))
+            seen[piece] += 1
     return found
 
 
