@@ -9,7 +9,8 @@ position.  All but the first (least ``doc_id``, then least line) are deleted;
 overlapping windows join to runs of any length.
 
 Exactly those lines go that lie in a window equal to an earlier one.  Blank
-lines stay.  Null and empty texts, and texts with fewer lines, stay as they are.
+lines stay.  Null and empty texts, texts with fewer lines and documents without
+a ``doc_id``, which have no place in the order, stay as they are.
 A text that is deleted whole becomes empty.  Only DataFrame functions are used.
 """
 
@@ -26,7 +27,7 @@ RUN_LINES = 3
 def line_windows(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
     """Every window of lines: ``doc_id``, ``lines`` (their numbers), ``hashes``, and the
     fingerprint's hash and line number as ``least`` and ``at``."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
+    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
     hashed = lines.where(F.col("words").rlike(WORD)).select("doc_id", "line", F.xxhash64("words").alias("hash"))
     order = Window.partitionBy("doc_id").orderBy("line")
     ahead = [F.struct(F.lead("hash", i).over(order).alias("hash"), F.lead("line", i).over(order).alias("line"))

@@ -14,7 +14,8 @@ a midpoint one flip from both, so they share a key.  Fingerprints under one
 key are then compared bit by bit, and no link is missed.
 
 Equal fingerprints are merged before the search.  Null texts and texts without
-words have fingerprint zero and are linked like any other.
+words have fingerprint zero and are linked like any other.  Rows that repeat a
+``doc_id`` are one document: they stay or go together.
 """
 
 from __future__ import annotations
