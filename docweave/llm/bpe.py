@@ -22,19 +22,17 @@ import functools
 import json
 import os
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 # Bytes of text cut and looked up at once; longer documents are taken alone.
 SLICE_BYTES = 1 << 20
 # Distinct fragments a task remembers, and the longest one worth remembering.
 MEMORY_ENTRIES = 400_000
-# The same where other Python workers take the ids on beside this one.
-SHARED_ENTRIES = 120_000
 MEMORY_LENGTH = 48
 WHITE = b" \t\n\r\x0b\x0c"
 # The word splitting of the byte-level vocabularies.
@@ -91,7 +89,7 @@ def decode(ids: list[int], tokens: dict[int, bytes]) -> str:
 class FragmentCoder:
     """Encodes with a byte-level vocabulary, fragment by fragment."""
 
-    def __init__(self, vocabulary: str, entries: int = MEMORY_ENTRIES):
+    def __init__(self, vocabulary: str):
         from tiktoken import Encoding
         from tokenizers import Tokenizer
 
@@ -101,7 +99,6 @@ class FragmentCoder:
         plain = {i: t for i, t in tokens.items() if t not in self.special}
         self.cuts = certain_cuts(list(plain.values()))
         self.known: dict[bytes, bytes] = {}
-        self.entries = entries
         # Where ids rise in the order of the merges, they serve as merge ranks.
         merged = [spec["model"]["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)]
                   for m in spec["model"]["merges"]]
@@ -128,7 +125,7 @@ class FragmentCoder:
         for fragment, encoded in zip(rest, self.tokenizer.encode_batch([f.decode() for f in rest],
                                                                        add_special_tokens=False)):
             out[fragment] = np.array(encoded.ids, "<u4").tobytes()
-        if len(self.known) + len(out) > self.entries:
+        if len(self.known) + len(out) > MEMORY_ENTRIES:
             self.known.clear()
         self.known.update((f, ids) for f, ids in out.items() if len(f) <= MEMORY_LENGTH)
         return out
@@ -164,9 +161,9 @@ class FragmentCoder:
 
 
 @functools.lru_cache(maxsize=1)
-def shared_coder(vocabulary: str, entries: int = MEMORY_ENTRIES) -> FragmentCoder:
+def shared_coder(vocabulary: str) -> FragmentCoder:
     """One coder per worker process, so later tasks start with a filled memory."""
-    return FragmentCoder(vocabulary, entries)
+    return FragmentCoder(vocabulary)
 
 
 def text_slices(column: pa.Array) -> Iterator[tuple[int, int, bytes, np.ndarray]]:
@@ -189,7 +186,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
     """``key`` and ``ids`` (array of int): the token ids of every whole text."""
 
     def run(batches):
-        coder = shared_coder(vocabulary, SHARED_ENTRIES)
+        coder = shared_coder(vocabulary)
         for batch in batches:
             for first, last, data, offsets in text_slices(batch.column(1)):
                 ids, ends = coder.encode(data, offsets)
@@ -218,9 +215,25 @@ def decode_ids(encoded: DataFrame, vocabulary: str, key: str = "doc_id") -> Data
 
 
 def round_trip_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Token counts and digests of encoding and decoding every document."""
-    decoded = decode_ids(encode_texts(docs, vocabulary), vocabulary)
-    return decoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+    """Token counts and digests of encoding and decoding every document.
+
+    One task encodes and decodes a text and keeps only the digests, so neither
+    ids nor decoded texts leave it.
+    """
+
+    def run(batches):
+        coder, tokens = shared_coder(vocabulary), token_texts(vocabulary)
+        for batch in batches:
+            for first, last, data, offsets in text_slices(batch.column(1)):
+                ids, ends = coder.encode(data, offsets)
+                rows = []
+                for a, b in zip(ends.tolist(), ends[1:].tolist()):
+                    own = ids[a:b].tolist()
+                    rows.append((b - a, sha256(",".join(map(str, own)).encode()).hexdigest(),
+                                 sha256(decode(own, tokens).encode()).hexdigest()))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), *map(pa.array, zip(*rows))],
+                                                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
