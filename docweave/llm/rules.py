@@ -11,8 +11,10 @@ thus cannot widen the estimate that judges it.  All documents take part, as
 sums and quantiles per group.
 
 Null and empty texts have no words and fail the plain rules.  Null languages
-and sources form groups like any value; groups of few documents are estimated
-together.  Repeated rows each get a row.
+and sources form groups like any value.  Every group is judged by its own
+estimate alone.  Groups with fewer than ``LEAST_GROUP`` documents that pass the
+plain rules have none: those documents are kept, without a distance.  Repeated
+rows each get a row.
 """
 
 from __future__ import annotations
@@ -27,8 +29,9 @@ from docweave.llm.statistics import text_statistics
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-# Groups under this size share one estimate.
-LEAST_GROUP = 200
+# From this size, half of a group has more documents than a vector has
+# statistics; a covariance needs that many.
+LEAST_GROUP = 12
 # Spread every statistic is granted: most clean texts have no symbols at all,
 # and a variance of nothing would make the first one an outlier.
 FLOOR = 0.1
@@ -107,15 +110,15 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
                     .withColumn("base_failed", failed).select("*", *transformed()), "statistics")
     group = F.to_json(F.struct("lang", "source"))
     large = (counted.where("not base_failed").groupBy("lang", "source").count().where(F.col("count") >= LEAST_GROUP)
-             .select(group.alias("group"), F.lit(True).alias("large")))
-    rows = (counted.withColumn("group", group).join(large, "group", "left")
-            .withColumn("pool", F.when(F.col("large"), F.col("group")).otherwise("")).drop("group", "large"))
-    judged = rows.where("not base_failed")
+             .select(group.alias("pool"), F.lit(True).alias("large")))
+    rows = counted.withColumn("pool", group).join(large, "pool", "left")
+    judged = rows.where("not base_failed and large")
     estimates = robust_estimates(judged).select("pool", "centre", "precision")
     passed = with_distance(judged, estimates).withColumn("kept", F.col("distance") <= CUT)
     out = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return passed.select(*out, "kept", "distance").unionByName(
-        rows.where("base_failed").select(*out, F.lit(False).alias("kept"), F.lit(None).cast("double").alias("distance")))
+        rows.where("base_failed or large is null").select(
+            *out, (~F.col("base_failed")).alias("kept"), F.lit(None).cast("double").alias("distance")))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:

@@ -84,6 +84,18 @@ def test_rules_count_and_judge(spark):
         assert not (row.base_failed and row.kept)
 
 
+def test_small_groups_are_judged_by_themselves(spark):
+    short = [prose(i, 120) for i in range(150)]
+    # Made-up texts with words as long as where no spaces are written.
+    long = ["".join(w + " " * (j % 8 == 7) for j, w in enumerate(prose(i, 960).split())) for i in range(200, 240)]
+    junk = [long[i].replace(" ", " %% ") for i in range(3)]
+    rows = [(i, text, kind, "s", len(text)) for i, (text, kind) in enumerate(
+        [*((t, "short") for t in short), *((t, "long") for t in long + junk), *((t, "few") for t in long[:5] + short[:5])])]
+    found = by_id(rules.quality_verdicts(spark.createDataFrame(rows, SCHEMA)))
+    assert {i for i in found if not found[i].kept} == {190, 191, 192}
+    assert {i for i in found if found[i].distance is None} == set(range(193, 203))
+
+
 def repeated_by_hand(found, run_lines):
     seen, out = set(), []
     for text in found:
