@@ -1,15 +1,17 @@
 """Removal of repeated runs of lines, found by winnowing line hashes.
 
-The lines of a text that are not blank form a sequence.  In every window of
-``RUN_LINES`` lines the one with the least hash is its fingerprint, so two equal
-runs of that length always share a fingerprint.  Only fingerprints found at two
+The lines of a text that are not blank form a sequence.  Its windows are all
+runs of ``RUN_LINES`` lines, and shorter runs of over ``LONG_WORDS`` words: a long
+passage counts however few lines it fills, while short common lines stay.  In
+every window the line with the least hash is its fingerprint, so two equal
+windows always share a fingerprint.  Only fingerprints found at two
 or more positions are followed up: each is extended by the lines before and
 after it to the windows that it stands for, and equal windows are told apart by
 position.  All but the first (least ``doc_id``, then least line) are deleted;
 overlapping windows join to runs of any length.
 
 Exactly those lines go that lie in a window equal to an earlier one.  Blank
-lines stay.  Null and empty texts, texts with fewer lines and documents without
+lines stay.  Null and empty texts, short texts with fewer lines and documents without
 a ``doc_id``, which have no place in the order, stay as they are.
 A text that is deleted whole becomes empty.  Only DataFrame functions are used.
 """
@@ -22,18 +24,24 @@ from pyspark.sql import functions as F
 from docweave.llm.common import WORD, saved
 
 RUN_LINES = 3
+LONG_WORDS = 50
 
 
 def line_windows(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
     """Every window of lines: ``doc_id``, ``lines`` (their numbers), ``hashes``, and the
     fingerprint's hash and line number as ``least`` and ``at``."""
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    hashed = lines.where(F.col("words").rlike(WORD)).select("doc_id", "line", F.xxhash64("words").alias("hash"))
+    hashed = lines.select("doc_id", "line", F.xxhash64("words").alias("hash"),
+                          F.regexp_count("words", F.lit(WORD)).alias("n_words")).where("n_words > 0")
     order = Window.partitionBy("doc_id").orderBy("line")
-    ahead = [F.struct(F.lead("hash", i).over(order).alias("hash"), F.lead("line", i).over(order).alias("line"))
-             if i else F.struct("hash", "line") for i in range(run_lines)]
-    window = hashed.select("doc_id", F.array(*ahead).alias("window")).where(
-        F.col("window")[run_lines - 1]["hash"].isNotNull())
+    ahead = [F.struct(*[(F.lead(c, i).over(order) if i else F.col(c)).alias(c) for c in ("hash", "line", "n_words")])
+             for i in range(run_lines)]
+    runs = hashed.select("doc_id", F.array(*ahead).alias("run"))
+    # Past the last line all is null, and so is the sum: no window.
+    words = [sum((F.col("run")[i]["n_words"] for i in range(size)), F.lit(0)) for size in range(1, run_lines + 1)]
+    found = [F.when(n > (LONG_WORDS if size < run_lines else 0), F.slice("run", 1, size))
+             for size, n in enumerate(words, 1)]
+    window = runs.select("doc_id", F.explode(F.array_compact(F.array(*found))).alias("window"))
     return window.select("doc_id", F.col("window.line").alias("lines"), F.col("window.hash").alias("hashes"),
                          F.array_min("window").alias("first")).select(
         "doc_id", "lines", "hashes", F.col("first.hash").alias("least"), F.col("first.line").alias("at"))

@@ -101,10 +101,11 @@ def repeated_by_hand(found, run_lines):
     for text in found:
         own = [(i, x) for i, x in enumerate((text or "").split("\n")) if WORD.search(x)]
         gone = set()
-        for j in range(len(own) - run_lines + 1):
-            window = tuple(x for _, x in own[j:j + run_lines])
-            gone |= {i for i, _ in own[j:j + run_lines]} if window in seen else set()
-            seen.add(window)
+        for j, size in ((j, size) for j in range(len(own)) for size in range(1, min(run_lines, len(own) - j) + 1)):
+            window = tuple(x for _, x in own[j:j + size])
+            if size == run_lines or len(WORD.findall(" ".join(window))) > 50:
+                gone |= {i for i, _ in own[j:j + size]} if window in seen else set()
+                seen.add(window)
         out.append(text and "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone))
     return out
 
@@ -115,6 +116,14 @@ def test_repeated_runs_of_lines_go(spark, run_lines):
     assert [got[3 * i].text for i in range(len(got))] == repeated_by_hand(texts(), run_lines)
 
 
+def test_long_passages_go_however_few_lines_they_fill(spark):
+    one, two, short = prose(40, 51), prose(41, 52, 2), prose(42, 50)
+    found = [one, two, short, one, two, short, f"New.\n{one}\n\nEnd.", f"{two}\nEnd.", f"New.\n{short}"]
+    got = by_id(lines.without_repeated_lines(documents(spark, found)))
+    assert [got[3 * i].text for i in range(9)] == [one, two, short, "", "", short, "New.\n\nEnd.", "End.", f"New.\n{short}"]
+    assert [got[3 * i].text for i in range(9)] == repeated_by_hand(found, 3)
+
+
 def simhash_by_hand(text):
     words = WORD.findall(ascii_lower(text or ""))
     shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
