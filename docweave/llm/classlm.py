@@ -5,11 +5,14 @@ class that raises the likelihood of the class bigrams most, until no move
 helps.  The probability of a word is that of its class after the previous
 word's class, times that of the word within its class; both are smoothed, so
 unseen words and transitions have some.  The most frequent words are clustered
-one by one; the others, seen or not, by their last letters.
+one by one.  Every other training word starts in the class of its last letters
+and then moves, in ``ROUNDS`` rounds, to the class whose neighbours are most like
+its own over all training documents.  Only words unseen in training keep the
+class of their last letters.
 
 Everything is counted over all training documents.  The counts of the
 ``KNOWN_WORDS`` most frequent words, a bounded table, travel to the tasks; the
-counts of all rarer words are joined, and none of those is frequent enough to
+counts and classes of all rarer words are joined, and none of those is frequent enough to
 unbalance the join.  Words are told apart by 64-bit hashes.
 
 A null text is empty: its only token is the end.  Without training documents
@@ -38,6 +41,7 @@ ENDINGS = 256
 UNITS = 1 + FREQUENT_WORDS + ENDINGS
 CLASSES = 48
 MOST_SWEEPS = 12
+ROUNDS = 2
 # How many transitions from each class are assumed beforehand, dealt out by how
 # frequent the classes are: rare classes then fall back on that.
 PRIOR = 50.0
@@ -45,6 +49,8 @@ PRIOR = 50.0
 END = b"\n"
 REMEMBERED_WORDS = 400_000
 CHUNK_ROWS = 500
+# Neighbours that a task holds before it counts them.
+HELD_PAIRS = 4_000_000
 
 
 def tokens(texts: list[str | None]) -> list[list[bytes]]:
@@ -85,8 +91,9 @@ def count_words(docs: DataFrame) -> DataFrame:
 class Lexicon:
     """Looks words up in the table of known words and remembers them."""
 
-    def __init__(self, known: np.ndarray, counts: np.ndarray, units: np.ndarray):
-        self.known, self.counts, self.units = known, counts, units
+    def __init__(self, known: np.ndarray, counts: np.ndarray, units: np.ndarray, of: np.ndarray | None = None):
+        """``of`` has the class of each unit, if ``units`` has classes."""
+        self.known, self.counts, self.units, self.of = known, counts, units, of
         self.forget()
 
     def forget(self) -> None:
@@ -103,6 +110,8 @@ class Lexicon:
             self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
             hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in new], np.uint64).view(np.int64)
             units, counts = np.array([ending(w) for w in new]), np.full(len(new), -1)
+            if self.of is not None:
+                units = self.of[units]
             if len(self.known):
                 at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
                 hit = self.known[at] == hashes
@@ -180,6 +189,67 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int =
     return of
 
 
+def neighbours(docs: DataFrame, lexicon: tuple[np.ndarray, ...], classes: DataFrame) -> DataFrame:
+    """How often each word has each class after it (``slot`` from 0) and before it (from ``CLASSES``).
+
+    ``classes`` has the words that the lexicon lacks.
+    """
+
+    def run(batches):
+        words, held = Lexicon(*lexicon), []
+
+        def counted():
+            code, n = np.unique(np.concatenate(held), return_counts=True)
+            held.clear()
+            side, rare, other = (code >> 25 & 1) * CLASSES, (code >> 24 & 1).astype(bool), code & (1 << 24) - 1
+            return pa.RecordBatch.from_arrays(
+                [pa.array(words.hash[code >> 26]), pa.array(np.where(rare, side, side + other)),
+                 pa.array(words.hash[np.where(rare, other, 0)], mask=~rare), pa.array(n)],
+                names=["word", "slot", "other", "n"])
+
+        for batch in batches:
+            for first in range(0, batch.num_rows, CHUNK_ROWS):
+                found = tokens(batch.column(0).slice(first, CHUNK_ROWS).to_pylist())
+                # Places hold until the lexicon forgets its words.
+                if held and (len(words.place) > REMEMBERED_WORDS or sum(map(len, held)) > HELD_PAIRS):
+                    yield counted()
+                place = words.look_up([END, *chain.from_iterable(found)])
+                seen = np.where(words.count[place] < 0, 1 << 24 | place, words.unit[place])
+                held += [place[:-1] << 26 | seen[1:], place[1:] << 26 | 1 << 25 | seen[:-1]]
+        if held:
+            yield counted()
+
+    found = saved(docs.select("text").mapInArrow(run, "word long, slot long, other long, n long"), "neighbours")
+    rare = found.where("other is not null").join(classes.select(F.col("word").alias("other"), "class"), "other")
+    return found.where("other is null").select("word", "slot", "n").unionByName(
+        rare.select("word", (F.col("slot") + F.col("class")).alias("slot"), "n")
+    ).groupBy("word", "slot").agg(F.sum("n").alias("n"))
+
+
+def nearest_class(between: np.ndarray):
+    """A function of words' slots, their counts and present classes that gives the classes most like them."""
+    table = np.hstack([between, between.T])
+    share = np.hstack([between.sum(axis=0), between.sum(axis=1)]) + 1
+    table += PRIOR * share / share.sum() * 2
+    size = between.sum(axis=1) + PRIOR, between.sum(axis=0) + PRIOR
+    total = np.repeat(np.stack(size, axis=1), CLASSES, axis=1)
+    weight = np.log(table / total).T
+
+    @F.pandas_udf("int")
+    def choose(slots: pd.Series, counts: pd.Series, present: pd.Series) -> pd.Series:
+        out = []
+        for slot, n, own in zip(slots, counts, present):
+            score = n @ weight[slot]
+            # Its own class without the word itself.
+            after = slot < CLASSES
+            alone = total[own, slot] - np.where(after, n[after].sum(), n[~after].sum())
+            score[own] = n @ np.log((table[own, slot] - n) / alone)
+            out.append(int(np.argmax(score)))
+        return pd.Series(out, dtype="int32")
+
+    return choose
+
+
 def known_words(counts: DataFrame, most: int = KNOWN_WORDS) -> pd.DataFrame:
     """The most frequent words: all with a count so high that no more than ``most`` have it."""
     sizes = counts.groupBy("n").count().orderBy(F.desc("n")).limit(most).toPandas()
@@ -188,7 +258,7 @@ def known_words(counts: DataFrame, most: int = KNOWN_WORDS) -> pd.DataFrame:
     return counts.where(F.lit(False) if least is None else F.col("n") >= least).toPandas()
 
 
-def score_texts(docs: DataFrame, training: Column) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, most_known: int = KNOWN_WORDS) -> DataFrame:
     """Score every document with a model of those for which ``training`` holds.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``,
@@ -198,29 +268,45 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     learnt = docs.where(training)
     counts = saved(count_words(learnt), "word-counts")
     all_tokens, all_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    known = known_words(counts).sort_values(["n", "word"], ascending=False, ignore_index=True)
+    known = known_words(counts, most_known).sort_values(["n", "word"], ascending=False, ignore_index=True)
     unit = known["ending"].to_numpy().copy()
     end = xxhash.xxh3_64_intdigest(END)
     end -= (end >> 63) << 64
     frequent = np.flatnonzero(known["word"] != end)[:FREQUENT_WORDS]
-    types = counts.groupBy("ending").count().toPandas()
-    words_of_unit = np.zeros(UNITS)
-    words_of_unit[types["ending"]] = types["count"]
-    own = [*frequent.tolist(), *np.flatnonzero(known["word"] == end).tolist()]
-    np.subtract.at(words_of_unit, unit[own], 1)
     unit[frequent] = np.arange(1, len(frequent) + 1)
     unit[known["word"] == end] = 0
-    np.add.at(words_of_unit, unit[own], 1)
     order = np.argsort(known["word"].to_numpy())
     lexicon = tuple(x[order] for x in (known["word"].to_numpy(), known["n"].to_numpy(), unit))
 
-    bigrams = unit_bigrams(learnt, lexicon)
-    of = exchange_classes(bigrams)
-    member = np.eye(CLASSES)[of]
-    between = member.T @ bigrams @ member
+    of = exchange_classes(unit_bigrams(learnt, lexicon))
+    least = int(known["n"].min()) if len(known) else 1 << 62
+    # Words clustered one by one stay in their classes.
+    single = docs.sparkSession.createDataFrame(
+        pd.DataFrame({"word": known["word"][unit <= FREQUENT_WORDS], "single": of[unit[unit <= FREQUENT_WORDS]]}),
+        "word long, single int")
+    start = F.array(*[F.lit(int(c)) for c in of])[F.col("ending")]
+    classes = saved(counts.join(F.broadcast(single), "word", "left").select(
+        "word", "n", F.col("single").isNotNull().alias("fixed"), F.coalesce("single", start).alias("class")), "classes")
+    for left in range(ROUNDS, -1, -1):
+        table = classes.where(F.col("n") >= least).select("word", "n", "class").toPandas().sort_values("word")
+        lexicon = (*(table[c].to_numpy() for c in ("word", "n", "class")), of)
+        rarer = classes.where(F.col("n") < least)
+        around = neighbours(learnt, lexicon, rarer).groupBy("word").agg(F.collect_list(F.struct("slot", "n")).alias("near"))
+        around = saved(around.join(classes.withColumnRenamed("n", "times"), "word"), "contexts")
+        pairs = around.select("class", F.inline("near")).where(F.col("slot") < CLASSES).groupBy("class", "slot").agg(
+            F.sum("n").alias("n")).toPandas()
+        between = np.zeros((CLASSES, CLASSES))
+        between[pairs["class"], pairs["slot"]] = pairs["n"]
+        if left:
+            nearest = nearest_class(between)(F.col("near.slot"), F.col("near.n"), F.col("class"))
+            classes = saved(around.where("not fixed").select("word", F.col("times").alias("n"), "fixed", nearest.alias("class"))
+                            .unionByName(classes.where("fixed")), "classes")
+    words_of_class = np.zeros(CLASSES)
+    types = classes.groupBy("class").count().toPandas()
+    words_of_class[types["class"]] = types["count"]
     share = (between.sum(axis=0) + 1) / (between.sum() + CLASSES)
     follow = np.log10((between + PRIOR * share) / (between.sum(axis=1, keepdims=True) + PRIOR))
-    within = np.log10(between.sum(axis=0) + words_of_unit @ member + 1)
+    within = np.log10(between.sum(axis=0) + words_of_class + 1)
     base = float(np.log10(all_tokens + all_words + 1))
 
     def run(batches):
@@ -231,37 +317,49 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                 found = tokens(batch.column(1).slice(first, CHUNK_ROWS).to_pylist())
                 sizes = np.array([len(x) for x in found])
                 place = words.look_up([END, *chain.from_iterable(found)])
-                kind = of[words.unit[place]]
+                kind = words.unit[place]
                 count = words.count[place[1:]]
                 starts = np.cumsum(sizes) - sizes
                 total = lambda x: np.add.reduceat(x.astype(float), starts)
                 known_part = total(np.log10(np.maximum(count, 0) + 1))
-                path = total(follow[kind[:-1], kind[1:]] - within[kind[1:]])
-                # Rarer words, each once for a document with its number there.
-                row = np.repeat(np.arange(len(sizes)), sizes)[count < 0]
-                rare, times = np.unique(np.stack([row, words.hash[place[1:][count < 0]]]), axis=1, return_counts=True)
+                # Pairs with a rarer word wait for its class.
+                rare = words.count[place] < 0
+                wait = rare[1:] | rare[:-1]
+                path = total(np.where(wait, 0, follow[kind[:-1], kind[1:]] - within[kind[1:]]))
+                row = np.repeat(np.arange(len(sizes)), sizes)[wait]
+                whole = np.arange(len(ids) + len(row)) < len(ids)
+                pad, none = np.zeros(len(ids), np.int64), np.zeros(len(row), np.int64)
+                pair = lambda x: np.concatenate([pad, x[wait]])
+                word = lambda at, is_rare: pa.array(pair(words.hash[at]), mask=~np.concatenate([pad > 0, is_rare[wait]]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.concat_arrays([ids, ids.take(pa.array(rare[0]))]),
-                     pa.array(np.concatenate([np.zeros(len(ids), np.int64), rare[1]]),
-                              mask=np.arange(len(ids) + len(times)) < len(ids)),
+                    [pa.concat_arrays([ids, ids.take(pa.array(row))]), pa.array(whole),
+                     word(place[:-1], rare[:-1]), pa.array(pair(kind[:-1])), word(place[1:], rare[1:]), pa.array(pair(kind[1:])),
                      *(pa.array(np.concatenate([a, b])) for a, b in (
-                         (sizes, times), (total(count > 0).astype(np.int64), np.zeros(len(times), np.int64)),
-                         (known_part, np.zeros(len(times))), (path, np.zeros(len(times)))))],
-                    names=["doc_id", "word", "n", "n_known", "known_part", "path"])
+                         (sizes, none), (total(count > 0).astype(np.int64), none),
+                         (known_part, none.astype(float)), (path, none.astype(float))))],
+                    names=["doc_id", "whole", "before", "before_class", "word", "class", "n", "n_known", "known_part", "path"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     parts = saved(docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, word long, n long, n_known long, known_part double, path double"), "text-parts")
-    least = int(known["n"].min()) if len(known) else 0
-    rarer = counts.where(F.col("n") < least) if least else counts
-    rare = parts.where("word is not null").select("doc_id", "word", "n").join(
-        rarer.select("word", F.col("n").alias("count")), "word")
-    rare = rare.groupBy("doc_id").agg(F.sum("n").alias("rare_known"),
-                                      F.sum(F.col("n") * F.log10(F.col("count") + 1)).alias("rare_part"))
-    whole = parts.where("word is null").join(rare, "doc_id", "left").na.fill(0, ["rare_known", "rare_part"])
+        run, f"doc_id {kind}, whole boolean, before long, before_class long, word long, class long, n long, n_known long, "
+             "known_part double, path double"), "text-parts")
+
+    def with_class(rows: DataFrame, word: str, own: str, n: str) -> DataFrame:
+        # Without the rows that name no word, which would all meet in one task.
+        named = rarer.select(F.col("word").alias(word), F.col("class").alias(own), F.col("n").alias(n))
+        return rows.where(F.col(word).isNotNull()).join(named, word, "left").unionByName(
+            rows.where(F.col(word).isNull()), allowMissingColumns=True)
+
+    waiting = parts.where("not whole").select("doc_id", "before", "before_class", "word", "class")
+    rare = with_class(with_class(waiting, "before", "a", "_"), "word", "b", "count")
+    a, b = F.coalesce("a", "before_class"), F.coalesce("b", "class")
+    step = F.array(*[F.lit(float(x)) for x in (follow - within).ravel()])[(a * CLASSES + b).cast("int")]
+    rare = rare.groupBy("doc_id").agg(F.count("count").alias("rare_known"), F.sum(step).alias("rare_path"),
+                                      F.coalesce(F.sum(F.log10(F.col("count") + 1)), F.lit(0.0)).alias("rare_part"))
+    whole = parts.where("whole").join(rare, "doc_id", "left").na.fill(0, ["rare_known", "rare_part", "rare_path"])
     words_part = F.col("known_part") + F.col("rare_part")
     return whole.select(
         "doc_id", F.col("n").alias("n_tokens"), (F.col("n_known") + F.col("rare_known")).alias("n_known"),
         F.lit(all_tokens).cast("long").alias("train_tokens"), (words_part - F.col("n") * base).alias("base_score"),
-        (words_part + F.col("path")).alias("score"),
+        (words_part + F.col("path") + F.col("rare_path")).alias("score"),
     ).withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))

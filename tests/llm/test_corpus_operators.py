@@ -253,6 +253,19 @@ def test_class_model_counts_and_predicts(spark):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen) + 1000
 
 
+def test_rare_words_join_the_class_of_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(classlm, "FREQUENT_WORDS", 2)
+    draw = random.Random(3)
+    kinds = [["".join(draw.choices("abcdefgh", k=7)) for _ in range(150)] for _ in range(2)]
+    write = lambda first, second: " ".join(f"left {draw.choice(first)} right {draw.choice(second)}" for _ in range(20))
+    found = [write(*kinds) for _ in range(200)] + [write(*kinds[::-1]) for _ in range(20)]
+    whole, small = (by_id(classlm.score_texts(documents(spark, found), F.col("doc_id") < 540, *most)) for most in ([], [40]))
+    right, swapped = ([whole[3 * i].perplexity for i in x] for x in (range(180, 200), range(200, 220)))
+    assert max(right) * 1.5 < min(swapped)
+    # Words beyond the table that travels to the tasks count alike.
+    assert all(small[i].score == pytest.approx(whole[i].score) and small[i].n_known == whole[i].n_known for i in whole)
+
+
 def test_preferences_tell_good_from_bad(spark):
     good = [prose(i, 60 + i, 4) for i in range(80)]
     docs = documents(spark, good + [t.upper().replace(" ", "!! ") for t in good] + texts())
