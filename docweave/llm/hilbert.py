@@ -12,19 +12,15 @@ share a place on the curve.  An empty table gives no rows.
 
 from __future__ import annotations
 
-import os.path
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docweave.llm.common import numbered, saved
 
 LEVEL_BITS = 5
-# Bytes of a text value that decide its order, after the prefix all values share.
-TEXT_BYTES = 7
 
 
 def curve_index(levels: list[np.ndarray], bits: int) -> np.ndarray:
@@ -50,19 +46,26 @@ def curve_index(levels: list[np.ndarray], bits: int) -> np.ndarray:
     return index
 
 
-def as_number(df: DataFrame, name: str) -> Column:
-    """A dimension as a number that keeps its order."""
+def with_number(df: DataFrame, name: str) -> DataFrame:
+    """Add a dimension as a number that keeps its order: for a text, how many rows have a lesser one."""
     if not isinstance(df.schema[name].dataType, T.StringType):
-        return F.col(name).cast("double")
-    least, most = df.agg(F.min(name), F.max(name)).first()
-    shared = len(os.path.commonprefix([(least or "").encode(), (most or "").encode()]))
-    own = F.hex(F.substring(F.col(name).cast("binary"), shared + 1, TEXT_BYTES))
-    return F.conv(F.rpad(own, 2 * TEXT_BYTES, "0"), 16, 10).cast("double")
+        return df.withColumn(f"_{name}", F.col(name).cast("double"))
+    counts = df.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("_text")).agg(F.count("*").alias("_n"))
+    spread = saved(counts.repartitionByRange("_text").withColumn("_part", F.spark_partition_id()), "text-values")
+    before = lambda window: F.coalesce(F.sum("_n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = spread.groupBy("_part").agg(F.sum("_n").alias("_n")).select(
+        "_part", before(Window.orderBy("_part")).alias("_start"))
+    inside = spread.withColumn("_inside", before(Window.partitionBy("_part").orderBy("_text")))
+    ranks = inside.join(F.broadcast(starts), "_part").select(
+        "_text", (F.col("_start") + F.col("_inside")).cast("double").alias(f"_{name}"))
+    return df.join(ranks, df[name] == ranks["_text"], "left").drop("_text")
 
 
 def hilbert_order(df: DataFrame, dimensions: list[str], key: str, bits: int = LEVEL_BITS) -> DataFrame:
     """Add ``curve`` (place on the curve) and ``position`` (row number in that order)."""
-    points = df.select("*", *[as_number(df, d).alias(f"_{d}") for d in dimensions])
+    points = df
+    for dimension in dimensions:
+        points = with_number(points, dimension)
     steps = [i / (1 << bits) for i in range(1, 1 << bits)]
     found = points.agg(*[F.percentile_approx(f"_{d}", steps).alias(d) for d in dimensions]).first()
     bounds = [np.unique(np.array(found[d] or [], float)) for d in dimensions]

@@ -35,6 +35,13 @@ def test_curve_visits_neighbours():
     assert (np.abs(np.diff(grid[:, order])).sum(axis=0) == 1).all()
 
 
+def test_texts_that_differ_late_are_apart_on_the_curve(spark):
+    sources = ["commoncrawl-2023", "commoncrawl-2024", "wikipedia", None]
+    rows = spark.createDataFrame([(i, "x", "en", sources[i % 4], 1) for i in range(40)], SCHEMA)
+    placed = hilbert.hilbert_order(rows, ["source", "n_chars"], "doc_id").collect()
+    assert len(placed) == 40 and len({(r.source, r.curve) for r in placed}) == len({r.curve for r in placed}) == 4
+
+
 @pytest.mark.parametrize("shards", [1, 4, 8])
 def test_shards_are_even_and_gapless(spark, shards):
     rows = hilbert.document_shards(documents(spark), shards).collect()
