@@ -1,4 +1,4 @@
-"""The corpus operators applied to the whole ``documents`` table of a folder.
+"""The corpus operators applied to the whole tables of a folder.
 
 Every function takes a session and the folder that holds the tables.
 """
@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.llm import bpe, classlm, hilbert, lines, packing, ranking, rules, simhash, sketch, suffixes
+from docweave.llm import bpe, classlm, hilbert, lines, nearest, packing, ranking, rules, simhash, sketch, suffixes
 from docweave.llm.common import read_documents
 
 
@@ -70,3 +70,9 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     gone = F.aggregate("removed", F.lit(0).cast("long"), lambda total, x: total + x["stop"] - x["start"])
     return cut.select("doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """The ten nearest rows of every hundredth embedding."""
+    vectors = spark.read.parquet(f"{source.rstrip('/')}/embeddings.parquet").withColumnRenamed("embedding", "vector")
+    return nearest.nearest_rows(vectors, F.col("vec_id") % 100 == 0)
