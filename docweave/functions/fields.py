@@ -47,8 +47,9 @@ def path_segment(col: Column) -> Column:
 
 def clean_term(col: Column) -> Column:
     """Pricing-text cleanup: drop ``Tier`` + one character + digit + non-digit,
-    then replace every ``No`` (even inside words) with ``-``; null -> ``-``."""
-    stripped = F.regexp_replace(col, r"Tier.\d\D", "")
+    then replace every ``No`` (even inside words) with ``-``; null -> ``-``.
+    The one character may be any but a line feed."""
+    stripped = F.regexp_replace(col, r"Tier[^\n]\d\D", "")
     return F.coalesce(F.replace(stripped, F.lit("No"), F.lit(DASH)), F.lit(DASH))
 
 

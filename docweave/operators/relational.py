@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -28,13 +28,39 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def nest_fragments(df: DataFrame, keys: list[str], order: list[str], fragment: str, out: str) -> DataFrame:
+def nest_fragments(df: DataFrame, keys: list[str], order: list[str], fragment: str, out: str,
+                   count: str | None = None) -> DataFrame:
     """Concatenate each group's rendered ``fragment`` values in ``order``.
 
     The (order, fragment) pairs aggregate partially before the shuffle; the
     group's list is sorted once, so the result ignores input order and
-    partitioning.
+    partitioning.  ``count`` names a column for the number of fragments.
     """
     pairs = F.collect_list(F.struct(*[F.col(c) for c in order], F.col(fragment).alias("__frag")))
+    counts = [F.count(F.lit(1)).alias(count)] if count else []
     return df.groupBy(*keys).agg(
-        F.array_join(F.transform(F.array_sort(pairs), lambda p: p["__frag"]), "").alias(out))
+        F.array_join(F.transform(F.array_sort(pairs), lambda p: p["__frag"]), "").alias(out), *counts)
+
+
+def median_of(df: DataFrame, keys: list[str], value: str, out: str, others: list[Column]) -> DataFrame:
+    """The exact median of a non-negative ``value`` per group, nulls aside, next to the aggregates ``others``.
+
+    Whole values are counted first.  That tells which of them the middle rows
+    have, and only rows with these are put in order, so a group of any size is
+    spread over all tasks but for its middle.
+    """
+    counted = df.groupBy(*keys, F.floor(value).alias("__step")).agg(F.count(value).alias("__n"))
+    before = Window.partitionBy(*keys).orderBy("__step")
+    steps = counted.where("__step is not null").withColumn("__before", F.sum("__n").over(before) - F.col("__n")).withColumn(
+        "__all", F.sum("__n").over(Window.partitionBy(*keys)))
+    # Of n rows the middle ones are at (n + 1) div 2 and n div 2 + 1.
+    middle = steps.where("__before <= __all div 2 and __before + __n >= (__all + 1) div 2")
+    same = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in [*keys, "__step"]]
+    near = df.withColumn("__step", F.floor(value)).alias("a").join(middle.alias("b"), same).select(
+        *[f"a.{k}" for k in keys], F.col(f"a.{value}").alias("__v"), "__before", "__all", "a.__step")
+    at = F.col("__before") + F.row_number().over(Window.partitionBy(*keys, "__step").orderBy("__v"))
+    halves = near.withColumn("__at", at).where("__at in ((__all + 1) div 2, __all div 2 + 1)").groupBy(*keys).agg(
+        F.avg("__v").alias(out))
+    same = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
+    groups = df.groupBy(*keys).agg(*others)
+    return groups.alias("a").join(halves.alias("b"), same, "left").select("a.*", out)

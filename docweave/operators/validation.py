@@ -20,10 +20,11 @@ class _Refused(Exception):
     pass
 
 
-def check_xml(text: str | None, **handlers) -> str | None:
+def check_xml(text: str | None, prepare=None, **handlers) -> str | None:
     """None when ``text`` is a well-formed, safe XML document, else the reason.
 
     ``handlers`` are called while it is parsed, under the parser's names for them.
+    ``prepare`` is given the parser first, for handlers that need its position.
     """
     if text is None:
         return "no document"
@@ -37,6 +38,8 @@ def check_xml(text: str | None, **handlers) -> str | None:
 
     parser.StartDoctypeDeclHandler = refuse_doctype
     parser.EntityDeclHandler = refuse_entity
+    if prepare:
+        prepare(parser)
     for name, handler in handlers.items():
         setattr(parser, name, handler)
     try:

@@ -197,6 +197,7 @@ FROM profile_locations GROUP BY ProfileID
 
 # ------------------------------------------------------------- rendering
 
+# Tags, each after ``DistributorLocation``, and the columns they hold.
 LOCATION_FIELDS = [("Number", "ShipDistNumber"), ("Name", "ShipName"), ("StreetAddress", "ShipStreet1"),
                    ("StreetAddress2", "ShipStreet2"), ("City", "ShipCity"), ("State", "ShipStateName"),
                    ("ZipCode", "ShipPostalCode"), ("Country", "ShipCountry")]
@@ -233,13 +234,12 @@ def coverage_location_parts(t) -> tuple[DataFrame, DataFrame]:
     flags = rows.groupBy("ProfileID").agg(F.bool_or("bad_code_list").alias("bad_code_list"),
                                           F.bool_or("balston").alias("BalstonSelected"))
     loc = common.shown_locations(t)
-    address = xml.element("DistributorLocation", xml.seq(
-        *[xml.text(tag, F.col(src), empty_if_null=True) for tag, src in LOCATION_FIELDS]))
+    address = [xml.text(f"DistributorLocation{tag}", F.col(src), empty_if_null=True) for tag, src in LOCATION_FIELDS]
     located = t.derived("coverage_locations", lambda: (
         per_location.join(loc.drop("ProfileID"), "LocationID", "inner")
         .select("ProfileID", "LocationID", xml.element(
             "SummaryofAuthorizationsandCoverage",
-            xml.seq(address, xml.element("ProductAuthorizations", F.col("auths")))).alias("frag"))))
+            xml.seq(*address, xml.element("ProductAuthorizations", F.col("auths")))).alias("frag"))))
     return located, flags
 
 

@@ -67,7 +67,7 @@ def test_document_layout(spark):
     assert len(doc[0]) == 25
     coverage = doc[2]
     assert coverage[0].tag == "BalstonSelected" and coverage[0].text == "false"
-    assert [e.findtext("DistributorLocation/Number") for e in coverage[1:]] == ["N1", "N2", "N3"]
+    assert [e.findtext("DistributorLocationNumber") for e in coverage[1:]] == ["N1", "N2", "N3"]
     addendum = doc[3]
     assert [e.findtext("CustomerNumber") for e in addendum] == ["N1,N2", "N3"]
     first = addendum[0].findall("AddendumII-ProductDetails")
@@ -191,7 +191,7 @@ def test_coverage_xml_parses_back_to_the_flat_summary(spark):
             continue
         root = ET.fromstring(r.xml)
         for loc in root.findall("SummaryofAuthorizationsandCoverage"):
-            number = loc.findtext("DistributorLocation/Number") or ""
+            number = loc.findtext("DistributorLocationNumber") or ""
             for a in loc.findall("ProductAuthorizations/ProductAuthorization"):
                 rendered.setdefault((r.ProfileID, number), []).append((
                     a.findtext("ProductAuthorizationName") or "", a.findtext("TradeAreas") or "",
