@@ -9,7 +9,7 @@ consecutive runs: ``1,2,3,7,8`` -> ``1-3,7-8``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TOKEN_PATTERN = r"\A-?[0-9]+\z"
@@ -109,3 +109,27 @@ DUCK_RANGES = (
 
 def duck_ranges(sorted_list_sql: str) -> str:
     return DUCK_RANGES.format(s=sorted_list_sql)
+
+
+# Values that are folded together before the runs of a whole group are joined.
+BLOCK_VALUES = 4096
+
+
+def grouped_ranges(values: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+    """``keys`` and the range text of each group's distinct integers, for groups of any size.
+
+    Consecutive integers have the same difference to their row number.  Runs are
+    found in blocks of near values first, so a large group is spread over many
+    tasks, and only the ends of its runs are ever brought together.
+    """
+    block = F.floor(F.col(value) / BLOCK_VALUES)
+    number = F.row_number().over(Window.partitionBy(*keys, "__block").orderBy(value))
+    runs = (values.select(*keys, value).distinct().withColumn("__block", block).withColumn("__run", F.col(value) - number)
+            .groupBy(*keys, "__block", "__run").agg(F.min(value).alias("lo"), F.max(value).alias("hi")))
+    order = Window.partitionBy(*keys).orderBy("lo")
+    starts = F.coalesce(F.lag("hi").over(order) != F.col("lo") - 1, F.lit(True)).cast("int")
+    whole = (runs.withColumn("__starts", starts).withColumn("__run", F.sum("__starts").over(order))
+             .groupBy(*keys, "__run").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")))
+    text = F.when(F.col("lo") == F.col("hi"), F.col("lo").cast("string")).otherwise(F.concat_ws("-", "lo", "hi"))
+    pieces = F.array_sort(F.collect_list(F.struct("lo", text.alias("text"))))
+    return whole.groupBy(*keys).agg(F.array_join(pieces["text"], ",").alias(out))

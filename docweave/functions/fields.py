@@ -24,12 +24,14 @@ def join_names(cols: list[Column], sep: str = "; ", drop: list[str] = OWNER_PLAC
     return F.array_join(kept, sep)
 
 
-def labelled_regions(ind: Column, em: Column) -> Column:
+def labelled_regions(ind: Column, em: Column, own_labels: bool = False) -> Column:
     """``'Ind: '`` followed by the non-null regions joined by ``', EM: '``.
 
     With no industrial region the other one is labelled ``Ind:`` too, as
-    the contract document has always shown it.
+    the contract document has always shown it, unless ``own_labels`` is set.
     """
+    if own_labels:
+        return F.when(ind.isNull() & em.isNotNull(), F.concat(F.lit("EM: "), em)).otherwise(labelled_regions(ind, em))
     return F.concat(F.lit("Ind: "), F.concat_ws(", EM: ", ind, em))
 
 
@@ -45,11 +47,14 @@ def path_segment(col: Column) -> Column:
     return F.when(col.rlike(_SEGMENT_PREFIX), F.regexp_extract(col, _SEGMENT, 1)).otherwise(col)
 
 
-def clean_term(col: Column) -> Column:
+def clean_term(col: Column, whole_value: bool = False) -> Column:
     """Pricing-text cleanup: drop ``Tier`` + one character + digit + non-digit,
     then replace every ``No`` (even inside words) with ``-``; null -> ``-``.
-    The one character may be any but a line feed."""
+    The one character may be any but a line feed.  With ``whole_value`` only a
+    value that is ``No`` as a whole is replaced."""
     stripped = F.regexp_replace(col, r"Tier[^\n]\d\D", "")
+    if whole_value:
+        return F.coalesce(F.when(stripped == "No", F.lit(DASH)).otherwise(stripped), F.lit(DASH))
     return F.coalesce(F.replace(stripped, F.lit("No"), F.lit(DASH)), F.lit(DASH))
 
 

@@ -35,6 +35,9 @@ def profile_authorizations(t: AgreementTables, require_location: bool = True) ->
     many locations the profile has; duplicates count as stored.
     """
     auths = t.auths
+    if "visibility" in t.options:
+        seen = t.locations.where(~F.col("HideLocFromContract").eqNullSafe(1)).select("LocationID", F.lit(True).alias("seen")).distinct()
+        auths = auths.join(seen, "LocationID", "left")
     if require_location:
         auths = auths.join(t.locations.select("ProfileID").distinct(), "ProfileID", "left_semi")
     return auths.join(codes_by_id(t), "AuthCodeID", "left")
@@ -46,6 +49,8 @@ def profile_code_rollup(t: AgreementTables, require_location: bool = True) -> Da
     ``require_location=False`` leaves the location condition to the caller."""
     a = profile_authorizations(t, require_location)
     plat = F.lower(F.rtrim(F.col("AuthPlatform")))
+    if "visibility" in t.options:
+        plat = F.when(F.col("seen"), plat)
     return a.groupBy("ProfileID").agg(
         F.sum(F.when(F.col("AuthSimple") == 0, 1)).cast("bigint").alias("total_0"),
         F.sum(F.when(F.col("AuthSimple") == 1, 1)).cast("bigint").alias("total_1"),

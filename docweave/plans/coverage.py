@@ -104,6 +104,9 @@ def coverage_rows(t) -> DataFrame:
                  codes.code_list_is_bad(joined).alias("bad"))
     j = codes.with_ranges(j, "all_ints", "TradeAreas")
     j = codes.with_ranges(j, "general_ints", "GeneralTradeAreas")
+    if "summarize_all" in t.options:
+        for name in ("TAEXCTradeAreaCodes", "TANonEXCTradeAreaCodes"):
+            j = codes.with_ranges(j.withColumn(name, codes.parse_code_list(F.col(name))), name, name)
     none = F.col("AuthCodeID").isNull()
     blank = F.lit("")
     return j.select(
@@ -117,10 +120,10 @@ def coverage_rows(t) -> DataFrame:
         F.when(none, F.lit(False)).otherwise(F.col("bad")).alias("bad_code_list"))
 
 
-def coverage_summary(spark: SparkSession, source: str) -> DataFrame:
+def coverage_summary(spark: SparkSession, source: str, *options: str) -> DataFrame:
     """Each shown location with each of its product authorizations and their
     trade-area ranges, flattened."""
-    return coverage_rows(tables(spark, source))
+    return coverage_rows(tables(spark, source, *options))
 
 
 _JOINED = "concat_ws(',', lp.TradeAreaCodes, lp.TAEXCStateIDS, lp.TANonEXCStateIDS)"
@@ -148,8 +151,16 @@ FROM k
 
 # ------------------------------------------------------------ Balston flag
 
+def flag_locations(t) -> DataFrame:
+    """The locations that decide a profile's Balston flag: all shown ones, or the last of them."""
+    shown = common.shown_locations(t)
+    if "last" in t.options:
+        return shown.groupBy("ProfileID").agg(F.max("LocationID").alias("LocationID"))
+    return shown.select("ProfileID", "LocationID")
+
+
 def balston_flags(t) -> DataFrame:
-    shown = common.shown_locations(t).select("ProfileID", "LocationID")
+    shown = flag_locations(t)
     flagged = (t.location_auths.select("LocationID", "AuthCodeID")
                .join(common.codes_by_id(t).select("AuthCodeID", "Category"), "AuthCodeID", "inner")
                .select("LocationID", F.col("Category").isin(*BALSTON_CATEGORIES).alias("hit")))
@@ -157,10 +168,10 @@ def balston_flags(t) -> DataFrame:
             .agg(F.coalesce(F.bool_or("hit"), F.lit(False)).alias("BalstonSelected")))
 
 
-def balston_flag(spark: SparkSession, source: str) -> DataFrame:
+def balston_flag(spark: SparkSession, source: str, *options: str) -> DataFrame:
     """Whether any shown location of a profile holds a Balston filtration or
     nitrogen authorization (exact category match)."""
-    return balston_flags(tables(spark, source))
+    return balston_flags(tables(spark, source, *options))
 
 
 BALSTON_FLAG_SQL = """
@@ -231,8 +242,10 @@ def coverage_location_parts(t) -> tuple[DataFrame, DataFrame]:
     """
     rows = coverage_fragments(t)
     per_location = nest_fragments(rows, ["ProfileID", "LocationID"], ["code", "frag"], "frag", "auths")
-    flags = rows.groupBy("ProfileID").agg(F.bool_or("bad_code_list").alias("bad_code_list"),
-                                          F.bool_or("balston").alias("BalstonSelected"))
+    flags = rows.groupBy("ProfileID", "LocationID").agg(
+        F.bool_or("bad_code_list").alias("bad_code_list"), F.bool_or("balston").alias("balston"))
+    balston = F.max(F.struct("LocationID", "balston"))["balston"] if "last" in t.options else F.bool_or("balston")
+    flags = flags.groupBy("ProfileID").agg(F.bool_or("bad_code_list").alias("bad_code_list"), balston.alias("BalstonSelected"))
     loc = common.shown_locations(t)
     address = [xml.text(f"DistributorLocation{tag}", F.col(src), empty_if_null=True) for tag, src in LOCATION_FIELDS]
     located = t.derived("coverage_locations", lambda: (

@@ -94,13 +94,13 @@ def territory_regions_of(t) -> DataFrame:
     terr = t.small("territories")
     return (hq.join(terr, F.col("ShipPostalCode") == F.col("ZipCode"), "inner")
             .select("ProfileID", "LocationID", "ZipCode", "INDRegion", "EMRegion",
-                    fields.labelled_regions(F.col("INDRegion"), F.col("EMRegion"))
+                    fields.labelled_regions(F.col("INDRegion"), F.col("EMRegion"), "region_labels" in t.options)
                     .alias("ParentDistributorSalesRegion")))
 
 
-def territory_regions(spark: SparkSession, source: str) -> DataFrame:
+def territory_regions(spark: SparkSession, source: str, *options: str) -> DataFrame:
     """Sales regions of each headquarters postal code, labelled as on the contract."""
-    return territory_regions_of(tables(spark, source))
+    return territory_regions_of(tables(spark, source, *options))
 
 
 TERRITORY_REGIONS_SQL = """
@@ -202,9 +202,12 @@ def platform_column(em, ind, has_parent, visible):
     return F.when(has_parent & F.coalesce(visible, F.lit(False)), label)
 
 
-def platform_label(spark: SparkSession, source: str) -> DataFrame:
+def platform_label(spark: SparkSession, source: str, *options: str) -> DataFrame:
     """Engine Mobile, Industrial, both or none, from the profile's code platforms."""
-    t = tables(spark, source)
+    return platform_label_of(tables(spark, source, *options))
+
+
+def platform_label_of(t) -> DataFrame:
     roll = common.profile_code_rollup(t)
     return (t.profiles.join(roll, "ProfileID", "left").join(_platform_visible(t), "ProfileID", "left")
             .select("ProfileID", platform_column(F.col("has_engine_mobile"), F.col("has_industrial"),
@@ -469,7 +472,8 @@ def territory_by_zip(t) -> DataFrame:
     """Per postal code of the territory master: its rows and region label."""
     return t.territories.groupBy("ZipCode").agg(
         F.count(F.lit(1)).alias("territory_rows"),
-        F.min(fields.labelled_regions(F.col("INDRegion"), F.col("EMRegion"))).alias("ParentDistributorSalesRegion"))
+        F.min(fields.labelled_regions(F.col("INDRegion"), F.col("EMRegion"), "region_labels" in t.options))
+        .alias("ParentDistributorSalesRegion"))
 
 
 def contract_header_of(t) -> DataFrame:

@@ -219,22 +219,25 @@ def _detail_rows(t) -> DataFrame:
     general, stan = fam == "General", fam == "Stanadyne"
     rows = rows.filter(~general | prints_in_addendum(div))
     cat = F.col("Category")
+    whole = "whole_value" in t.options
+    # The printed text of a group rebate is never null.
+    rebate_shown = (fam != "Baldwin") | F.col("GroupRebate").isNotNull() if "rebate_flag" in t.options else F.lit(True)
     return rows.select(
         "ProfileID", "family", "representative", "CustomerNumber", "cohort_rank", "AuthCodeID",
-        F.when(general, fields.dash_if_null(div)).when(stan, fields.clean_term(div)).otherwise(div)
+        F.when(general, fields.dash_if_null(div)).when(stan, fields.clean_term(div, whole)).otherwise(div)
         .alias("Division"),
-        F.when(general, fields.dash_if_null(cat)).when(stan, fields.clean_term(cat)).otherwise(cat)
-        .alias("ProductAuthorizations"), *printed_terms()).distinct()
+        F.when(general, fields.dash_if_null(cat)).when(stan, fields.clean_term(cat, whole)).otherwise(cat)
+        .alias("ProductAuthorizations"), *printed_terms(whole), rebate_shown.alias("rebate_shown")).distinct()
 
 
-def printed_terms() -> list[Column]:
+def printed_terms(whole_value: bool = False) -> list[Column]:
     """The terms of an authorization row as the section of its ``family`` prints them."""
     general, stan, bald = (F.col("family") == f for f in FAMILIES)
     return [
         F.when(general, fields.dash_if_null(fields.path_segment(F.col("Classfication")))).alias("Classification"),
         F.when(general, fields.dash_if_null(F.col("DiscountLevel")))
-        .when(stan, fields.clean_term(F.col("Pricing"))).otherwise(F.col("Pricing")).alias("Pricing"),
-        F.when(stan, fields.clean_term(F.col("PromotionalAccess"))).when(bald, F.col("PromotionalAccess"))
+        .when(stan, fields.clean_term(F.col("Pricing"), whole_value)).otherwise(F.col("Pricing")).alias("Pricing"),
+        F.when(stan, fields.clean_term(F.col("PromotionalAccess"), whole_value)).when(bald, F.col("PromotionalAccess"))
         .alias("PromotionalAccess"),
         F.when(bald, fields.flag_label(F.col("GroupRebate"))).alias("GroupRebate"),
         F.when(bald, F.col("MonthlyRebate")).alias("MonthlyRebate")]
@@ -300,9 +303,9 @@ def tiered_details_of(t) -> DataFrame:
         "ProductAuthorizations", "Pricing", "PromotionalAccess")
 
 
-def tiered_pricing_section(spark: SparkSession, source: str) -> DataFrame:
+def tiered_pricing_section(spark: SparkSession, source: str, *options: str) -> DataFrame:
     """Stanadyne details per cohort and code, with cleaned pricing text."""
-    return tiered_details_of(tables(spark, source)).drop("cohort_rank")
+    return tiered_details_of(tables(spark, source, *options)).drop("cohort_rank")
 
 
 def _clean_sql(c):
@@ -319,22 +322,21 @@ FROM rep WHERE family = 'Stanadyne'
 
 
 def with_display_flags(d: DataFrame) -> DataFrame:
-    """Baldwin column-display flags, judged on the printed values (so the
-    group-rebate flag is always true, its text never being null)."""
+    """Baldwin column-display flags, judged on the printed values."""
     return d.select("*", F.col("Pricing").isNotNull().alias("Show_Pricing_Column"),
                     F.col("PromotionalAccess").isNotNull().alias("Show_PromotionalAccess_Column"),
-                    F.col("GroupRebate").isNotNull().alias("Show_GroupRebate_Column"))
+                    F.col("rebate_shown").alias("Show_GroupRebate_Column")).drop("rebate_shown")
 
 
 def rebate_details_of(t) -> DataFrame:
     return with_display_flags(detail_rows(t).filter(F.col("family") == "Baldwin").select(
         "ProfileID", "representative", "CustomerNumber", "AuthCodeID", "cohort_rank", "Division",
-        "ProductAuthorizations", "Pricing", "PromotionalAccess", "GroupRebate", "MonthlyRebate"))
+        "ProductAuthorizations", "Pricing", "PromotionalAccess", "GroupRebate", "MonthlyRebate", "rebate_shown"))
 
 
-def rebate_section(spark: SparkSession, source: str) -> DataFrame:
+def rebate_section(spark: SparkSession, source: str, *options: str) -> DataFrame:
     """Baldwin details per cohort and code, with rebates and display flags."""
-    return rebate_details_of(tables(spark, source)).drop("cohort_rank")
+    return rebate_details_of(tables(spark, source, *options)).drop("cohort_rank")
 
 
 REBATE_SECTION_SQL = f"""

@@ -58,10 +58,25 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+# Optional rules, all off unless given.  Each changes what agreements print.
+OPTIONS = {
+    "visibility": "the platform counts only authorizations at locations that aren't hidden",
+    "last": "the Balston flag looks only at the shown location with the greatest LocationID",
+    "whole_value": "'No' becomes '-' only where it is a whole Stanadyne value, not inside words",
+    "region_labels": "a sales region keeps its own label when it is the only one",
+    "rebate_flag": "the group-rebate column is shown only where a group rebate is stored",
+    "summarize_all": "exclusive and non-exclusive trade areas are written as ranges too",
+}
+
+
 class AgreementTables:
-    """Lazy accessors for every source table of the agreement jobs."""
+    """Lazy accessors for every source table of the agreement jobs, and the options in force (see ``OPTIONS``)."""
 
-    def __init__(self, spark: SparkSession, source: str, reader=None):
+    def __init__(self, spark: SparkSession, source: str, reader=None, options: frozenset[str] | set[str] = frozenset()):
+        unknown = set(options) - set(OPTIONS)
+        if unknown:
+            raise ValueError(f"no such option: {', '.join(sorted(unknown))}")
+        self.options = frozenset(options)
         self.spark = spark
         self.source = source
         self._reader = reader or (lambda name: read_parquet_table(spark, source, name))
@@ -95,7 +110,7 @@ class AgreementTables:
 
     def fresh(self) -> AgreementTables:
         """The same tables with their files listed anew."""
-        return AgreementTables(self.spark, self.source, self._reader)
+        return AgreementTables(self.spark, self.source, self._reader, self.options)
 
     # Authorizations as the sections read them: by location, whatever profile they name.
     location_auths = property(lambda self: self.auths)
@@ -112,9 +127,9 @@ class AgreementTables:
     archive = property(lambda self: self.table("document_archive"))
 
 
-def tables(spark: SparkSession, source: str) -> AgreementTables:
-    """The source tables of a folder, as its files are now."""
-    return AgreementTables(spark, source)
+def tables(spark: SparkSession, source: str, *options: str) -> AgreementTables:
+    """The source tables of a folder, as its files are now, with the named options on."""
+    return AgreementTables(spark, source, options=set(options))
 
 
 SOURCE_TABLES = ["agreement_profiles", "group_master", "profile_locations", "location_products",
