@@ -72,10 +72,10 @@ def test_payloads_keep_stylesheets_and_cdata(spark):
 def test_export_of_long_names_and_unknown_file_systems(spark):
     target, name = tempfile.mkdtemp(prefix="export-"), "n" * 251 + ".xml"
     docs = spark.createDataFrame([(name, "<a/>")], "file_name string, xml string")
-    assert files.write_document_files(docs, f"file://{target}").first().written
+    assert files.write_document_files(docs, f"file://{target}", f"{target}-report").first().written
     assert os.listdir(target) == [name]
     with pytest.raises(Exception, match="nowhere"):
-        files.write_document_files(docs, "nowhere://host/out")
+        files.write_document_files(docs, "nowhere://host/out", f"{target}-none")
 
 
 def folder_of_parts(spark, source, *names):

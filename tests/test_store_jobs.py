@@ -55,12 +55,12 @@ def test_export_writes_exact_files_and_respects_modes(spark):
                                  "file_name string, xml string")
     with open(os.path.join(target, "keep.xml"), "w") as fh:
         fh.write("old")
-    got = {r.file_name: (r.written, r.bytes) for r in doc_files.write_document_files(docs, target).collect()}
+    got = {r.file_name: (r.written, r.bytes) for r in doc_files.write_document_files(docs, target, f"{target}-report").collect()}
     assert got == {"A_1.xml": (True, 9), "../x.xml": (False, None), "": (False, None)}
     with open(os.path.join(target, "A_1.xml"), "rb") as fh:
         assert fh.read() == "<a>é</a>".encode()
     assert open(os.path.join(target, "keep.xml")).read() == "old"
-    again = doc_files.write_document_files(docs.limit(1), target, mode="append").collect()
+    again = doc_files.write_document_files(docs.limit(1), target, f"{target}-again", mode="append").collect()
     assert again[0].written is False
     assert not os.path.exists(os.path.join(os.path.dirname(target), "x.xml"))
 
