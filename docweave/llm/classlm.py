@@ -6,9 +6,9 @@ helps.  The probability of a word is that of its class after the previous
 word's class, times that of the word within its class; both are smoothed, so
 unseen words and transitions have some.  The most frequent words are clustered
 one by one.  Every other training word starts in the class of its last letters
-and then moves, in ``ROUNDS`` rounds, to the class whose neighbours are most like
-its own over all training documents.  Only words unseen in training keep the
-class of their last letters.
+and then moves to the class whose neighbours are most like its own over all
+training documents; until then its neighbours see it in the class it started in.
+Only words unseen in training keep the class of their last letters.
 
 Everything is counted over all training documents.  The counts of the
 ``KNOWN_WORDS`` most frequent words, a bounded table, travel to the tasks; the
@@ -41,7 +41,6 @@ ENDINGS = 256
 UNITS = 1 + FREQUENT_WORDS + ENDINGS
 CLASSES = 48
 MOST_SWEEPS = 12
-ROUNDS = 2
 # How many transitions from each class are assumed beforehand, dealt out by how
 # frequent the classes are: rare classes then fall back on that.
 PRIOR = 50.0
@@ -122,24 +121,52 @@ class Lexicon:
         return np.array(found, np.int64)
 
 
-def unit_bigrams(docs: DataFrame, lexicon: tuple[np.ndarray, ...]) -> np.ndarray:
-    """How often each unit follows each other; a text starts after an end."""
+def with_class(rows: DataFrame, rarer: DataFrame, word: str, own: str, n: str) -> DataFrame:
+    """Add the class and count of each row's ``word``, null where it names none."""
+    # Without the rows that name no word, which would all meet in one task.
+    named = rarer.select(F.col("word").alias(word), F.col("class").alias(own), F.col("n").alias(n))
+    return rows.where(F.col(word).isNotNull()).join(named, word, "left").unionByName(
+        rows.where(F.col(word).isNull()), allowMissingColumns=True)
+
+
+def bigrams(docs: DataFrame, lexicon: tuple[np.ndarray, ...], size: int, rarer: DataFrame | None = None) -> np.ndarray:
+    """How often each of the ``size`` units of words follows each other; a text starts after an end.
+
+    ``rarer`` has the units, as ``class``, of words that the lexicon lacks.  Without
+    it they have those of their endings.
+    """
 
     def run(batches):
-        words, total = Lexicon(*lexicon), np.zeros(UNITS * UNITS, np.int64)
+        words, total = Lexicon(*lexicon), np.zeros(size * size, np.int64)
         for batch in batches:
             for first in range(0, batch.num_rows, CHUNK_ROWS):
                 found = tokens(batch.column(0).slice(first, CHUNK_ROWS).to_pylist())
                 place = words.look_up([END, *chain.from_iterable(found)])
-                units = words.unit[place]
-                total += np.bincount(units[:-1] * UNITS + units[1:], minlength=UNITS * UNITS)
+                pair = words.unit[place[:-1]] * size + words.unit[place[1:]]
+                rare = (words.count[place] < 0) & joined
+                wait = rare[1:] | rare[:-1]
+                total += np.bincount(pair[~wait], minlength=size * size)
+                if wait.any():
+                    before, after = (pa.array(words.hash[x[wait]], mask=~of[wait]) for x, of in (
+                        (place[:-1], rare[:-1]), (place[1:], rare[1:])))
+                    yield rows(before, after, pair[wait], np.ones(len(before), np.int64))
         at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["pair", "n"])
+        none = pa.nulls(len(at), pa.int64())
+        yield rows(none, none, at, total[at])
+
+    def rows(before, after, pair, n):
+        return pa.RecordBatch.from_arrays([before, after, pa.array(pair // size), pa.array(pair % size), pa.array(n)],
+                                          names=["before", "word", "before_class", "class", "n"])
 
-    pairs = docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    rows, table = pairs.toPandas(), np.zeros(UNITS * UNITS)
-    table[rows["pair"]] = rows["n"]
-    return table.reshape(UNITS, UNITS)
+    pairs = docs.select("text").mapInArrow(run, "before long, word long, before_class long, class long, n long").groupBy(
+        "before", "word", "before_class", "class").agg(F.sum("n").alias("n"))
+    if joined:
+        pairs = saved(pairs, "class-pairs")
+        pairs = with_class(with_class(pairs, rarer, "before", "a", "_"), rarer, "word", "b", "__").select(
+            F.coalesce("a", "before_class").alias("before_class"), F.coalesce("b", "class").alias("class"), "n")
+    found, table = pairs.groupBy("before_class", "class").agg(F.sum("n").alias("n")).toPandas(), np.zeros((size, size))
+    table[found["before_class"].astype(int), found["class"].astype(int)] = found["n"]
+    return table
 
 
 def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int = MOST_SWEEPS) -> np.ndarray:
@@ -189,11 +216,8 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int =
     return of
 
 
-def neighbours(docs: DataFrame, lexicon: tuple[np.ndarray, ...], classes: DataFrame) -> DataFrame:
-    """How often each word has each class after it (``slot`` from 0) and before it (from ``CLASSES``).
-
-    ``classes`` has the words that the lexicon lacks.
-    """
+def neighbours(docs: DataFrame, lexicon: tuple[np.ndarray, ...], settled: np.ndarray) -> DataFrame:
+    """How often each word but the ``settled`` has each class after it (``slot`` from 0) and before it (from ``CLASSES``)."""
 
     def run(batches):
         words, held = Lexicon(*lexicon), []
@@ -201,11 +225,10 @@ def neighbours(docs: DataFrame, lexicon: tuple[np.ndarray, ...], classes: DataFr
         def counted():
             code, n = np.unique(np.concatenate(held), return_counts=True)
             held.clear()
-            side, rare, other = (code >> 25 & 1) * CLASSES, (code >> 24 & 1).astype(bool), code & (1 << 24) - 1
-            return pa.RecordBatch.from_arrays(
-                [pa.array(words.hash[code >> 26]), pa.array(np.where(rare, side, side + other)),
-                 pa.array(words.hash[np.where(rare, other, 0)], mask=~rare), pa.array(n)],
-                names=["word", "slot", "other", "n"])
+            word = words.hash[code >> 8]
+            open_words = ~np.isin(word, settled)
+            return pa.RecordBatch.from_arrays([pa.array(x[open_words]) for x in (word, code & 255, n)],
+                                              names=["word", "slot", "n"])
 
         for batch in batches:
             for first in range(0, batch.num_rows, CHUNK_ROWS):
@@ -214,16 +237,12 @@ def neighbours(docs: DataFrame, lexicon: tuple[np.ndarray, ...], classes: DataFr
                 if held and (len(words.place) > REMEMBERED_WORDS or sum(map(len, held)) > HELD_PAIRS):
                     yield counted()
                 place = words.look_up([END, *chain.from_iterable(found)])
-                seen = np.where(words.count[place] < 0, 1 << 24 | place, words.unit[place])
-                held += [place[:-1] << 26 | seen[1:], place[1:] << 26 | 1 << 25 | seen[:-1]]
+                kind = words.unit[place]
+                held += [place[:-1] << 8 | kind[1:], place[1:] << 8 | kind[:-1] + CLASSES]
         if held:
             yield counted()
 
-    found = saved(docs.select("text").mapInArrow(run, "word long, slot long, other long, n long"), "neighbours")
-    rare = found.where("other is not null").join(classes.select(F.col("word").alias("other"), "class"), "other")
-    return found.where("other is null").select("word", "slot", "n").unionByName(
-        rare.select("word", (F.col("slot") + F.col("class")).alias("slot"), "n")
-    ).groupBy("word", "slot").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(run, "word long, slot long, n long").groupBy("word", "slot").agg(F.sum("n").alias("n"))
 
 
 def nearest_class(between: np.ndarray):
@@ -278,35 +297,33 @@ def score_texts(docs: DataFrame, training: Column, most_known: int = KNOWN_WORDS
     order = np.argsort(known["word"].to_numpy())
     lexicon = tuple(x[order] for x in (known["word"].to_numpy(), known["n"].to_numpy(), unit))
 
-    of = exchange_classes(unit_bigrams(learnt, lexicon))
+    units = bigrams(learnt, lexicon, UNITS)
+    of = exchange_classes(units)
     least = int(known["n"].min()) if len(known) else 1 << 62
     # Words clustered one by one stay in their classes.
+    settled = np.sort(known["word"].to_numpy()[unit <= FREQUENT_WORDS])
     single = docs.sparkSession.createDataFrame(
         pd.DataFrame({"word": known["word"][unit <= FREQUENT_WORDS], "single": of[unit[unit <= FREQUENT_WORDS]]}),
         "word long, single int")
     start = F.array(*[F.lit(int(c)) for c in of])[F.col("ending")]
-    classes = saved(counts.join(F.broadcast(single), "word", "left").select(
-        "word", "n", F.col("single").isNotNull().alias("fixed"), F.coalesce("single", start).alias("class")), "classes")
-    for left in range(ROUNDS, -1, -1):
-        table = classes.where(F.col("n") >= least).select("word", "n", "class").toPandas().sort_values("word")
-        lexicon = (*(table[c].to_numpy() for c in ("word", "n", "class")), of)
-        rarer = classes.where(F.col("n") < least)
-        around = neighbours(learnt, lexicon, rarer).groupBy("word").agg(F.collect_list(F.struct("slot", "n")).alias("near"))
-        around = saved(around.join(classes.withColumnRenamed("n", "times"), "word"), "contexts")
-        pairs = around.select("class", F.inline("near")).where(F.col("slot") < CLASSES).groupBy("class", "slot").agg(
-            F.sum("n").alias("n")).toPandas()
-        between = np.zeros((CLASSES, CLASSES))
-        between[pairs["class"], pairs["slot"]] = pairs["n"]
-        if left:
-            nearest = nearest_class(between)(F.col("near.slot"), F.col("near.n"), F.col("class"))
-            classes = saved(around.where("not fixed").select("word", F.col("times").alias("n"), "fixed", nearest.alias("class"))
-                            .unionByName(classes.where("fixed")), "classes")
-    words_of_class = np.zeros(CLASSES)
-    types = classes.groupBy("class").count().toPandas()
-    words_of_class[types["class"]] = types["count"]
-    share = (between.sum(axis=0) + 1) / (between.sum() + CLASSES)
+    member = np.eye(CLASSES)[of]
+    nearest = nearest_class(member.T @ units @ member)(F.col("near.slot"), F.col("near.n"), F.col("start"))
+    around = neighbours(learnt, (*lexicon[:2], of[lexicon[2]], of), settled).groupBy("word").agg(
+        F.collect_list(F.struct("slot", "n")).alias("near"))
+    moved = counts.select("word", "n", start.alias("start")).join(around, "word").select("word", "n", nearest.alias("class"))
+    classes = saved(moved.unionByName(counts.join(F.broadcast(single), "word").select("word", "n", F.col("single").alias("class"))),
+                    "classes")
+    table = classes.where(F.col("n") >= least).toPandas().sort_values("word")
+    lexicon = (*(table[c].to_numpy() for c in ("word", "n", "class")), of)
+    rarer = classes.where(F.col("n") < least)
+
+    between = bigrams(learnt, lexicon, CLASSES, rarer)
+    sizes, words_of_class = np.zeros(CLASSES), np.zeros(CLASSES)
+    types = classes.groupBy("class").agg(F.count("*").alias("words"), F.sum("n").alias("n")).toPandas()
+    sizes[types["class"]], words_of_class[types["class"]] = types["n"], types["words"]
+    share = (sizes + 1) / (sizes.sum() + CLASSES)
     follow = np.log10((between + PRIOR * share) / (between.sum(axis=1, keepdims=True) + PRIOR))
-    within = np.log10(between.sum(axis=0) + words_of_class + 1)
+    within = np.log10(sizes + words_of_class + 1)
     base = float(np.log10(all_tokens + all_words + 1))
 
     def run(batches):
@@ -344,14 +361,8 @@ def score_texts(docs: DataFrame, training: Column, most_known: int = KNOWN_WORDS
         run, f"doc_id {kind}, whole boolean, before long, before_class long, word long, class long, n long, n_known long, "
              "known_part double, path double"), "text-parts")
 
-    def with_class(rows: DataFrame, word: str, own: str, n: str) -> DataFrame:
-        # Without the rows that name no word, which would all meet in one task.
-        named = rarer.select(F.col("word").alias(word), F.col("class").alias(own), F.col("n").alias(n))
-        return rows.where(F.col(word).isNotNull()).join(named, word, "left").unionByName(
-            rows.where(F.col(word).isNull()), allowMissingColumns=True)
-
     waiting = parts.where("not whole").select("doc_id", "before", "before_class", "word", "class")
-    rare = with_class(with_class(waiting, "before", "a", "_"), "word", "b", "count")
+    rare = with_class(with_class(waiting, rarer, "before", "a", "_"), rarer, "word", "b", "count")
     a, b = F.coalesce("a", "before_class"), F.coalesce("b", "class")
     step = F.array(*[F.lit(float(x)) for x in (follow - within).ravel()])[(a * CLASSES + b).cast("int")]
     rare = rare.groupBy("doc_id").agg(F.count("count").alias("rare_known"), F.sum(step).alias("rare_path"),

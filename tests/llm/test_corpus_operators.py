@@ -260,6 +260,26 @@ def test_class_model_counts_and_predicts(spark):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen) + 1000
 
 
+def test_no_exchange_of_one_word_makes_the_classes_likelier():
+    draw = np.random.default_rng(5)
+    kinds = draw.integers(0, 4, 30)
+    counts = draw.poisson(1 + 20 * (kinds[:, None] + 1 == kinds), (30, 30)).astype(float)
+
+    def likelihood(classes):
+        member = np.eye(5)[classes]
+        between = member.T @ counts @ member
+        known = between[between > 0]
+        return sum(known * np.log(known)) - sum(x @ np.log(np.maximum(x, 1)) for x in (between.sum(axis=0), between.sum(axis=1)))
+
+    found = classlm.exchange_classes(counts, 5, 50)
+    best = likelihood(found)
+    for word in range(30):
+        for other in range(5):
+            moved = found.copy()
+            moved[word] = other
+            assert likelihood(moved) <= best + 1e-6
+
+
 def test_rare_words_join_the_class_of_their_neighbours(spark, monkeypatch):
     monkeypatch.setattr(classlm, "FREQUENT_WORDS", 2)
     draw = random.Random(3)
