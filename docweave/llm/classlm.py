@@ -135,6 +135,7 @@ def bigrams(docs: DataFrame, lexicon: tuple[np.ndarray, ...], size: int, rarer:
     ``rarer`` has the units, as ``class``, of words that the lexicon lacks.  Without
     it they have those of their endings.
     """
+    joined = rarer is not None
 
     def run(batches):
         words, total = Lexicon(*lexicon), np.zeros(size * size, np.int64)
@@ -191,7 +192,8 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int =
             between[own] -= out
             between[:, own] -= into
             between[own, own] -= self_count
-            left, right = between.sum(axis=1), between.sum(axis=0)
+            # Sizes of the classes without the unit, whose neighbours still count.
+            left, right = between.sum(axis=1) + into, between.sum(axis=0) + out
             # What the likelihood gains if the unit joins each class.
             gain = (entropy(between + out) - entropy(between)).sum(axis=1)
             gain += (entropy(between.T + into) - entropy(between.T)).sum(axis=1)

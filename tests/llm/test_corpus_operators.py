@@ -261,9 +261,11 @@ def test_class_model_counts_and_predicts(spark):
 
 
 def test_no_exchange_of_one_word_makes_the_classes_likelier():
-    draw = np.random.default_rng(5)
-    kinds = draw.integers(0, 4, 30)
-    counts = draw.poisson(1 + 20 * (kinds[:, None] + 1 == kinds), (30, 30)).astype(float)
+    draw, counts = np.random.default_rng(5), np.zeros((30, 30))
+    # Words of four kinds take turns, most of the time, in a text without end.
+    kinds = (np.arange(4000) + draw.integers(0, 2, 4000) * draw.integers(0, 2, 4000)) % 4
+    text = 4 * draw.integers(0, 7, 4000) + kinds
+    np.add.at(counts, (text, np.roll(text, -1)), 1)
 
     def likelihood(classes):
         member = np.eye(5)[classes]
