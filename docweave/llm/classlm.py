@@ -258,15 +258,16 @@ def nearest_class(between: np.ndarray):
 
     @F.pandas_udf("int")
     def choose(slots: pd.Series, counts: pd.Series, present: pd.Series) -> pd.Series:
-        out = []
-        for slot, n, own in zip(slots, counts, present):
-            score = n @ weight[slot]
-            # Its own class without the word itself.
-            after = slot < CLASSES
-            alone = total[own, slot] - np.where(after, n[after].sum(), n[~after].sum())
-            score[own] = n @ np.log((table[own, slot] - n) / alone)
-            out.append(int(np.argmax(score)))
-        return pd.Series(out, dtype="int32")
+        sizes = slots.map(len).to_numpy()
+        slot, n, own = np.concatenate(slots.to_numpy()), np.concatenate(counts.to_numpy()), present.to_numpy(np.int64)
+        word, first = np.repeat(np.arange(len(own)), sizes), np.cumsum(sizes) - sizes
+        score = np.add.reduceat(n[:, None] * weight[slot], first)
+        # The present class is judged without the word itself.
+        side = 2 * word + (slot >= CLASSES)
+        among = np.bincount(side, n, 2 * len(own))[side]
+        left = np.log((table[own[word], slot] - n) / (total[own[word], slot] - among))
+        score[np.arange(len(own)), own] = np.add.reduceat(n * left, first)
+        return pd.Series(score.argmax(axis=1), dtype="int32")
 
     return choose
 
