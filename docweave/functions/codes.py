@@ -116,7 +116,7 @@ BLOCK_VALUES = 4096
 
 
 def grouped_ranges(values: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
-    """``keys`` and the range text of each group's distinct integers, for groups of any size.
+    """``keys`` and the range text of each group's distinct integers, nulls aside, for groups of any size.
 
     Consecutive integers have the same difference to their row number.  Runs are
     found in blocks of near values first, so a large group is spread over many
@@ -124,7 +124,7 @@ def grouped_ranges(values: DataFrame, keys: list[str], value: str, out: str) ->
     """
     block = F.floor(F.col(value) / BLOCK_VALUES)
     number = F.row_number().over(Window.partitionBy(*keys, "__block").orderBy(value))
-    runs = (values.select(*keys, value).distinct().withColumn("__block", block).withColumn("__run", F.col(value) - number)
+    runs = (values.where(F.col(value).isNotNull()).select(*keys, value).distinct().withColumn("__block", block).withColumn("__run", F.col(value) - number)
             .groupBy(*keys, "__block", "__run").agg(F.min(value).alias("lo"), F.max(value).alias("hi")))
     order = Window.partitionBy(*keys).orderBy("lo")
     starts = F.coalesce(F.lag("hi").over(order) != F.col("lo") - 1, F.lit(True)).cast("int")

@@ -64,3 +64,23 @@ def median_of(df: DataFrame, keys: list[str], value: str, out: str, others: list
     same = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
     groups = df.groupBy(*keys).agg(*others)
     return groups.alias("a").join(halves.alias("b"), same, "left").select("a.*", out)
+
+
+# monotonically_increasing_id counts the rows of a partition in this many low bits.
+ROW_BITS = 33
+
+
+def ranked(df: DataFrame, keys: list[str], order: str, out: str, folder: str) -> DataFrame:
+    """Add ``out``: each row's rank from 1 within its group, by ``order``, for groups of any size.
+
+    Rows are put in one order over all tasks, each of which sorts its own range,
+    and written under ``folder``.  A row's rank is how many rows of its group earlier
+    ranges hold, plus its place in its own.
+    """
+    spread = df.repartitionByRange(*keys, order).sortWithinPartitions(*keys, order)
+    spread.withColumn("__at", F.monotonically_increasing_id()).write.parquet(f"{folder}/ordered")
+    rows = df.sparkSession.read.parquet(f"{folder}/ordered").withColumn("__part", F.shiftright("__at", ROW_BITS))
+    held = rows.groupBy(*keys, "__part").agg(F.count("*").alias("__n"), F.min("__at").alias("__first"))
+    earlier = F.sum("__n").over(Window.partitionBy(*keys).orderBy("__part")) - F.col("__n")
+    starts = held.select(*keys, "__part", (earlier - F.col("__first") + 1).alias("__shift"))
+    return rows.join(starts, [*keys, "__part"]).withColumn(out, (F.col("__at") + F.col("__shift")).cast("int")).select(*df.columns, out)

@@ -322,14 +322,13 @@ FROM (SELECT InstanceID, max(CreatedOn) AS CreatedOn FROM request_history GROUP
 # --------------------------------------------------------------- trade areas
 
 def pooled_trade_areas(t) -> DataFrame:
-    """Per profile: distinct integers of its three trade-area lists over all
-    its authorizations, and whether any of those lists is bad.  The three
-    lists of a row are pooled by joining them with ',' (null lists add
+    """Per profile: the ``ranges`` of its three trade-area lists over all its
+    authorizations, and whether any of those lists, or any list at all, is bad.
+    The three lists of a row are pooled by joining them with ',' (null lists add
     nothing; the joined list is bad exactly when one of them is).
 
-    Lists are exploded and reduced with ``collect_set``, which combines on the
-    map side, so a profile with millions of authorizations ships at most one
-    set per partition.
+    Distinct (profile, integer) pairs are combined on the map side and folded into
+    runs, so no row ever holds all integers of a profile.
     """
     pooled = codes.concat_code_lists(F.col("TradeAreaCodes"), F.col("TAEXCTradeAreaCodes"),
                                      F.col("TANonEXCTradeAreaCodes"))
@@ -337,22 +336,17 @@ def pooled_trade_areas(t) -> DataFrame:
     rows = t.auths.select("ProfileID", codes.parse_code_list(pooled).alias("ints"),
                           codes.code_list_is_bad(pooled).alias("bad"),
                           codes.code_list_is_bad(every_list).alias("bad_any"))
-    # Distinct (profile, integer) pairs first, with the rows' bad flags: a
-    # code-generated hash aggregate combines them map-side; the lists are
-    # collected after the shuffle.
+    # Lists are read once: both results start from these pairs.
     pairs = (rows.select("ProfileID", "bad", "bad_any", F.explode_outer("ints").alias("code"))
              .groupBy("ProfileID", "code").agg(F.bool_or("bad").alias("bad"), F.bool_or("bad_any").alias("bad_any")))
-    return pairs.groupBy("ProfileID").agg(F.collect_list("code").alias("codes"), F.bool_or("bad").alias("bad"),
-                                          F.bool_or("bad_any").alias("bad_any"))
+    flags = pairs.groupBy("ProfileID").agg(F.bool_or("bad").alias("bad"), F.bool_or("bad_any").alias("bad_any"))
+    return flags.join(codes.grouped_ranges(pairs, ["ProfileID"], "code", "ranges"), "ProfileID", "left")
 
 
 def all_trade_areas_of(t) -> DataFrame:
-    pooled = pooled_trade_areas(t)
-    out = t.profiles.select("ProfileID").join(pooled, "ProfileID", "left")
-    out = codes.with_ranges(out, "codes", "ranges")
+    out = t.profiles.select("ProfileID").join(pooled_trade_areas(t), "ProfileID", "left")
     bad = F.coalesce(F.col("bad"), F.lit(False))
-    return out.select("ProfileID", F.when(bad, F.lit(None).cast("string"))
-                      .otherwise(F.coalesce(F.col("ranges"), F.lit(""))).alias("AllTradeAreas"),
+    return out.select("ProfileID", F.when(~bad, F.coalesce(F.col("ranges"), F.lit(""))).alias("AllTradeAreas"),
                       bad.alias("bad_code_list"))
 
 
@@ -462,7 +456,7 @@ def location_facts(t) -> DataFrame:
 def authorization_facts(t) -> DataFrame:
     """Per profile over all its authorization rows: the code rollup
     (simplicity counts, platforms, teams) joined with the pooled trade-area
-    integers and their bad flag.  Two lean aggregations -- one over rows,
+    ranges and their bad flags.  Two lean aggregations -- one over rows,
     one over exploded integers -- each combined map-side."""
     roll = common.profile_code_rollup(t, require_location=False)
     return roll.join(pooled_trade_areas(t), "ProfileID", "full")
@@ -493,7 +487,6 @@ def contract_header_of(t) -> DataFrame:
     j = (p.join(g, "GroupID", "left").join(location_facts(t), "ProfileID", "left")
          .join(authorization_facts(t), "ProfileID", "left").join(latest, "ProfileID", "left"))
     j = j.join(territory_by_zip(t), F.col("hq.ShipPostalCode") == F.col("ZipCode"), "left")
-    j = codes.with_ranges(j, "codes", "__ranges")
     has_parent = F.col("DistParentNumber").isNotNull()
     hq_rows = F.coalesce(F.col("hq_rows"), F.lit(0))
     on_hq = hq_rows > 0
@@ -533,7 +526,7 @@ def contract_header_of(t) -> DataFrame:
         "Technology": technology_column(F.when(with_locations, F.col("teams")), has_parent),
         "ReportingType": from_hq(F.col("ReportingType")),
         "CustomerType": from_hq(F.lit(CUSTOMER_TYPE)),
-        "AllTradeAreas": F.when(~bad, F.coalesce(F.col("__ranges"), F.lit(""))),
+        "AllTradeAreas": F.when(~bad, F.coalesce(F.col("ranges"), F.lit(""))),
         "AgreementRequestSummary": F.col("AgreementRequestSummary"),
     }
     problem = (F.when(hq_rows > 1, F.lit("several_headquarters"))

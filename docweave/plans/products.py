@@ -22,7 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docweave.functions import fields
+from docweave.operators.relational import ranked
 from docweave.plans import common
+from docweave.session import new_work_dir
 from docweave.sources.tables import tables
 
 FAMILIES = ["General", "Stanadyne", "Baldwin"]
@@ -86,7 +88,7 @@ LOCATION_SIGNATURES_SQL = f"WITH {_SIGNATURES_SQL} SELECT ProfileID, LocationID,
 
 def cohorts_of(t) -> DataFrame:
     """One row per (ProfileID, family, signature): representative, members,
-    member_ids, CustomerNumber, cohort_rank and the signature's codes."""
+    member_ids, CustomerNumber and the signature's codes."""
     return t.derived("cohorts", lambda: _cohorts(t))
 
 
@@ -96,16 +98,16 @@ def _cohorts(t) -> DataFrame:
     c = (sig.groupBy("ProfileID", "family", "signature")
          .agg(F.min("LocationID").alias("representative"), F.count(F.lit(1)).alias("members"),
               members.alias("m"), F.first("codes").alias("codes")))
-    rank = F.row_number().over(Window.partitionBy("ProfileID", "family").orderBy("representative"))
     return c.select("ProfileID", "family", "signature", "representative", "members",
                     F.transform("m", lambda x: x["LocationID"]).alias("member_ids"),
-                    F.array_join(F.transform("m", lambda x: x["ShipDistNumber"]), ",").alias("CustomerNumber"),
-                    rank.alias("cohort_rank"), "codes")
+                    F.array_join(F.transform("m", lambda x: x["ShipDistNumber"]), ",").alias("CustomerNumber"), "codes")
 
 
 def cohorts(spark: SparkSession, source: str) -> DataFrame:
-    """Cohorts: a profile's shown locations holding the same codes of one family."""
-    return cohorts_of(tables(spark, source)).drop("codes")
+    """Cohorts: a profile's shown locations holding the same codes of one family,
+    ranked by their representatives."""
+    found = cohorts_of(tables(spark, source)).drop("codes")
+    return ranked(found, ["ProfileID", "family"], "representative", "cohort_rank", new_work_dir(spark, "cohorts"))
 
 
 _COHORTS_SQL = _SIGNATURES_SQL + """,
@@ -212,7 +214,7 @@ def detail_rows(t) -> DataFrame:
 
 def _detail_rows(t) -> DataFrame:
     c = cohorts_of(t).select("ProfileID", "family", F.col("representative").alias("LocationID"),
-                             "representative", "CustomerNumber", "cohort_rank")
+                             "representative", "CustomerNumber")
     rows = (family_authorizations(t).join(c, ["ProfileID", "LocationID", "family"], "inner")
             .join(code_divisions(t), "AuthCodeID", "inner"))
     fam, div = F.col("family"), F.col("ProdDivPrint")
@@ -223,7 +225,7 @@ def _detail_rows(t) -> DataFrame:
     # The printed text of a group rebate is never null.
     rebate_shown = (fam != "Baldwin") | F.col("GroupRebate").isNotNull() if "rebate_flag" in t.options else F.lit(True)
     return rows.select(
-        "ProfileID", "family", "representative", "CustomerNumber", "cohort_rank", "AuthCodeID",
+        "ProfileID", "family", "representative", "CustomerNumber", "AuthCodeID",
         F.when(general, fields.dash_if_null(div)).when(stan, fields.clean_term(div, whole)).otherwise(div)
         .alias("Division"),
         F.when(general, fields.dash_if_null(cat)).when(stan, fields.clean_term(cat, whole)).otherwise(cat)
@@ -245,13 +247,13 @@ def printed_terms(whole_value: bool = False) -> list[Column]:
 
 def general_details_of(t) -> DataFrame:
     return detail_rows(t).filter(F.col("family") == "General").select(
-        "ProfileID", "representative", "CustomerNumber", "AuthCodeID", "cohort_rank", "Division",
+        "ProfileID", "representative", "CustomerNumber", "AuthCodeID", "Division",
         "ProductAuthorizations", "Classification", "Pricing")
 
 
 def general_addendum(spark: SparkSession, source: str) -> DataFrame:
     """Addendum II details per General-family cohort and code."""
-    return general_details_of(tables(spark, source)).drop("cohort_rank")
+    return general_details_of(tables(spark, source))
 
 
 _REP_SQL = _COHORTS_SQL + """,
@@ -299,13 +301,13 @@ JOIN product_codes p ON p.ProdAuthID = k.AuthCodeID
 
 def tiered_details_of(t) -> DataFrame:
     return detail_rows(t).filter(F.col("family") == "Stanadyne").select(
-        "ProfileID", "representative", "CustomerNumber", "AuthCodeID", "cohort_rank", "Division",
+        "ProfileID", "representative", "CustomerNumber", "AuthCodeID", "Division",
         "ProductAuthorizations", "Pricing", "PromotionalAccess")
 
 
 def tiered_pricing_section(spark: SparkSession, source: str, *options: str) -> DataFrame:
     """Stanadyne details per cohort and code, with cleaned pricing text."""
-    return tiered_details_of(tables(spark, source, *options)).drop("cohort_rank")
+    return tiered_details_of(tables(spark, source, *options))
 
 
 def _clean_sql(c):
@@ -330,13 +332,13 @@ def with_display_flags(d: DataFrame) -> DataFrame:
 
 def rebate_details_of(t) -> DataFrame:
     return with_display_flags(detail_rows(t).filter(F.col("family") == "Baldwin").select(
-        "ProfileID", "representative", "CustomerNumber", "AuthCodeID", "cohort_rank", "Division",
+        "ProfileID", "representative", "CustomerNumber", "AuthCodeID", "Division",
         "ProductAuthorizations", "Pricing", "PromotionalAccess", "GroupRebate", "MonthlyRebate", "rebate_shown"))
 
 
 def rebate_section(spark: SparkSession, source: str, *options: str) -> DataFrame:
     """Baldwin details per cohort and code, with rebates and display flags."""
-    return rebate_details_of(tables(spark, source, *options)).drop("cohort_rank")
+    return rebate_details_of(tables(spark, source, *options))
 
 
 REBATE_SECTION_SQL = f"""

@@ -1,9 +1,10 @@
 """Streaming form of the queue run.
 
 Queue entries arrive as a stream.  Each micro-batch takes the keys of its
-pending entries plus the keys still pending from earlier batches (those
-that were rejected or not yet built), builds their documents, and writes
-documents, rejects and the still-pending keys under its batch id.  The
+pending entries plus the keys that earlier batches could not build and that are
+due again, builds their documents, and writes documents, rejects and the
+still-pending keys under its batch id.  A key waits longer after each failure, so
+documents that can't be built don't slow down every batch.  The
 queue stream itself carries no aggregation state; the pending set is the
 written table of the previous batch, so a restart from the checkpoint
 resumes exactly where the last committed batch ended.
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from docweave import schemas
 from docweave.plans import documents, workflow
@@ -22,6 +23,9 @@ from docweave.sources.tables import AgreementTables, tables
 from docweave.streaming import store
 
 KEYS = StructType([StructField("ProfileID", LongType()), StructField("BusinessGroup", StringType())])
+PENDING = StructType([*KEYS, StructField("failures", IntegerType()), StructField("due", LongType())])
+# The wait stops growing here.
+MOST_FAILURES = 8
 DOCS = StructType([StructField("ProfileID", LongType()), StructField("BusinessGroup", StringType()),
                    StructField("file_name", StringType()), StructField("xml", StringType())])
 
@@ -35,16 +39,23 @@ def start_queue_documents(queue_stream: DataFrame, t: AgreementTables, state: st
         new_keys = (workflow.pending_rows(batch).filter(F.col("BusinessGroup").isin(*workflow.BUILDERS))
                     .select("ProfileID", "BusinessGroup"))
         # A replayed batch starts from what was pending before it, as the first time.
-        carried = store.newest_batch(spark, f"{state}/pending", KEYS, before=batch_id)
-        keys = new_keys.unionByName(carried).distinct()
+        pending = store.newest_batch(spark, f"{state}/pending", PENDING, before=batch_id)
+        due = F.col("due") <= batch_id
+        asked = new_keys.withColumn("failures", F.lit(0)).unionByName(pending.where(due).drop("due"))
+        keys = asked.groupBy("ProfileID", "BusinessGroup").agg(F.max("failures").alias("failures"))
         store.write_batch(keys, f"{state}/keys", batch_id)
         keys = spark.read.parquet(store.batch_path(f"{state}/keys", batch_id))
         cand = documents.document_candidates(documents.KeyedTables(t.fresh(), keys=keys), keys)
         store.write_batch(cand, f"{state}/candidates", batch_id)
         cand = spark.read.parquet(store.batch_path(f"{state}/candidates", batch_id))
         store.write_batch(cand.filter(F.size("reasons") == 0).drop("reasons"), f"{state}/documents", batch_id)
-        store.write_batch(cand.filter(F.size("reasons") > 0).select("ProfileID", "BusinessGroup"),
-                          f"{state}/pending", batch_id)
+        # A key waits one batch after its first failure, then two, four and so on, unless it is asked for again.
+        failures = F.least(F.col("failures") + 1, F.lit(MOST_FAILURES))
+        failed = cand.where(F.size("reasons") > 0).join(keys, ["ProfileID", "BusinessGroup"]).select(
+            "ProfileID", "BusinessGroup", failures.alias("failures"),
+            (F.lit(batch_id) + F.pow(F.lit(2), failures - 1)).cast("long").alias("due"))
+        waiting = pending.where(~due).join(keys, ["ProfileID", "BusinessGroup"], "left_anti")
+        store.write_batch(failed.unionByName(waiting), f"{state}/pending", batch_id)
 
     writer = queue_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

@@ -17,23 +17,24 @@ from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, S
 
 from docweave import schemas
 from docweave.plans.delivery import apply_receipts, latest_receipts
-from docweave.sources.tables import tables
+from docweave.sources.tables import AgreementTables, tables
 from docweave.streaming import store
 
 RECEIPT_STATE = StructType([StructField("ProfileID", LongType()), StructField("ReceiptID", LongType()),
                             StructField("ReceivedAt", TimestampNTZType()), StructField("http_status", IntegerType())])
 
 
-def start_receipt_status(receipt_stream: DataFrame, queue: DataFrame, checkpoint: str, state: str,
+def start_receipt_status(receipt_stream: DataFrame, t: AgreementTables, checkpoint: str, state: str,
                          snapshots: str, available_now: bool = True,
                          processing_time: str | None = None) -> StreamingQuery:
+    """Keep a queue snapshot current; every batch reads the queue of ``t`` afresh, so new entries count."""
     spark = receipt_stream.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         before = store.newest_batch(spark, state, RECEIPT_STATE, before=batch_id)
         store.write_batch(latest_receipts(before.unionByName(batch)), state, batch_id)
         latest = spark.read.parquet(store.batch_path(state, batch_id))
-        store.write_batch(apply_receipts(queue, latest), snapshots, batch_id)
+        store.write_batch(apply_receipts(t.fresh().queue, latest), snapshots, batch_id)
 
     writer = (latest_receipts(receipt_stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
@@ -58,7 +59,7 @@ def receipts_stream_status(spark: SparkSession, source: str, work_dir: str | Non
     """Queue snapshot after streaming every receipt of ``source``."""
     checkpoint, state = store.stream_dirs(spark, "receipts-stream", work_dir)
     snapshots = state.rsplit("/", 1)[0] + "/snapshots"
-    queue = tables(spark, source).queue
+    t = tables(spark, source)
     stream = store.read_table_stream(spark, source, "delivery_receipts", schemas.DELIVERY_RECEIPTS)
-    start_receipt_status(stream, queue, checkpoint, state, snapshots).awaitTermination()
-    return read_latest_snapshot(spark, snapshots, queue)
+    start_receipt_status(stream, t, checkpoint, state, snapshots).awaitTermination()
+    return read_latest_snapshot(spark, snapshots, t.queue)

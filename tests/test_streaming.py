@@ -51,11 +51,11 @@ def test_receipts_stream_equals_batch_update(spark):
     _drop(spark, r.filter("ReceiptID % 3 = 0"), incoming, "delivery_receipts", "-1")
     checkpoint, state, snaps = f"{work}/cp", f"{work}/state", f"{work}/snapshots"
     stream = store.read_table_stream(spark, incoming, "delivery_receipts", schemas.DELIVERY_RECEIPTS)
-    receipts.start_receipt_status(stream, t.queue, checkpoint, state, snaps).awaitTermination()
+    receipts.start_receipt_status(stream, t, checkpoint, state, snaps).awaitTermination()
     _drop(spark, r.filter("ReceiptID % 3 <> 0"), incoming, "delivery_receipts", "-2")
     _drop(spark, r, incoming, "delivery_receipts", "-3")
     stream = store.read_table_stream(spark, incoming, "delivery_receipts", schemas.DELIVERY_RECEIPTS)
-    receipts.start_receipt_status(stream, t.queue, checkpoint, state, snaps).awaitTermination()
+    receipts.start_receipt_status(stream, t, checkpoint, state, snaps).awaitTermination()
     got = receipts.read_latest_snapshot(spark, snaps, t.queue)
     assert_same_rows(got, source, delivery.DELIVERY_STATUS_UPDATE_SQL)
 
