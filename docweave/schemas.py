@@ -73,8 +73,9 @@ TABLES = {
     "document_archive": DOCUMENT_ARCHIVE,
 }
 
-# Master tables keep their size whatever the volume of agreements; the row
-# bound is checked before any of them is broadcast.
+# Master tables keep their size whatever the volume of agreements; both bounds
+# are checked before any of them is broadcast.
+MASTER_TABLE_BYTE_BOUND = 100_000_000
 MASTER_TABLE_ROW_BOUND = {
     "group_master": 10_000,
     "auth_codes": 100_000,

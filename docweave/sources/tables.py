@@ -99,13 +99,15 @@ class AgreementTables:
     def small(self, name: str) -> DataFrame:
         """A master table, marked for broadcast when its size is within bound.
 
-        The bound is checked with one cheap ``limit`` count per table and
-        session; beyond it the table is joined by the usual shuffle.
+        Rows and bytes are checked with one cheap ``limit`` query per table and
+        session; beyond either bound the table is joined by the usual shuffle.
         """
         df = self.table(name)
         if name not in self._small_ok:
             bound = schemas.MASTER_TABLE_ROW_BOUND.get(name, 0)
-            self._small_ok[name] = bound > 0 and df.limit(bound + 1).count() <= bound
+            rows, size = df.limit(bound + 1).agg(
+                F.count("*"), F.coalesce(F.sum(F.octet_length(F.concat_ws("", *df.columns))), F.lit(0))).first()
+            self._small_ok[name] = rows <= bound and size <= schemas.MASTER_TABLE_BYTE_BOUND
         return F.broadcast(df) if self._small_ok[name] else df
 
     def fresh(self) -> AgreementTables:
