@@ -131,6 +131,14 @@ def test_long_passages_go_however_few_lines_they_fill(spark):
     assert [got[3 * i].text for i in range(9)] == repeated_by_hand(found, 3)
 
 
+def test_fewer_fingerprints_than_lines_stand_for_all_windows(spark):
+    draw = random.Random(8)
+    found = ["\n".join(str(draw.random()) for _ in range(300)) for _ in range(4)]
+    rows = lines.fingerprints(documents(spark, found)).collect()
+    assert len(rows) < 0.75 * 1200
+    assert len({(r.doc_id, r.lines[2 - x.before]) for r in rows for x in r.reach}) == sum(len(r.reach) for r in rows) == 4 * 298
+
+
 def simhash_by_hand(text):
     words = WORD.findall(ascii_lower(text or ""))
     shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
