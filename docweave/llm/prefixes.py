@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from docweave.llm.common import numbered, saved
 
-SHARD_CONVERSATIONS = 4096
+SHARD_CONVERSATIONS = 1024
 DIGEST_BYTES = 16
 # Odd numbers with well-spread bits, one for each half of a digest.
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)

@@ -19,7 +19,9 @@ its strings of ``ANCHOR_BYTES`` bytes.  Equal windows have equal anchors, so
 3. the repeated stretches of each document are cut out.
 
 Null texts are empty.  Texts shorter than a passage stay as they are, and so do
-documents without a ``doc_id``, which have no place in the order.
+documents without a ``doc_id``, which have no place in the order.  Rows that share a
+``doc_id`` are documents that follow each other: of a row stored twice one copy
+stays whole.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docweave.llm import merge
-from docweave.llm.common import compressed, expand, saved
+from docweave.llm.common import compressed, expand, numbered, saved
 
 PASSAGE_BYTES = 100
 ANCHOR_BYTES = 32
@@ -287,6 +289,15 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     return compressed(docs).join(joined, "doc_id", "left")
 
 
+def told_apart(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all columns as ``others``; rows that share a ``doc_id`` get new ones in the same order."""
+    held = docs.select("doc_id", "text", F.struct(*docs.drop("text").columns).alias("others"))
+    if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return held
+    rows = numbered(held, ["doc_id"], "place")
+    return rows.select(F.when(F.col("doc_id").isNotNull(), F.col("place")).alias("doc_id"), "text", "others")
+
+
 def removed_mask(size: int, stretches: list[dict] | None) -> np.ndarray:
     """Which bytes of a text the stretches cover."""
     change = np.zeros(size + 1, np.int64)
@@ -311,7 +322,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(removed, kind),
                                               pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "removed", "kept"])
 
-    return repeated_stretches(docs).select("doc_id", "n_bytes", "body", "stretches").mapInArrow(
+    return repeated_stretches(told_apart(docs.select("doc_id", "text"))).select(
+        "others.doc_id", "n_bytes", "body", "stretches").mapInArrow(
         run, "doc_id long, n_bytes long, removed array<struct<start:int,stop:int>>, kept binary")
 
 
@@ -326,18 +338,15 @@ def whole_characters(text: np.ndarray, gone: np.ndarray) -> str:
 
 def cut_texts(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; a text that is one whole repeat becomes empty."""
-    others = [F.col(c) for c in docs.columns if c not in ("doc_id", "text")]
-    held = docs.select("doc_id", "text", F.struct(*others or [F.lit(0).alias("none")]).alias("others"))
+    held = told_apart(docs)
 
     def run(batches):
         for batch in batches:
             texts = []
-            for size, body, stretches in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
+            for size, body, stretches in zip(*(batch.column(i).to_pylist() for i in (0, 1, 2))):
                 texts.append(whole_characters(np.frombuffer(expand(size, body), np.uint8), removed_mask(size, stretches)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), batch.column(4)],
-                                             names=["doc_id", "text", "others"])
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), batch.column(3)], names=["text", "others"])
 
-    schema = T.StructType().add("doc_id", "long").add("text", "string")
-    cut = repeated_stretches(held).select("doc_id", "n_bytes", "body", "stretches", "others").mapInArrow(
-        run, T.StructType([*schema.fields, held.schema["others"]]))
-    return cut.select(*[F.col(c) if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in docs.columns])
+    cut = repeated_stretches(held).select("n_bytes", "body", "stretches", "others").mapInArrow(
+        run, T.StructType([T.StructField("text", T.StringType()), held.schema["others"]]))
+    return cut.select(*[F.col(c) if c == "text" else F.col("others")[c].alias(c) for c in docs.columns])

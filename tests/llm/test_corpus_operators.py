@@ -314,6 +314,17 @@ def test_preferences_tell_good_from_bad(spark):
     assert [r.score for r in none] == [0.5]
 
 
+def test_a_row_stored_twice_keeps_one_copy(spark):
+    found = [prose(60, 80), prose(61, 70), prose(62, 90) + prose(60, 80)]
+    docs = documents(spark, found)
+    twice = docs.union(docs.where("doc_id <> 3")).union(docs.select(F.lit(None).cast("long").alias("doc_id"), *docs.columns[1:]))
+    for cut in (suffixes.cut_texts(twice).select("doc_id", "text"),
+                suffixes.without_repeats(twice).select("doc_id", F.col("kept").cast("string").alias("text"))):
+        rows = Counter((r.doc_id, r.text) for r in cut.collect())
+        assert rows[0, found[0]] == rows[3, found[1]] == rows[0, ""] == rows[6, prose(62, 90)] == rows[6, ""] == 1
+        assert all(rows[None, t] == 1 for t in found) and rows.total() == 8
+
+
 STAGES = [rules.keep_good, lines.without_repeated_lines, simhash.keep_one_of_each, suffixes.cut_texts]
 
 
