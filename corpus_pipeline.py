@@ -6,7 +6,7 @@ and all but the last return documents with the same columns:
 1. quality rules drop poor documents,
 2. runs of lines that an earlier place has are cut,
 3. of near-duplicate documents the first stays,
-4. passages that an earlier place has are cut,
+4. passages that an earlier place has are cut; a text with nothing left goes,
 5. the rest is encoded and packed into sequences.
 """
 
@@ -37,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> D
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    return sized(suffixes.cut_texts(docs))
+    return sized(suffixes.cut_texts(docs)).where("n_chars > 0")
 
 
 def pack(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
