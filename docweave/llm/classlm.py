@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from docweave.llm.common import saved
 
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 # Units that are clustered: the end of a text, frequent words, and word endings.
 FREQUENT_WORDS = 767
 ENDINGS = 256
