@@ -9,6 +9,7 @@ import xml.etree.ElementTree as ET
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from docweave.operators.relational import ranked
 from docweave.plans import documents, products, sections
 from docweave.sources.tables import AgreementTables, tables
 from helpers import authorization, location, make_tables, profile
@@ -33,12 +34,14 @@ def _tables(spark):
                        group_master=[(1, "Group One", "G1")], territories=[("00001", "East", "West")])
 
 
-def test_equal_code_sets_form_one_cohort(spark):
+def test_equal_code_sets_form_one_cohort(spark, tmp_path):
     t = _tables(spark)
     got = {(r.family, r.signature): r for r in products.cohorts_of(t).collect()}
     general = got[("General", "2,10")]
     assert general.member_ids == [1, 2] and general.representative == 1 and general.CustomerNumber == "N1,N2"
-    assert got[("General", "2")].member_ids == [3] and got[("General", "2")].cohort_rank == 2
+    assert got[("General", "2")].member_ids == [3]
+    ranks = ranked(products.cohorts_of(t), ["ProfileID", "family"], "representative", "cohort_rank", str(tmp_path)).collect()
+    assert {r.signature: r.cohort_rank for r in ranks if r.family == "General"}["2"] == 2
     assert got[("Stanadyne", "20")].member_ids == [1, 2]
     assert got[("Baldwin", "30")].member_ids == [3]
     assert all(4 not in r.member_ids and 5 not in r.member_ids for r in got.values())
