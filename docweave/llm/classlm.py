@@ -13,21 +13,24 @@ Only words unseen in training keep the class of their last letters.
 Everything is counted over all training documents.  The counts of the
 ``KNOWN_WORDS`` most frequent words, a bounded table, travel to the tasks; the
 counts and classes of all rarer words are joined, and none of those is frequent enough to
-unbalance the join.  Words are told apart by 64-bit hashes.
+unbalance the join.  Words are told apart by 64-bit hashes.  Once every word has
+its class, a text is a string of classes, one byte a word: the transitions are
+counted and the texts scored from those.
 
-A null text is empty: its only token is the end.  Without training documents
-all counts are zero.
+A null text is empty: its only token is the end.  Rows stored twice are scored
+and counted as two texts.  Without training documents all counts are zero.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
-from itertools import chain
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,130 +47,106 @@ MOST_SWEEPS = 12
 # How many transitions from each class are assumed beforehand, dealt out by how
 # frequent the classes are: rare classes then fall back on that.
 PRIOR = 50.0
+# Marks the class of a word that is still to be looked up among the rarer words.
+OPEN = 128
 # The end of a text, which no word can equal.
-END = b"\n"
-REMEMBERED_WORDS = 400_000
-CHUNK_ROWS = 500
-# Neighbours that a task holds before it counts them.
-HELD_PAIRS = 4_000_000
+END = np.uint64(xxhash.xxh3_64_intdigest(b"\n")).astype(np.int64)
+# Texts are read together up to this many bytes.
+CHUNK_BYTES = 16 << 20
 
 
-def tokens(texts: list[str | None]) -> list[list[bytes]]:
-    """The words of each text, A-Z as a-z, and its end."""
-    return [[*(t or "").encode("utf-8", "replace").lower().split(), END] for t in texts]
+class Words(NamedTuple):
+    """The tokens of some texts: ``place`` has each one's place among the distinct words; that of ends is 0."""
+
+    hash: np.ndarray
+    ending: np.ndarray
+    place: np.ndarray
+    sizes: np.ndarray
 
 
-def ending(word: bytes) -> int:
-    """The unit of a word that is not clustered by itself."""
-    return 1 + FREQUENT_WORDS + zlib.crc32(word[-3:]) % ENDINGS
+def chunks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, few enough at a time to hold their words."""
+    for batch in batches:
+        size = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(size, dtype=np.int64) // CHUNK_BYTES)) + 1
+        for first, last in zip([0, *cuts], [*cuts, batch.num_rows]):
+            if last > first:
+                yield batch.slice(first, last - first)
+
+
+def split_words(texts: pa.Array) -> Words:
+    """The words of each text, A-Z as a-z, and its end."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = split.flatten()
+    # White space at either end of a text leaves an empty word there.
+    real = pc.greater(pc.binary_length(words), 0)
+    before = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False))])
+    sizes = np.diff(before[split.offsets.to_numpy()])
+    coded = words.filter(real).dictionary_encode()
+    place = np.zeros(len(coded) + len(sizes), np.int64)
+    place[np.arange(len(coded)) + np.repeat(np.arange(len(sizes)), sizes)] = coded.indices.to_numpy() + 1
+    distinct = coded.dictionary.cast(pa.binary()).to_pylist()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct)).view(np.int64)
+    endings = np.fromiter((zlib.crc32(w[-3:]) for w in distinct), np.int64, len(distinct)) % ENDINGS
+    return Words(np.append(END, hashes), np.append(0, 1 + FREQUENT_WORDS + endings), place, sizes + 1)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
     """``word`` (hash), its ``ending`` unit and how often it occurs as ``n``, for every distinct word."""
 
     def run(batches):
-        held: Counter[bytes] = Counter()
-
-        def counted():
-            words = list(held)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64).view(np.int64)),
-                 pa.array([ending(w) for w in words], pa.int32()), pa.array(list(held.values()), pa.int64())],
-                names=["word", "ending", "n"])
+        for chunk in chunks(batches):
+            words = split_words(chunk["text"])
+            n = np.bincount(words.place, minlength=len(words.hash))
+            yield pa.RecordBatch.from_pydict({"word": words.hash, "ending": words.ending, "n": n})
 
-        for batch in batches:
-            for first in range(0, batch.num_rows, CHUNK_ROWS):
-                held.update(chain.from_iterable(tokens(batch.column(0).slice(first, CHUNK_ROWS).to_pylist())))
-                if len(held) > REMEMBERED_WORDS:
-                    yield counted()
-                    held.clear()
-        yield counted()
-
-    found = docs.select("text").mapInArrow(run, "word long, ending int, n long")
+    found = docs.select("text").mapInArrow(run, "word long, ending long, n long")
     return found.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
 
 
-class Lexicon:
-    """Looks words up in the table of known words and remembers them."""
-
-    def __init__(self, known: np.ndarray, counts: np.ndarray, units: np.ndarray, of: np.ndarray | None = None):
-        """``of`` has the class of each unit, if ``units`` has classes."""
-        self.known, self.counts, self.units, self.of = known, counts, units, of
-        self.forget()
-
-    def forget(self) -> None:
-        self.place: dict[bytes, int] = {}
-        self.hash, self.unit, self.count = (np.zeros(0, np.int64) for _ in range(3))
-
-    def look_up(self, words: list[bytes]) -> np.ndarray:
-        """Places of ``words`` in ``hash``, ``unit`` and ``count`` (-1: not in the table)."""
-        if len(self.place) > REMEMBERED_WORDS:
-            self.forget()
-        found = list(map(self.place.get, words))
-        if None in found:
-            new = list({w for w, i in zip(words, found) if i is None})
-            self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
-            hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in new], np.uint64).view(np.int64)
-            units, counts = np.array([ending(w) for w in new]), np.full(len(new), -1)
-            if self.of is not None:
-                units = self.of[units]
-            if len(self.known):
-                at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-                hit = self.known[at] == hashes
-                units[hit], counts[hit] = self.units[at[hit]], self.counts[at[hit]]
-            self.hash, self.unit, self.count = (
-                np.concatenate(x) for x in ((self.hash, hashes), (self.unit, units), (self.count, counts)))
-            found = list(map(self.place.__getitem__, words))
-        return np.array(found, np.int64)
-
-
-def with_class(rows: DataFrame, rarer: DataFrame, word: str, own: str, n: str) -> DataFrame:
-    """Add the class and count of each row's ``word``, null where it names none."""
-    # Without the rows that name no word, which would all meet in one task.
-    named = rarer.select(F.col("word").alias(word), F.col("class").alias(own), F.col("n").alias(n))
-    return rows.where(F.col(word).isNotNull()).join(named, word, "left").unionByName(
-        rows.where(F.col(word).isNull()), allowMissingColumns=True)
-
-
-def bigrams(docs: DataFrame, lexicon: tuple[np.ndarray, ...], size: int, rarer: DataFrame | None = None) -> np.ndarray:
-    """How often each of the ``size`` units of words follows each other; a text starts after an end.
-
-    ``rarer`` has the units, as ``class``, of words that the lexicon lacks.  Without
-    it they have those of their endings.
-    """
-    joined = rarer is not None
+class Lexicon(NamedTuple):
+    """Hashes of known words in order, their counts and units, and the unit of each ending for all other words."""
+
+    known: np.ndarray
+    counts: np.ndarray
+    units: np.ndarray
+    endings: np.ndarray
+
+    def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The unit and count of each distinct word; words that are not known have the count -1."""
+        units, counts = self.endings[words.ending], np.full(len(words.hash), -1)
+        if len(self.known):
+            at = np.minimum(np.searchsorted(self.known, words.hash), len(self.known) - 1)
+            hit = self.known[at] == words.hash
+            units[hit], counts[hit] = self.units[at[hit]], self.counts[at[hit]]
+        return units, counts
+
+
+def transitions(rows: DataFrame, columns: str, read, first: int, size: int) -> np.ndarray:
+    """How often each of ``size`` units follows each other, in texts that ``read`` turns into units; one starts after ``first``."""
 
     def run(batches):
-        words, total = Lexicon(*lexicon), np.zeros(size * size, np.int64)
-        for batch in batches:
-            for first in range(0, batch.num_rows, CHUNK_ROWS):
-                found = tokens(batch.column(0).slice(first, CHUNK_ROWS).to_pylist())
-                place = words.look_up([END, *chain.from_iterable(found)])
-                pair = words.unit[place[:-1]] * size + words.unit[place[1:]]
-                rare = (words.count[place] < 0) & joined
-                wait = rare[1:] | rare[:-1]
-                total += np.bincount(pair[~wait], minlength=size * size)
-                if wait.any():
-                    before, after = (pa.array(words.hash[x[wait]], mask=~of[wait]) for x, of in (
-                        (place[:-1], rare[:-1]), (place[1:], rare[1:])))
-                    yield rows(before, after, pair[wait], np.ones(len(before), np.int64))
+        total = np.zeros(size * size, np.int64)
+        for units in read(batches):
+            total += np.bincount(np.append(first, units[:-1]) * size + units, minlength=size * size)
         at = np.flatnonzero(total)
-        none = pa.nulls(len(at), pa.int64())
-        yield rows(none, none, at, total[at])
+        yield pa.RecordBatch.from_pydict({"pair": at, "n": total[at]})
 
-    def rows(before, after, pair, n):
-        return pa.RecordBatch.from_arrays([before, after, pa.array(pair // size), pa.array(pair % size), pa.array(n)],
-                                          names=["before", "word", "before_class", "class", "n"])
+    found = rows.select(columns).mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(size * size)
+    table[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return table.reshape(size, size)
 
-    pairs = docs.select("text").mapInArrow(run, "before long, word long, before_class long, class long, n long").groupBy(
-        "before", "word", "before_class", "class").agg(F.sum("n").alias("n"))
-    if joined:
-        pairs = saved(pairs, "class-pairs")
-        pairs = with_class(with_class(pairs, rarer, "before", "a", "_"), rarer, "word", "b", "__").select(
-            F.coalesce("a", "before_class").alias("before_class"), F.coalesce("b", "class").alias("class"), "n")
-    found, table = pairs.groupBy("before_class", "class").agg(F.sum("n").alias("n")).toPandas(), np.zeros((size, size))
-    table[found["before_class"].astype(int), found["class"].astype(int)] = found["n"]
-    return table
+
+def unit_transitions(docs: DataFrame, lexicon: Lexicon) -> np.ndarray:
+    """How often each unit follows each other; a text starts after an end."""
+
+    def read(batches):
+        for chunk in chunks(batches):
+            words = split_words(chunk["text"])
+            yield lexicon.look_up(words)[0][words.place]
+
+    return transitions(docs, "text", read, 0, UNITS)
 
 
 def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int = MOST_SWEEPS) -> np.ndarray:
@@ -218,37 +197,23 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int =
     return of
 
 
-def neighbours(docs: DataFrame, lexicon: tuple[np.ndarray, ...], settled: np.ndarray) -> DataFrame:
+def neighbours(docs: DataFrame, lexicon: Lexicon, settled: np.ndarray) -> DataFrame:
     """How often each word but the ``settled`` has each class after it (``slot`` from 0) and before it (from ``CLASSES``)."""
 
     def run(batches):
-        words, held = Lexicon(*lexicon), []
-
-        def counted():
-            code, n = np.unique(np.concatenate(held), return_counts=True)
-            held.clear()
-            word = words.hash[code >> 8]
-            open_words = ~np.isin(word, settled)
-            return pa.RecordBatch.from_arrays([pa.array(x[open_words]) for x in (word, code & 255, n)],
-                                              names=["word", "slot", "n"])
-
-        for batch in batches:
-            for first in range(0, batch.num_rows, CHUNK_ROWS):
-                found = tokens(batch.column(0).slice(first, CHUNK_ROWS).to_pylist())
-                # Places hold until the lexicon forgets its words.
-                if held and (len(words.place) > REMEMBERED_WORDS or sum(map(len, held)) > HELD_PAIRS):
-                    yield counted()
-                place = words.look_up([END, *chain.from_iterable(found)])
-                kind = words.unit[place]
-                held += [place[:-1] << 8 | kind[1:], place[1:] << 8 | kind[:-1] + CLASSES]
-        if held:
-            yield counted()
+        for chunk in chunks(batches):
+            words = split_words(chunk["text"])
+            kind, fixed = lexicon.look_up(words)[0], np.isin(words.hash, settled)
+            place = np.append(0, words.place)
+            code = np.concatenate([place[:-1] << 8 | kind[place[1:]], place[1:] << 8 | kind[place[:-1]] + CLASSES])
+            code, n = np.unique(code[~fixed[code >> 8]], return_counts=True)
+            yield pa.RecordBatch.from_pydict({"word": words.hash[code >> 8], "slot": code & 255, "n": n})
 
     return docs.select("text").mapInArrow(run, "word long, slot long, n long").groupBy("word", "slot").agg(F.sum("n").alias("n"))
 
 
-def nearest_class(between: np.ndarray):
-    """A function of words' slots, their counts and present classes that gives the classes most like them."""
+def nearest_class(between: np.ndarray, endings: np.ndarray):
+    """A function of words' slots, their counts and endings that gives the classes most like them."""
     table = np.hstack([between, between.T])
     share = np.hstack([between.sum(axis=0), between.sum(axis=1)]) + 1
     table += PRIOR * share / share.sum() * 2
@@ -256,10 +221,10 @@ def nearest_class(between: np.ndarray):
     total = np.repeat(np.stack(size, axis=1), CLASSES, axis=1)
     weight = np.log(table / total).T
 
-    @F.pandas_udf("int")
-    def choose(slots: pd.Series, counts: pd.Series, present: pd.Series) -> pd.Series:
-        sizes = slots.map(len).to_numpy()
-        slot, n, own = np.concatenate(slots.to_numpy()), np.concatenate(counts.to_numpy()), present.to_numpy(np.int64)
+    @F.arrow_udf("int")
+    def choose(slots: pa.Array, counts: pa.Array, ending: pa.Array) -> pa.Array:
+        sizes, own = slots.value_lengths().to_numpy(), endings[ending.to_numpy()]
+        slot, n = slots.flatten().to_numpy(), counts.flatten().to_numpy()
         word, first = np.repeat(np.arange(len(own)), sizes), np.cumsum(sizes) - sizes
         score = np.add.reduceat(n[:, None] * weight[slot], first)
         # The present class is judged without the word itself.
@@ -267,17 +232,73 @@ def nearest_class(between: np.ndarray):
         among = np.bincount(side, n, 2 * len(own))[side]
         left = np.log((table[own[word], slot] - n) / (total[own[word], slot] - among))
         score[np.arange(len(own)), own] = np.add.reduceat(n * left, first)
-        return pd.Series(score.argmax(axis=1), dtype="int32")
+        return pa.array(score.argmax(axis=1), pa.int32())
 
     return choose
 
 
-def known_words(counts: DataFrame, most: int = KNOWN_WORDS) -> pd.DataFrame:
-    """The most frequent words: all with a count so high that no more than ``most`` have it."""
-    sizes = counts.groupBy("n").count().orderBy(F.desc("n")).limit(most).toPandas()
+def known_words(counts: DataFrame, most: int = KNOWN_WORDS) -> tuple[pd.DataFrame, Column]:
+    """The most frequent words, and the condition that they meet: a count so high that no more than ``most`` have it.
+
+    The end of a text is always among them.
+    """
+    sizes = counts.groupBy("n").count().orderBy(F.desc("n")).limit(most).toArrow().to_pandas()
     high = sizes["n"][sizes["count"].cumsum() <= most]
-    least = int(high.min()) if len(high) else None
-    return counts.where(F.lit(False) if least is None else F.col("n") >= least).toPandas()
+    chosen = (F.col("n") >= (int(high.min()) if len(high) else 1 << 62)) | (F.col("word") == int(END))
+    return counts.where(chosen).toArrow().to_pandas(), chosen
+
+
+def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary column, one after the other, and how many each row has."""
+    sizes = pc.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64)
+    start = np.frombuffer(column.buffers()[1], np.int32)[column.offset] if len(column) else 0
+    return np.frombuffer(column.buffers()[2] or b"", np.uint8)[start:start + sizes.sum()], sizes
+
+
+def packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The binary column that ``flat`` takes apart."""
+    offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values.astype(np.uint8))])
+
+
+def class_strings(docs: DataFrame, lexicon: Lexicon, rarer: DataFrame) -> DataFrame:
+    """Each text as its words' ``classes``, with ``n_known`` and ``known_part``: of words seen in training, how many
+    there are and the sum of log10 of their counts plus one."""
+
+    def read(batches):
+        for chunk in chunks(batches):
+            words = split_words(chunk["text"])
+            unit, count = (x[words.place] for x in lexicon.look_up(words))
+            first, is_open = np.cumsum(words.sizes) - words.sizes, count < 0
+            total = lambda x: np.add.reduceat(x, first)
+            waiting = np.append(0, np.cumsum(total(is_open.astype(np.int32)))).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [*(chunk[c] for c in ("row", "doc_id", "learnt")), packed(unit + OPEN * is_open, words.sizes),
+                 pa.array(total((count > 0).astype(np.int64))), pa.array(total(np.log10(np.maximum(count, 0) + 1))),
+                 pa.ListArray.from_arrays(waiting, words.hash[words.place[is_open]])],
+                names=["row", "doc_id", "learnt", "classes", "n_known", "known_part", "open"])
+
+    kept = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, learnt boolean, classes binary, n_known long, known_part double"
+    # Rows have numbers of their own, since keys may repeat.
+    texts = saved(docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        read, f"row long, {kept}, open array<long>"), "open-classes")
+    found = texts.select("row", F.posexplode("open").alias("at", "word")).join(rarer, "word").groupBy("row").agg(
+        F.collect_list("at").alias("at"), F.collect_list("class").alias("class"), F.collect_list("n").alias("n"))
+
+    def fill(batches):
+        for batch in batches:
+            codes, sizes = flat(batch["classes"])
+            codes, first = codes.copy(), np.cumsum(sizes) - sizes
+            number = pc.fill_null(pc.list_value_length(batch["at"]), 0).to_numpy(zero_copy_only=False)
+            at, kind, n = (batch[c].flatten().to_numpy() for c in ("at", "class", "n"))
+            row, gaps = np.repeat(np.arange(len(sizes)), number), np.flatnonzero(codes >= OPEN)
+            codes[gaps[np.searchsorted(gaps, first)[row] + at]] = kind
+            part = batch["known_part"].to_numpy() + np.bincount(row, np.log10(n + 1), len(sizes))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["learnt"], packed(codes % OPEN, sizes), pa.array(batch["n_known"].to_numpy() + number),
+                 pa.array(part)], names=["doc_id", "learnt", "classes", "n_known", "known_part"])
+
+    return saved(texts.drop("open").join(found, "row", "left").mapInArrow(fill, kept), "classes-of-texts")
 
 
 def score_texts(docs: DataFrame, training: Column, most_known: int = KNOWN_WORDS) -> DataFrame:
@@ -287,93 +308,52 @@ def score_texts(docs: DataFrame, training: Column, most_known: int = KNOWN_WORDS
     ``base_score`` (words alone, add-one) and ``score`` (the class model), both
     as log10 probabilities of the whole text, and its ``perplexity``.
     """
-    learnt = docs.where(training)
+    docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("learnt"))
+    learnt = docs.where("learnt")
     counts = saved(count_words(learnt), "word-counts")
     all_tokens, all_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    known = known_words(counts, most_known).sort_values(["n", "word"], ascending=False, ignore_index=True)
+    known, is_known = known_words(counts, most_known)
+    known = known.sort_values(["n", "word"], ascending=False, ignore_index=True)
     unit = known["ending"].to_numpy().copy()
-    end = xxhash.xxh3_64_intdigest(END)
-    end -= (end >> 63) << 64
-    frequent = np.flatnonzero(known["word"] != end)[:FREQUENT_WORDS]
+    frequent = np.flatnonzero(known["word"] != END)[:FREQUENT_WORDS]
     unit[frequent] = np.arange(1, len(frequent) + 1)
-    unit[known["word"] == end] = 0
     order = np.argsort(known["word"].to_numpy())
-    lexicon = tuple(x[order] for x in (known["word"].to_numpy(), known["n"].to_numpy(), unit))
+    hashes, n, unit = (x[order] for x in (known["word"].to_numpy(), known["n"].to_numpy(), unit))
 
-    units = bigrams(learnt, lexicon, UNITS)
+    units = unit_transitions(learnt, Lexicon(hashes, n, unit, np.arange(UNITS)))
     of = exchange_classes(units)
-    least = int(known["n"].min()) if len(known) else 1 << 62
     # Words clustered one by one stay in their classes.
-    settled = np.sort(known["word"].to_numpy()[unit <= FREQUENT_WORDS])
-    single = docs.sparkSession.createDataFrame(
-        pd.DataFrame({"word": known["word"][unit <= FREQUENT_WORDS], "single": of[unit[unit <= FREQUENT_WORDS]]}),
-        "word long, single int")
-    start = F.array(*[F.lit(int(c)) for c in of])[F.col("ending")]
+    single = unit <= FREQUENT_WORDS
+    settled = docs.sparkSession.createDataFrame(
+        pd.DataFrame({"word": hashes[single], "class": of[unit[single]]}), "word long, class int")
     member = np.eye(CLASSES)[of]
-    nearest = nearest_class(member.T @ units @ member)(F.col("near.slot"), F.col("near.n"), F.col("start"))
-    around = neighbours(learnt, (*lexicon[:2], of[lexicon[2]], of), settled).groupBy("word").agg(
+    nearest = nearest_class(member.T @ units @ member, of)(F.col("near.slot"), F.col("near.n"), F.col("ending"))
+    around = neighbours(learnt, Lexicon(hashes, n, of[unit], of), hashes[single]).groupBy("word").agg(
         F.collect_list(F.struct("slot", "n")).alias("near"))
-    moved = counts.select("word", "n", start.alias("start")).join(around, "word").select("word", "n", nearest.alias("class"))
-    classes = saved(moved.unionByName(counts.join(F.broadcast(single), "word").select("word", "n", F.col("single").alias("class"))),
-                    "classes")
-    table = classes.where(F.col("n") >= least).toPandas().sort_values("word")
-    lexicon = (*(table[c].to_numpy() for c in ("word", "n", "class")), of)
-    rarer = classes.where(F.col("n") < least)
-
-    between = bigrams(learnt, lexicon, CLASSES, rarer)
+    classes = saved(counts.join(around, "word").select("word", "n", nearest.alias("class")).unionByName(
+        counts.join(F.broadcast(settled), "word").select("word", "n", "class")), "classes")
+    table = classes.where(is_known).toArrow().to_pandas().sort_values("word")
+    lexicon = Lexicon(*(table[c].to_numpy() for c in ("word", "n", "class")), of)
+
+    texts = class_strings(docs, lexicon, classes.where(~is_known))
+    end = int(of[0])
+    between = transitions(texts.where("learnt"), "classes", lambda batches: (
+        flat(b["classes"])[0].astype(np.int64) for b in batches if b.num_rows), end, CLASSES)
     sizes, words_of_class = np.zeros(CLASSES), np.zeros(CLASSES)
-    types = classes.groupBy("class").agg(F.count("*").alias("words"), F.sum("n").alias("n")).toPandas()
+    types = classes.groupBy("class").agg(F.count("*").alias("words"), F.sum("n").alias("n")).toArrow().to_pandas()
     sizes[types["class"]], words_of_class[types["class"]] = types["n"], types["words"]
     share = (sizes + 1) / (sizes.sum() + CLASSES)
     follow = np.log10((between + PRIOR * share) / (between.sum(axis=1, keepdims=True) + PRIOR))
-    within = np.log10(sizes + words_of_class + 1)
-    base = float(np.log10(all_tokens + all_words + 1))
-
-    def run(batches):
-        words = Lexicon(*lexicon)
-        for batch in batches:
-            for first in range(0, batch.num_rows, CHUNK_ROWS):
-                ids = batch.column(0).slice(first, CHUNK_ROWS)
-                found = tokens(batch.column(1).slice(first, CHUNK_ROWS).to_pylist())
-                sizes = np.array([len(x) for x in found])
-                place = words.look_up([END, *chain.from_iterable(found)])
-                kind = words.unit[place]
-                count = words.count[place[1:]]
-                starts = np.cumsum(sizes) - sizes
-                total = lambda x: np.add.reduceat(x.astype(float), starts)
-                known_part = total(np.log10(np.maximum(count, 0) + 1))
-                # Pairs with a rarer word wait for its class.
-                rare = words.count[place] < 0
-                wait = rare[1:] | rare[:-1]
-                path = total(np.where(wait, 0, follow[kind[:-1], kind[1:]] - within[kind[1:]]))
-                row = np.repeat(np.arange(len(sizes)), sizes)[wait]
-                whole = np.arange(len(ids) + len(row)) < len(ids)
-                pad, none = np.zeros(len(ids), np.int64), np.zeros(len(row), np.int64)
-                pair = lambda x: np.concatenate([pad, x[wait]])
-                word = lambda at, is_rare: pa.array(pair(words.hash[at]), mask=~np.concatenate([pad > 0, is_rare[wait]]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.concat_arrays([ids, ids.take(pa.array(row))]), pa.array(whole),
-                     word(place[:-1], rare[:-1]), pa.array(pair(kind[:-1])), word(place[1:], rare[1:]), pa.array(pair(kind[1:])),
-                     *(pa.array(np.concatenate([a, b])) for a, b in (
-                         (sizes, none), (total(count > 0).astype(np.int64), none),
-                         (known_part, none.astype(float)), (path, none.astype(float))))],
-                    names=["doc_id", "whole", "before", "before_class", "word", "class", "n", "n_known", "known_part", "path"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    parts = saved(docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, whole boolean, before long, before_class long, word long, class long, n long, n_known long, "
-             "known_part double, path double"), "text-parts")
-
-    waiting = parts.where("not whole").select("doc_id", "before", "before_class", "word", "class")
-    rare = with_class(with_class(waiting, rarer, "before", "a", "_"), rarer, "word", "b", "count")
-    a, b = F.coalesce("a", "before_class"), F.coalesce("b", "class")
-    step = F.array(*[F.lit(float(x)) for x in (follow - within).ravel()])[(a * CLASSES + b).cast("int")]
-    rare = rare.groupBy("doc_id").agg(F.count("count").alias("rare_known"), F.sum(step).alias("rare_path"),
-                                      F.coalesce(F.sum(F.log10(F.col("count") + 1)), F.lit(0.0)).alias("rare_part"))
-    whole = parts.where("whole").join(rare, "doc_id", "left").na.fill(0, ["rare_known", "rare_part", "rare_path"])
-    words_part = F.col("known_part") + F.col("rare_part")
-    return whole.select(
-        "doc_id", F.col("n").alias("n_tokens"), (F.col("n_known") + F.col("rare_known")).alias("n_known"),
-        F.lit(all_tokens).cast("long").alias("train_tokens"), (words_part - F.col("n") * base).alias("base_score"),
-        (words_part + F.col("path") + F.col("rare_path")).alias("score"),
+    step = follow - np.log10(sizes + words_of_class + 1)
+
+    @F.arrow_udf("double")
+    def path(classes: pa.Array) -> pa.Array:
+        codes, sizes = flat(classes)
+        return pa.array(np.add.reduceat(step[np.append(end, codes[:-1]), codes], np.cumsum(sizes) - sizes))
+
+    n_tokens = F.octet_length("classes").cast("long")
+    return texts.select(
+        "doc_id", n_tokens.alias("n_tokens"), "n_known", F.lit(all_tokens).cast("long").alias("train_tokens"),
+        (F.col("known_part") - n_tokens * float(np.log10(all_tokens + all_words + 1))).alias("base_score"),
+        (F.col("known_part") + path("classes")).alias("score"),
     ).withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
