@@ -2,9 +2,8 @@
 a stream.
 
 State lives in the streaming aggregation (``max`` of an ordered struct per
-profile, kept in the checkpointed state store); each micro-batch emits the
-profiles it changed and merges them into the state that the batch before it
-wrote.
+profile, kept in the checkpointed state store); each micro-batch writes the
+profiles it changed, and readers merge the changes since the last whole state.
 Because the merge is a max, a late row with an older CreatedOn can never
 replace a newer one, replayed copies change nothing, and a restart from the
 checkpoint continues with the same result.
@@ -22,11 +21,11 @@ from docweave.operators.relational import latest_per_key
 from docweave.streaming import store
 
 
-
 def order():
     """Newest first: a known CreatedOn, then the time, then InstanceID."""
     return [F.col("CreatedOn").isNotNull(), F.col("CreatedOn"), F.col("InstanceID")]
 
+
 PAYLOAD = ["InstanceID", "CreatedOn", "RequestType", "AgreementReqSummary"]
 LATEST = ["InstanceID", "CreatedOn", "RequestType", "AgreementRequestSummary"]
 
@@ -42,12 +41,16 @@ def latest_updates(history_stream: DataFrame) -> DataFrame:
         "AgreementReqSummary", "AgreementRequestSummary")
 
 
+def merged(changes: DataFrame) -> DataFrame:
+    """The latest of each profile's rows."""
+    return latest_per_key(changes, ["ProfileID"], order(), LATEST)
+
+
 def start_latest_requests(history_stream: DataFrame, checkpoint: str, state: str,
                           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start the stream; the latest requests after batch N are in ``state/batch_id=N``."""
+    """Start the stream; ``read_latest_requests`` reads what it keeps under ``state``."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        before = store.newest_batch(batch.sparkSession, state, LATEST_SCHEMA, before=batch_id)
-        store.write_batch(latest_per_key(before.unionByName(batch), ["ProfileID"], order(), LATEST), state, batch_id)
+        store.write_changes(batch, state, LATEST_SCHEMA, merged, batch_id)
 
     writer = (latest_updates(history_stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
@@ -57,7 +60,7 @@ def start_latest_requests(history_stream: DataFrame, checkpoint: str, state: str
 
 def read_latest_requests(spark: SparkSession, state: str) -> DataFrame:
     """Current latest request per profile: the state after the last batch."""
-    return store.newest_batch(spark, state, LATEST_SCHEMA)
+    return store.state_after(spark, state, LATEST_SCHEMA, merged)
 
 
 def history_stream_latest(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:

@@ -39,7 +39,7 @@ def start_queue_documents(queue_stream: DataFrame, t: AgreementTables, state: st
         new_keys = (workflow.pending_rows(batch).filter(F.col("BusinessGroup").isin(*workflow.BUILDERS))
                     .select("ProfileID", "BusinessGroup"))
         # A replayed batch starts from what was pending before it, as the first time.
-        pending = store.newest_batch(spark, f"{state}/pending", PENDING, before=batch_id)
+        pending = store.read_between(spark, f"{state}/pending", PENDING, batch_id - 1, batch_id - 1)
         due = F.col("due") <= batch_id
         asked = new_keys.withColumn("failures", F.lit(0)).unionByName(pending.where(due).drop("due"))
         keys = asked.groupBy("ProfileID", "BusinessGroup").agg(F.max("failures").alias("failures"))

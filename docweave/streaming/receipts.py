@@ -1,40 +1,32 @@
 """Delivery status kept current from a stream of receipts.
 
 The streaming aggregation keeps each profile's latest receipt (greatest
-ReceivedAt, then ReceiptID) in the state store.  Every micro-batch appends
-the changed profiles to the state of the batch before, writes that as its own
-state, and from it a complete new queue snapshot -- never over the one being
-read.
+ReceivedAt, then ReceiptID) in the state store.  Every micro-batch writes the
+profiles whose latest receipt it changed.  The queue's status follows from those
+and the queue as it is when read, so entries added since then count, and no batch
+rewrites the queue.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField, StructType,
-                               TimestampNTZType)
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType
 
 from docweave import schemas
 from docweave.plans.delivery import apply_receipts, latest_receipts
-from docweave.sources.tables import AgreementTables, tables
+from docweave.sources.tables import tables
 from docweave.streaming import store
 
 RECEIPT_STATE = StructType([StructField("ProfileID", LongType()), StructField("ReceiptID", LongType()),
                             StructField("ReceivedAt", TimestampNTZType()), StructField("http_status", IntegerType())])
 
 
-def start_receipt_status(receipt_stream: DataFrame, t: AgreementTables, checkpoint: str, state: str,
-                         snapshots: str, available_now: bool = True,
-                         processing_time: str | None = None) -> StreamingQuery:
-    """Keep a queue snapshot current; every batch reads the queue of ``t`` afresh, so new entries count."""
-    spark = receipt_stream.sparkSession
-
+def start_latest_receipts(receipt_stream: DataFrame, checkpoint: str, state: str, available_now: bool = True,
+                          processing_time: str | None = None) -> StreamingQuery:
+    """Keep each profile's latest receipt under ``state``."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        before = store.newest_batch(spark, state, RECEIPT_STATE, before=batch_id)
-        store.write_batch(latest_receipts(before.unionByName(batch)), state, batch_id)
-        latest = spark.read.parquet(store.batch_path(state, batch_id))
-        store.write_batch(apply_receipts(t.fresh().queue, latest), snapshots, batch_id)
+        store.write_changes(batch, state, RECEIPT_STATE, latest_receipts, batch_id)
 
     writer = (latest_receipts(receipt_stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
@@ -42,24 +34,14 @@ def start_receipt_status(receipt_stream: DataFrame, t: AgreementTables, checkpoi
     return writer.start()
 
 
-def read_latest_snapshot(spark: SparkSession, snapshots: str, queue: DataFrame) -> DataFrame:
-    """The queue snapshot of the highest batch id (the queue unchanged when
-    no batch has run)."""
-    schema = StructType([StructField("QueueID", LongType()), StructField("ProfileID", LongType()),
-                         StructField("Status", StringType()), StructField("changed", BooleanType())])
-    all_snaps = store.read_batches(spark, snapshots, schema)
-    last = all_snaps.agg(F.max(store.BATCH_COLUMN).alias("__last"))
-    snap = all_snaps.join(last, F.col(store.BATCH_COLUMN) == F.col("__last")).drop(store.BATCH_COLUMN, "__last")
-    unchanged = queue.select("QueueID", "ProfileID", "Status", F.lit(False).alias("changed"))
-    return snap.unionByName(unchanged.join(snap.select("QueueID"), "QueueID", "left_anti")
-                            .join(last.filter(F.col("__last").isNotNull()), how="left_anti"))
+def current_status(spark: SparkSession, state: str, queue: DataFrame) -> DataFrame:
+    """Every entry of ``queue`` with its status after the receipts so far; unchanged where there are none."""
+    return apply_receipts(queue, store.state_after(spark, state, RECEIPT_STATE, latest_receipts))
 
 
 def receipts_stream_status(spark: SparkSession, source: str, work_dir: str | None = None) -> DataFrame:
-    """Queue snapshot after streaming every receipt of ``source``."""
+    """Status of the queue after streaming every receipt of ``source``."""
     checkpoint, state = store.stream_dirs(spark, "receipts-stream", work_dir)
-    snapshots = state.rsplit("/", 1)[0] + "/snapshots"
-    t = tables(spark, source)
     stream = store.read_table_stream(spark, source, "delivery_receipts", schemas.DELIVERY_RECEIPTS)
-    start_receipt_status(stream, t, checkpoint, state, snapshots).awaitTermination()
-    return read_latest_snapshot(spark, snapshots, t.queue)
+    start_latest_receipts(stream, checkpoint, state).awaitTermination()
+    return current_status(spark, state, tables(spark, source).queue)

@@ -49,17 +49,33 @@ def test_receipts_stream_equals_batch_update(spark):
     t = tables(spark, source)
     r = t.receipts
     _drop(spark, r.filter("ReceiptID % 3 = 0"), incoming, "delivery_receipts", "-1")
-    checkpoint, state, snaps = f"{work}/cp", f"{work}/state", f"{work}/snapshots"
+    checkpoint, state = f"{work}/cp", f"{work}/state"
     stream = store.read_table_stream(spark, incoming, "delivery_receipts", schemas.DELIVERY_RECEIPTS)
-    receipts.start_receipt_status(stream, t, checkpoint, state, snaps).awaitTermination()
+    receipts.start_latest_receipts(stream, checkpoint, state).awaitTermination()
     _drop(spark, r.filter("ReceiptID % 3 <> 0"), incoming, "delivery_receipts", "-2")
     _drop(spark, r, incoming, "delivery_receipts", "-3")
     stream = store.read_table_stream(spark, incoming, "delivery_receipts", schemas.DELIVERY_RECEIPTS)
-    receipts.start_receipt_status(stream, t, checkpoint, state, snaps).awaitTermination()
-    got = receipts.read_latest_snapshot(spark, snaps, t.queue)
+    receipts.start_latest_receipts(stream, checkpoint, state).awaitTermination()
+    got = receipts.current_status(spark, state, t.queue)
     assert_same_rows(got, source, delivery.DELIVERY_STATUS_UPDATE_SQL)
 
 
+def test_batches_write_only_what_they_change(spark, monkeypatch):
+    monkeypatch.setattr(store, "MERGE_EVERY", 3)
+    folder = tempfile.mkdtemp(prefix="changes-")
+    source = tables(spark, data_dir("odd")).receipts
+    merge, schema = delivery.latest_receipts, receipts.RECEIPT_STATE
+    rows_in = lambda n: store.read_between(spark, folder, schema, n, n).count()
+    assert store.state_after(spark, folder, schema, merge).count() == 0
+    for number in range(5):
+        changes = merge(source.filter(f"ReceiptID % 5 = {number}"))
+        for _ in range(2):  # each batch is run again
+            store.write_changes(changes, folder, schema, merge, number)
+        so_far = merge(source.filter(f"ReceiptID % 5 <= {number}"))
+        assert sorted(rows_of_spark(store.state_after(spark, folder, schema, merge))) == sorted(rows_of_spark(so_far))
+        assert rows_in(number) == (so_far if number == 3 else changes).count()
+
+
 def test_status_transitions_are_idempotent(spark):
     t = tables(spark, data_dir("sf0.01"))
     once = delivery.apply_receipts(t.queue, delivery.latest_receipts(t.receipts))
