@@ -41,6 +41,8 @@ FLOOR = 0.1
 CUT = 35.9
 MEDIAN_DISTANCE = 4.351
 MOST_STEPS = 10
+# Facts about groups, some hundred bytes each, are broadcast if there are no more groups than this.
+FEW_GROUPS = 20_000
 VECTOR = ["symbols", "capitals", "marks", "repeats", "word_length"]
 
 
@@ -64,11 +66,19 @@ def inverted(flat: Column) -> Column:
     return F.pandas_udf(invert, "precision array<double>, logdet double")(flat)
 
 
-def with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
+def with_facts(rows: DataFrame, facts: DataFrame, few: bool, how: str = "inner") -> DataFrame:
+    """Add the facts about each row's group.
+
+    With ``few`` groups the rows stay where they are, so it doesn't matter how many of them one group has.
+    """
+    return rows.join(F.broadcast(facts) if few else facts, "pool", how)
+
+
+def with_distance(rows: DataFrame, estimates: DataFrame, few: bool) -> DataFrame:
     """Add ``distance``: the squared Mahalanobis distance to the row's group."""
     off = [F.col(v) - F.col("centre")[i] for i, v in enumerate(VECTOR)]
     terms = [F.col("precision")[i * len(VECTOR) + j] * a * b for i, a in enumerate(off) for j, b in enumerate(off)]
-    return rows.join(estimates, "pool").withColumn("distance", sum(terms[1:], terms[0]))
+    return with_facts(rows, estimates, few).withColumn("distance", sum(terms[1:], terms[0]))
 
 
 def estimates_of(rows: DataFrame, factor: Column) -> DataFrame:
@@ -78,7 +88,7 @@ def estimates_of(rows: DataFrame, factor: Column) -> DataFrame:
     return found.select("pool", "centre", inverted(F.col("c")).alias("i")).select("pool", "centre", "i.*")
 
 
-def robust_estimates(rows: DataFrame) -> DataFrame:
+def robust_estimates(rows: DataFrame, few: bool) -> DataFrame:
     """Minimum-covariance-determinant centre and spread of every group."""
     quartiles = rows.groupBy("pool").agg(*[F.percentile_approx(v, [0.25, 0.5, 0.75]).alias(v) for v in VECTOR])
     spread = [F.pow((F.col(v)[2] - F.col(v)[0]) / 1.349, 2) if v == w else F.lit(0.0) for v in VECTOR for w in VECTOR]
@@ -86,9 +96,9 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
                              inverted(F.array(*spread)).alias("i")).select("pool", "centre", "i.*")
     estimates = saved(start, "spread")
     for step in range(MOST_STEPS):
-        placed = with_distance(rows, estimates)
+        placed = with_distance(rows, estimates, few)
         middle = placed.groupBy("pool").agg(F.percentile_approx("distance", 0.5).alias("middle"))
-        near = placed.join(middle, "pool").where("distance <= middle")
+        near = with_facts(placed, middle, few).where("distance <= middle")
         after = saved(estimates_of(near, F.lit(1.0)), "spread")
         fall = estimates.select("pool", F.col("logdet").alias("before")).join(after, "pool").agg(
             F.max(F.col("before") - F.col("logdet"))).first()[0]
@@ -96,7 +106,7 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
         if step and (fall is None or fall < 0.01):
             break
     # The nearest half has too small a spread; scale it by the median distance.
-    middle = with_distance(rows, estimates).groupBy("pool").agg(
+    middle = with_distance(rows, estimates, few).groupBy("pool").agg(
         (F.greatest(F.percentile_approx("distance", 0.5) / MEDIAN_DISTANCE, F.lit(1.0))).alias("factor"))
     scaled = F.transform("precision", lambda x: x / F.col("factor"))
     return saved(estimates.join(middle, "pool").select("pool", "centre", scaled.alias("precision")), "spread")
@@ -109,12 +119,13 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     counted = saved(text_statistics(docs, ["doc_id", "lang", "source"])
                     .withColumn("base_failed", failed).select("*", *transformed()), "statistics")
     group = F.to_json(F.struct("lang", "source"))
-    large = (counted.where("not base_failed").groupBy("lang", "source").count().where(F.col("count") >= LEAST_GROUP)
-             .select(group.alias("pool"), F.lit(True).alias("large")))
-    rows = counted.withColumn("pool", group).join(large, "pool", "left")
+    large = saved(counted.where("not base_failed").groupBy("lang", "source").count().where(F.col("count") >= LEAST_GROUP)
+                  .select(group.alias("pool"), F.lit(True).alias("large")), "groups")
+    few = large.count() <= FEW_GROUPS
+    rows = with_facts(counted.withColumn("pool", group), large, few, "left")
     judged = rows.where("not base_failed and large")
-    estimates = robust_estimates(judged).select("pool", "centre", "precision")
-    passed = with_distance(judged, estimates).withColumn("kept", F.col("distance") <= CUT)
+    estimates = robust_estimates(judged, few).select("pool", "centre", "precision")
+    passed = with_distance(judged, estimates, few).withColumn("kept", F.col("distance") <= CUT)
     out = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return passed.select(*out, "kept", "distance").unionByName(
         rows.where("base_failed or large is null").select(
