@@ -68,11 +68,12 @@ def hilbert_order(df: DataFrame, dimensions: list[str], key: str, bits: int = LE
         points = with_number(points, dimension)
     steps = [i / (1 << bits) for i in range(1, 1 << bits)]
     found = points.agg(*[F.percentile_approx(f"_{d}", steps).alias(d) for d in dimensions]).first()
-    bounds = [np.unique(np.array(found[d] or [], float)) for d in dimensions]
+    # A value's level is how many of the quantiles lie below it, so few distinct values spread over all levels too.
+    bounds = [np.array(found[d] or [], float) for d in dimensions]
 
     @F.pandas_udf("long")
     def curve(values: pd.DataFrame) -> pd.Series:
-        levels = [np.where(values[c].isna(), 0, np.searchsorted(b, values[c], "right"))
+        levels = [np.where(values[c].isna(), 0, np.maximum(np.searchsorted(b, values[c]), 1))
                   for c, b in zip(values.columns, bounds)]
         return pd.Series(curve_index(levels, bits))
 
@@ -95,10 +96,14 @@ def hilbert_shards(df: DataFrame, dimensions: list[str], key: str, shards: int)
 
 
 def write_shards(df: DataFrame, shards: DataFrame, key: str, path: str) -> None:
-    """Write ``df`` as one folder per shard, each file in curve order."""
-    placed = df.join(shards.select(key, "shard", "position"), key)
-    (placed.repartitionByRange("position").sortWithinPartitions("position").drop("position")
-     .write.partitionBy("shard").parquet(path))
+    """Write ``df`` as one folder per shard, each file in curve order.
+
+    ``shards`` has the ``shard`` and ``slot`` of every ``key``, which must be unique.  Columns of ``df`` with
+    these names give way to them; ``slot`` is kept, so that the order can be told later.
+    """
+    places = shards.select(F.col(key).alias("_key"), "shard", "slot")
+    placed = df.drop("shard", "slot").join(places, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
+    placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(docs: DataFrame, shards: int = 8) -> DataFrame:

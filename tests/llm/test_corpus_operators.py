@@ -303,6 +303,29 @@ def test_rare_words_join_the_class_of_their_neighbours(spark, monkeypatch):
     assert all(small[i].score == pytest.approx(whole[i].score) and small[i].n_known == whole[i].n_known for i in whole)
 
 
+def test_written_shards_can_be_skipped(spark, tmp_path):
+    langs, sources = ["de", "en", "fr", "it"], ["news", "web", "wiki", "talk"]
+    docs = spark.createDataFrame(
+        [(i, "x" * (i % 50), langs[i % 4], sources[i // 4 % 4], "mine") for i in range(800)],
+        "doc_id long, text string, lang string, source string, slot string").repartition(5)
+    shards = hilbert.document_shards(docs, 16)
+    hilbert.write_shards(docs, shards, "doc_id", str(tmp_path / "shards"))
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert {(r.doc_id, r.shard, r.slot) for r in written.collect()} == {(r.doc_id, r.shard, r.slot) for r in shards.collect()}
+    # On average, a filter on either column can skip half of the shards.
+    for column in ("lang", "source"):
+        spread = written.groupBy(column).agg(F.count_distinct("shard").alias("n")).collect()
+        assert len(spread) == 4 and sum(r.n for r in spread) / 4 <= 8, spread
+
+
+def test_verdicts_are_the_same_with_many_groups(spark, monkeypatch):
+    docs = documents(spark, [prose(i, 80 + i % 9, 4) for i in range(150)] + ["#$% " * 10 + prose(9, 70)] + texts())
+    verdicts = lambda: {r.doc_id: (r.kept, r.n_words) for r in rules.quality_verdicts(docs).collect()}
+    few = verdicts()
+    monkeypatch.setattr(rules, "FEW_GROUPS", 0)
+    assert verdicts() == few
+
+
 def test_preferences_tell_good_from_bad(spark):
     good = [prose(i, 60 + i, 4) for i in range(80)]
     docs = documents(spark, good + [t.upper().replace(" ", "!! ") for t in good] + texts())
