@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +35,21 @@ def usable(rows, zero):
     return kept
 
 
+@pytest.mark.parametrize("block", [50, 4096])
+def test_every_block_meets_every_other_in_many_partitions(spark, monkeypatch, block):
+    monkeypatch.setattr(blocks.compare_blocks, "__defaults__", (block,))
+    rows = spark.range(300).selectExpr("id AS vec_id", "array(double(id)) AS vector")
+
+    def met(left, right):
+        return pa.table({"pairs": pa.array([len(left) * len(right)], pa.int64())})
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert sum(r.pairs for r in blocks.compare_blocks(rows, rows, met, "pairs long").collect()) == 300 * 300
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.mark.parametrize("block", [50, 4096])
 def test_nearest_rows_equal_a_full_comparison(spark, monkeypatch, block):
     monkeypatch.setattr(blocks.compare_blocks, "__defaults__", (block,))
