@@ -2,7 +2,8 @@
 
 An anchor's positives are its highest-scoring other rows of the same label.  A
 negative of a pair scores between two shares of what the positive scores.  The
-score is the inner product, which is exact for whole components.
+score is the inner product.  Vectors of an integer type have integer scores, exact
+up to 64 bits.
 
 Both are searched by threshold joins over blocks.  Dimensions are indexed in
 steps, each with the rows that have to be looked at there: a row's leading
@@ -21,13 +22,14 @@ Higher scores come first, then smaller ``vec_id``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docweave.llm.blocks import compare_blocks, finite, first_of_each, matrices
 from docweave.llm.common import saved
@@ -44,6 +46,9 @@ POSITIVE_THRESHOLDS = (0.5, 0.35)
 NEGATIVE_THRESHOLDS = (0.95,)
 # Sums in floating point may be this much off.
 SLACK = 1 + 1e-12
+# Pairs whose integer score a task computes at a time, and the range of such scores.
+PAIRS = 50_000
+LEAST, GREATEST = -2 ** 63 + 1, 2 ** 63 - 1
 
 
 def leading_norms(vectors: np.ndarray) -> np.ndarray:
@@ -83,6 +88,16 @@ def pairs_above(anchors: np.ndarray, rows: np.ndarray, least: np.ndarray) -> tup
     return anchor[enough], row[enough], score[enough]
 
 
+def integer_scores(a: np.ndarray, b: np.ndarray, score: np.ndarray) -> np.ndarray:
+    """Inner products of paired rows of integers, of which ``score`` has the rounded values.
+
+    Sums that overflow on the way still end right.  Scores over 64 bits become the
+    least or greatest number.
+    """
+    exact = np.einsum("ij,ij->i", a, b)
+    return np.where(np.abs(score) < 2.0 ** 63, exact, np.where(score < 0, LEAST, GREATEST))
+
+
 def best_in_ranges(asked: pa.Table, a: np.ndarray, held: pa.Table, b: np.ndarray, same_label: bool,
                    most: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The first ``most`` rows of a block in each range of each anchor."""
@@ -93,7 +108,12 @@ def best_in_ranges(asked: pa.Table, a: np.ndarray, held: pa.Table, b: np.ndarray
     count = pc.list_value_length(ranges).to_numpy()
     key, low, high = (pc.struct_field(ranges.flatten(), i).to_numpy() for i in range(3))
     first = np.cumsum(count) - count
-    least = np.minimum.reduceat(low, first)
+    norms, longest = np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1).max()
+    # Rounded scores may be this much too low.
+    least = np.minimum.reduceat(low, first) - norms * longest * (SLACK - 1)
+    whole = pa.types.is_integer(asked["vector"].type.value_type)
+    if whole:
+        c, d = (t["vector"].combine_chunks().flatten().to_numpy().reshape(m.shape) for t, m in ((asked, a), (held, b)))
     groups = [(labels == x, row_labels == x) for x in np.unique(labels)] if same_label else [
         (np.ones(len(a), bool), np.ones(len(b), bool))]
     for anchors_here, rows_here in ((np.flatnonzero(x), np.flatnonzero(y)) for x, y in groups):
@@ -105,21 +125,43 @@ def best_in_ranges(asked: pa.Table, a: np.ndarray, held: pa.Table, b: np.ndarray
             anchor, row = some[anchor], rows_here[row]
             fits = (ids[anchor] != row_ids[row]) & ((labels[anchor] == row_labels[row]) == same_label)
             anchor, row, score = anchor[fits], row[fits], score[fits]
+            if whole and norms.max() * longest < 2 ** 53:
+                score = score.astype(np.int64)
+            elif whole:
+                score = np.concatenate([np.zeros(0, np.int64), *(
+                    integer_scores(c[anchor[j:j + PAIRS]], d[row[j:j + PAIRS]], score[j:j + PAIRS])
+                    for j in range(0, len(row), PAIRS))])
             for nth in range(int(count[some].max())):
                 at = first[anchor] + np.minimum(nth, count[anchor] - 1)
                 inside = np.flatnonzero((nth < count[anchor]) & (score >= low[at]) & (score <= high[at]))
                 best = inside[first_of_each(anchor[inside], (-score[inside], row_ids[row[inside]]), most)]
+                if whole and np.isin(score[best], (LEAST, GREATEST)).any():
+                    raise OverflowError("a score does not fit into 64 bits")
                 yield ids[anchor[best]], key[at[best]], row_ids[row[best]], score[best]
 
 
+def score_type(rows: DataFrame) -> str:
+    """The type of the scores of ``rows``: that of their components, widened."""
+    return "long" if isinstance(rows.schema["vector"].dataType.elementType, T.IntegralType) else "double"
+
+
+def share_of(score: str, percent: int, kind: str, rounded: Callable[[Column], Column]) -> Column:
+    """So many per cent of a score; of an integer score ``rounded`` to an integer, without overflow."""
+    if kind == "double":
+        return F.col(score) * percent / 100
+    return F.expr(f"{score} div 100 * {percent}") + rounded(F.col(score) % 100 * percent / 100).cast("long")
+
+
 def first_in_ranges(rows: DataFrame, ranges: DataFrame, same_label: bool, most: int, thresholds: tuple) -> DataFrame:
     """The first ``most`` rows in each range of scores.
 
     ``ranges`` has ``vec_id`` (the anchor), ``key``, ``low``, ``high`` and ``reach``, of which
     ``thresholds`` are shares.  Returns ``anchor_id``, ``key``, ``vec_id``, ``score`` and ``rank``.
     """
+    kind = score_type(rows)
+
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0),)]
+        found = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.int64 if kind == "long" else float),)]
         for pair in matrices(left, right):
             found += best_in_ranges(*pair, same_label, most)
         return pa.table([np.concatenate(x) for x in zip(*found)], names=["anchor_id", "key", "vec_id", "score"])
@@ -127,10 +169,11 @@ def first_in_ranges(rows: DataFrame, ranges: DataFrame, same_label: bool, most:
     order = Window.partitionBy("anchor_id", "key").orderBy(F.desc("score"), "vec_id")
     left, full = saved(ranges, "ranges"), []
     for share in (*thresholds, None):
-        low = F.col("low") if share is None else F.greatest("low", F.col("reach") * share)
+        # Any threshold will do for the first joins, so it may be rounded and bounded.
+        low = F.col("low") if share is None else F.greatest("low", F.least(F.col("reach") * share, F.lit(9e18)).cast(kind))
         asked = rows.join(left.groupBy("vec_id").agg(F.collect_list(F.struct("key", low.alias("low"), "high"))
                                                      .alias("ranges")), "vec_id")
-        found = compare_blocks(saved(asked, "anchors"), rows, compare, "anchor_id long, key long, vec_id long, score double")
+        found = compare_blocks(saved(asked, "anchors"), rows, compare, f"anchor_id long, key long, vec_id long, score {kind}")
         found = saved(found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most), "found")
         if share is None:
             full.append(found)
@@ -155,13 +198,15 @@ def hard_negatives(vectors: DataFrame, anchors: Column, positives: int = POSITIV
     usable = vectors.where(finite("vector") & F.col("label").isNotNull())
     rows = saved(usable.groupBy("vec_id").agg(F.min(F.struct("vector", "label")).alias("row"))
                  .select("vec_id", "row.label", "row.vector"), "vectors")
+    kind = score_type(rows)
+    ends = (LEAST, GREATEST) if kind == "long" else (float("-inf"), float("inf"))
     size = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     every = rows.where(anchors).select(
-        "vec_id", F.lit(0).cast("long").alias("key"), F.lit(float("-inf")).alias("low"), F.lit(float("inf")).alias("high"),
+        "vec_id", F.lit(0).cast("long").alias("key"), *(F.lit(end).alias(name) for end, name in zip(ends, ("low", "high"))),
         size.alias("reach"))
     pairs = saved(first_in_ranges(rows, every, True, positives, POSITIVE_THRESHOLDS).select(
         "anchor_id", F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score")), "positives")
-    low, high = (F.col("positive_score") * share / 100 for share in within)
+    low, high = (share_of("positive_score", share, kind, rounded) for share, rounded in zip(within, (F.ceil, F.floor)))
     ranges = pairs.select(F.col("anchor_id").alias("vec_id"), F.col("positive_id").alias("key"), low.alias("low"),
                           high.alias("high"), F.col("positive_score").alias("reach")).where("low <= high")
     found = first_in_ranges(rows, ranges, False, negatives, NEGATIVE_THRESHOLDS)

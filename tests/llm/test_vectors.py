@@ -101,6 +101,22 @@ def test_hard_negatives_equal_a_full_comparison(spark, monkeypatch, block):
     assert len(found) == len(want) and set(map(tuple, found)) == want
 
 
+@pytest.mark.parametrize("size", [1000, 10 ** 9])
+def test_integer_vectors_have_exact_scores(spark, size):
+    draw = np.random.default_rng(4)
+    rows = [(i, int(x), v.tolist()) for i, (x, v) in enumerate(zip(
+        draw.integers(0, 2, 120), draw.integers(size // 2, size, (1, 8)) + draw.integers(0, 5, (120, 8))))]
+    want = set()
+    for anchor, label, a in rows[::10]:
+        scored = sorted((-sum(x * y for x, y in zip(a, b)), i, other) for i, other, b in rows if i != anchor)
+        for positive, p, _ in [x for x in scored if x[2] == label][:5]:
+            fits = [(n, i) for n, i, other in scored if other != label and 80 * positive >= 100 * n >= 100 * positive]
+            want |= {(anchor, p, rank, i, -positive, -n) for rank, (n, i) in enumerate(fits[:5], 1)}
+    vectors = spark.createDataFrame(rows, "vec_id long, label int, vector array<long>")
+    found = negatives.hard_negatives(vectors, F.col("vec_id") % 10 == 0).collect()
+    assert len(found) == len(want) and set(map(tuple, found)) == want
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert nearest.nearest_rows(none, F.lit(True)).collect() == []
