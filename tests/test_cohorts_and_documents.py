@@ -211,3 +211,9 @@ def test_product_sections_xml_is_well_formed_or_flagged(spark):
             ET.fromstring("<s>" + r.xml + "</s>")
         else:
             assert r.xml is None
+
+
+def test_rendered_sections_do_not_move(spark, sf001):
+    plan = sections.product_sections_of(tables(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange" in line and "BroadcastExchange" not in line]
+    assert "REPARTITION_BY_NUM" in moved[0]
