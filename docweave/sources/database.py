@@ -3,11 +3,14 @@
 SQLite needs no server, so every executor opens the file by itself, in a shared
 folder and for reading only.  A table is read in ranges of its row numbers, each by
 its own query, and only rows that meet the table's condition leave the database.
+A large database may be a folder of files that each hold a part of every table; rows
+with the same ``LocationID`` have to lie in the same file.
 For databases behind a server see ``tables.read_jdbc_table``.
 """
 
 from __future__ import annotations
 
+import os
 import sqlite3
 from contextlib import closing
 from urllib.parse import quote, unquote, urlsplit
@@ -40,13 +43,19 @@ def connect(address: str) -> closing[sqlite3.Connection]:
     return closing(sqlite3.connect(f"file:{quote(local_path(address))}?mode=ro", uri=True))
 
 
+def database_files(address: str) -> list[str]:
+    """The files of a database: those in its folder, or the one it consists of."""
+    path = local_path(address)
+    return sorted(f.path for f in os.scandir(path) if f.name.endswith(".sqlite")) if os.path.isdir(path) else [path]
+
+
 def quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
 class RowRange(InputPartition):
-    def __init__(self, first: int, last: int):
-        self.first, self.last = first, last
+    def __init__(self, path: str, first: int, last: int):
+        self.path, self.first, self.last = path, first, last
 
 
 class TableReader(DataSourceReader):
@@ -55,21 +64,22 @@ class TableReader(DataSourceReader):
         self.rows = int(options.get("rows", ROWS_PER_RANGE))
         self.condition = options.get("where", "true")
 
-    def query(self, columns: str) -> str:
-        return f"SELECT {columns} FROM {quoted(self.table)} WHERE ({self.condition})"
-
     def partitions(self) -> list[RowRange]:
-        with connect(self.path) as db:
-            first, last = db.execute(self.query("min(rowid), max(rowid)")).fetchone()
-        if first is None:
-            return [RowRange(0, -1)]
-        return [RowRange(i, min(i + self.rows - 1, last)) for i in range(first, last + 1, self.rows)]
+        ranges = []
+        for path in database_files(self.path):
+            with connect(path) as db:
+                # Each end by itself is looked up; both at once would read the whole table.
+                first, last = (db.execute(f"SELECT {end}(rowid) FROM {quoted(self.table)}").fetchone()[0] for end in ("min", "max"))
+            if first is not None:
+                ranges += [RowRange(path, i, min(i + self.rows - 1, last)) for i in range(first, last + 1, self.rows)]
+        return ranges or [RowRange(path, 0, -1)]
 
     def read(self, partition: RowRange):
         kinds = [ARROW_TYPES[type(f.dataType)] for f in self.schema]
         columns = ", ".join(quoted(name) for name in self.schema.names)
-        with connect(self.path) as db:
-            found = db.execute(f"{self.query(columns)} AND rowid BETWEEN ? AND ?", [partition.first, partition.last])
+        with connect(partition.path) as db:
+            found = db.execute(f"SELECT {columns} FROM {quoted(self.table)} WHERE ({self.condition}) AND rowid BETWEEN ? AND ?",
+                               [partition.first, partition.last])
             while rows := found.fetchmany(BATCH_ROWS):
                 arrays = [pa.array(values, pa.string()).cast(kind) if pa.types.is_temporal(kind) else pa.array(values, kind)
                           for values, kind in zip(zip(*rows), kinds)]
