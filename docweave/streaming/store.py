@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docweave.session import new_work_dir
+from docweave.session import new_work_dir, text_writer
 
 BATCH_COLUMN = "batch_id"
 MERGE_EVERY = 32
@@ -31,7 +31,7 @@ def batch_path(root: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    text_writer(df).mode("overwrite").parquet(batch_path(root, batch_id))
 
 
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
